@@ -105,3 +105,26 @@ def number_rows(df: DataFrame, order: str, out: str, bucket_width: int = 1 << 17
     tmp = df.withColumn(bucket, F.floor(F.col(order) / F.lit(bucket_width)))
     tmp = running(tmp, keys, [order], F.lit(1).cast("bigint"), bucket, "sum", out)
     return tmp.drop(bucket)
+
+
+def next_values(df: DataFrame, keys: Sequence[str], order: Sequence[str],
+                values: Sequence[str], bucket: str, prefix: str = "next_") -> DataFrame:
+    """Add ``prefix + v`` holding each value of the row after, within the same key.
+
+    The mirror of ``previous_values``: the last row of a bucket takes the
+    first row of the key's next non-empty bucket.
+    """
+    part = [*keys, bucket]
+    w = Window.partitionBy(*part).orderBy(*_cols(order))
+    rev = Window.partitionBy(*part).orderBy(*[F.col(o).desc() for o in order])
+    payload = F.struct(*_cols(values))
+    out = df.withColumn(_POS, F.row_number().over(rev))
+    for v in values:
+        out = out.withColumn(prefix + v, F.lead(v).over(w))
+    first = df.groupBy(*part).agg(F.min_by(payload, _order_struct(order)).alias(_LAST))
+    summary = first.withColumn(_CARRY, F.lead(_LAST).over(Window.partitionBy(*keys).orderBy(bucket)))
+    out = _carry_join(out, summary, keys, bucket)
+    last = F.col(_POS) == 1
+    for v in values:
+        out = out.withColumn(prefix + v, F.when(last, F.col(f"{_CARRY}.{v}")).otherwise(F.col(prefix + v)))
+    return out.drop(_POS, _CARRY)
