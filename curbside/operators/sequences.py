@@ -58,15 +58,17 @@ def previous_values(df: DataFrame, keys: Sequence[str], order: Sequence[str],
 
 
 def running(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: "str | Column",
-            bucket: str, how: str, out: str) -> DataFrame:
+            bucket: str, how: str, out: str, include_current: bool = True) -> DataFrame:
     """Add ``out``: the running ``sum``, ``max`` or ``last`` non-null of ``value``.
 
-    The running value includes the current row; rows are taken in ``order``,
-    which should be unique within a key for a deterministic result.
+    The running value includes the current row unless ``include_current`` is
+    false; rows are taken in ``order``, which should be unique within a key
+    for a deterministic result.
     """
     val = F.col(value) if isinstance(value, str) else value
     part = [*keys, bucket]
-    frame = Window.partitionBy(*part).orderBy(*_cols(order)).rowsBetween(Window.unboundedPreceding, 0)
+    upto = 0 if include_current else -1
+    frame = Window.partitionBy(*part).orderBy(*_cols(order)).rowsBetween(Window.unboundedPreceding, upto)
     before = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
     tmp = df.withColumn("__seq_val", val)
     v = F.col("__seq_val")
@@ -85,7 +87,7 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: "st
                .withColumn(_CARRY, carried.over(before)))
     tmp = _carry_join(tmp, summary, keys, bucket)
     if how == "sum":
-        combined = F.coalesce(F.col(_CARRY), F.lit(0)) + F.col(out)
+        combined = F.coalesce(F.col(_CARRY), F.lit(0)) + F.coalesce(F.col(out), F.lit(0))
     elif how == "max":
         combined = F.greatest(F.col(_CARRY), F.col(out))
     else:

@@ -1,6 +1,6 @@
 -- Per lot, spot states from each spot's latest reading at or before 2025-07-01 12:00:00.
 WITH last AS (
-  SELECT SpotID, arg_max(AvailabilityStatus, RecordTimestamp) AS st, max(RecordTimestamp) AS ts
+  SELECT SpotID, arg_max_null(AvailabilityStatus, RecordTimestamp) AS st, max(RecordTimestamp) AS ts
   FROM availability_record WHERE RecordTimestamp <= TIMESTAMP '2025-07-01 12:00:00' GROUP BY SpotID
 ), sp AS (
   SELECT s.LotID, l.st, l.ts FROM parking_spot s LEFT JOIN last l USING (SpotID)

@@ -1,6 +1,6 @@
 -- Spots free at 2025-06-12 09:00:00: no covering stay or active booking, latest reading Vacant.
 WITH last AS (
-  SELECT SpotID, arg_max(AvailabilityStatus, RecordTimestamp) AS st, max(RecordTimestamp) AS ts
+  SELECT SpotID, arg_max_null(AvailabilityStatus, RecordTimestamp) AS st, max(RecordTimestamp) AS ts
   FROM availability_record WHERE RecordTimestamp <= TIMESTAMP '2025-06-12 09:00:00' GROUP BY SpotID
 )
 SELECT s.SpotID, s.LotID, s.SpotType, l.ts AS last_reading
