@@ -162,7 +162,12 @@ def status_runs(spark: SparkSession, source: "str | Tables") -> DataFrame:
     reading (carried across days); each reading then takes the latest run
     start at or before it, and runs are grouped on (spot, run start).
     """
-    r = with_day(open_tables(spark, source).availability_record.where(_st().isNotNull()))
+    return runs_of(open_tables(spark, source).availability_record)
+
+
+def runs_of(readings: DataFrame) -> DataFrame:
+    """(SpotID, status, run_start, run_end, readings) for readings with a status."""
+    r = with_day(readings.where(_st().isNotNull()))
     r = previous_values(r, ["SpotID"], ["RecordTimestamp"], ["AvailabilityStatus"], "__day")
     starts = F.col("prev_AvailabilityStatus").isNull() | (F.col("prev_AvailabilityStatus") != _st())
     r = running(r, ["SpotID"], ["RecordTimestamp"], F.when(starts, _ts()), "__day", "max", "run_start")
