@@ -153,3 +153,13 @@ def test_feed_text_rules(spark):
     assert got["99999999.995"].amt is None and float(got["1.005"].amt) == 1.01 and float(got["-1.5"].amt) == -1.5
     assert got["20.0"].key == 20 and got["S123"].key is None
     assert got["Zone  A "].canon == "zone a"
+
+
+def test_kmv_sketch_is_exact_below_k_and_close_above(spark):
+    from curbside.plans.estimates import approx_distinct_per_group
+    rows = [(g, v) for g, n in ((1, 37), (2, 900), (3, 20_000)) for v in range(n)]
+    rows += [(1, 5)] * 10  # repeats must not count twice
+    df = spark.createDataFrame(rows, "g long, v long")
+    got = {r.g: r.est for r in approx_distinct_per_group(df, ["g"], "v", "est").collect()}
+    assert got[1] == 37 and got[2] == 900
+    assert abs(got[3] - 20_000) / 20_000 < 0.06
