@@ -282,3 +282,35 @@ def lot_occupancy_hourly(spark: SparkSession, source: "str | Tables") -> DataFra
     return full.select("LotID", "hour_start", "occupied", "vacant",
                        (F.col("lot_spots") - F.col("occupied") - F.col("vacant")).alias("unknown"),
                        "lot_spots")
+
+
+def event_reading_mismatch(spark: SparkSession, source: "str | Tables") -> DataFrame:
+    """Closed stays during which the spot's own sensor read 'Vacant' at least once.
+
+    Counts of readings strictly inside each stay come from one time-ordered
+    sequence per spot: readings, plus a marker at each exit (sorted before a
+    reading at the same instant) and at each entry (sorted after). Running
+    counts at the two markers differ by exactly the readings strictly
+    between them, so no stay is ever paired with a spot's readings.
+    """
+    t = open_tables(spark, source)
+    e = t.parking_event
+    stays = e.where(F.col("SpotID").isNotNull() & F.col("EntryTime").isNotNull() & F.col("ExitTime").isNotNull()
+                    & (F.col("ExitTime") >= F.col("EntryTime")))
+    none = F.lit(None).cast("bigint")
+    reads = t.availability_record.select(
+        "SpotID", _ts().alias("__t"), F.lit(1).alias("__k"), none.alias("EventID"),
+        F.lit(1).cast("bigint").alias("__one"), (_st() == VACANT).cast("bigint").alias("__vac"))
+    marks = stays.select("SpotID", F.col("ExitTime").alias("__t"), F.lit(0).alias("__k"), "EventID",
+                         F.lit(0).cast("bigint").alias("__one"), F.lit(0).cast("bigint").alias("__vac")) \
+        .unionByName(stays.select("SpotID", F.col("EntryTime").alias("__t"), F.lit(2).alias("__k"), "EventID",
+                                  F.lit(0).cast("bigint").alias("__one"), F.lit(0).cast("bigint").alias("__vac")))
+    seq = with_day(reads.unionByName(marks), "__t")
+    seq = running(seq, ["SpotID"], ["__t", "__k"], "__one", "__day", "sum", "__n")
+    seq = running(seq, ["SpotID"], ["__t", "__k"], "__vac", "__day", "sum", "__v")
+    ends = seq.where(F.col("__k") == 0).select("EventID", "SpotID", F.col("__n").alias("n1"), F.col("__v").alias("v1"))
+    starts = seq.where(F.col("__k") == 2).select("EventID", F.col("__n").alias("n0"), F.col("__v").alias("v0"))
+    both = ends.join(starts, "EventID")
+    return both.select("EventID", "SpotID", (F.col("v1") - F.col("v0")).alias("vacant_readings"),
+                       (F.col("n1") - F.col("n0")).alias("inside_readings")) \
+        .where(F.col("vacant_readings") > 0)
