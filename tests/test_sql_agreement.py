@@ -9,10 +9,16 @@ import duckdb
 import pytest
 
 from curbside.plans import demand, load, lookups, normalize, occupancy, quality, readings, upkeep
+from curbside.streaming import jobs as streams
 from tests.conftest import same_rows
 
 PLANS = Path(normalize.__file__).parent
-MODULES = [lookups, normalize, load, demand, readings, occupancy, quality, upkeep]
+STREAMS = Path(streams.__file__).parent
+
+
+def SQL_GLOB():
+    return list(PLANS.glob("*.sql")) + list(STREAMS.glob("*.sql"))
+MODULES = [lookups, normalize, load, demand, readings, occupancy, quality, upkeep, streams]
 TABLES = ["parking_feed", "parking_lot", "driver", "parking_spot", "sensor", "reservation",
           "parking_event", "availability_record"]
 
@@ -24,7 +30,7 @@ def _query(name):
     raise LookupError(name)
 
 
-SQL_FILES = sorted(PLANS.glob("*.sql"))
+SQL_FILES = sorted(SQL_GLOB())
 
 
 @pytest.fixture(scope="module")
