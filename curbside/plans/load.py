@@ -162,6 +162,32 @@ def refresh_from_feed(spark: SparkSession, source: "str | Tables", store_dir: st
     return load_staged(spark, stage(read_feed(spark, t, repair_hours)), store)
 
 
+def read_staged(spark: SparkSession, staging_dir: str) -> Staged:
+    """The seven staging tables as ``normalize_feed`` wrote them (headered CSV, text kept as sent)."""
+    from curbside.sources.files import csv_scan
+    from curbside.plans.normalize import STAGED_ORDER
+
+    frames = {}
+    for name in STAGED_ORDER:
+        df = csv_scan(spark, f"{staging_dir.rstrip('/')}/{name}")
+        casts = {c: F.col(c).cast("bigint") for c in ("first_ord", "row_ord", "LotID", "DriverID") if c in df.columns}
+        frames[name] = df.withColumns(casts)
+    return Staged(**frames)
+
+
+def load_from_staging(spark: SparkSession, staging_dir: str, store_dir: str) -> DataFrame:
+    """Validate and load staging CSVs written by ``normalize_feed`` into ``store_dir``.
+
+    All seven staging folders must exist before any table changes.
+    """
+    from curbside.plans.normalize import STAGED_ORDER
+
+    missing = [n for n in STAGED_ORDER if not path_exists(spark, f"{staging_dir.rstrip('/')}/{n}")]
+    if missing:
+        raise FileNotFoundError(f"staging tables missing: {missing}")
+    return load_staged(spark, read_staged(spark, staging_dir), store_dir)
+
+
 def stored_tables(spark: SparkSession, store_dir: str) -> Tables:
     """The tables a refresh wrote, for querying."""
     return Tables.of(spark, **{n: spark.read.schema(STORED_TABLES[n].schema).parquet(f"{store_dir}/{n}.parquet")

@@ -36,3 +36,34 @@ def csv_sink(df: DataFrame, path: str) -> None:
 
 def parquet_sink(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).parquet(path)
+
+
+# One row per file split; beyond this many splits the offsets are joined by shuffle.
+MAX_BROADCAST_SPLITS = 200_000
+
+
+def feed_csv_scan(spark: SparkSession, path: str) -> DataFrame:
+    """Read raw feed CSV text with a ``row_ord`` that follows file order (1..n, no gaps).
+
+    Every column is text. Rows are ordered by (file, split start, position
+    in the split); each split's rows are numbered from its first id, and a
+    running total over the per-split counts (one row per split) gives each
+    split's offset, so no task ever sees the whole file.
+    """
+    from pyspark.sql import Window
+
+    raw = spark.read.option("header", "true").option("inferSchema", "false") \
+        .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path)
+    cols = raw.columns
+    tagged = raw.select(*cols, F.col("_metadata.file_path").alias("__f"),
+                        F.col("_metadata.file_block_start").alias("__s"),
+                        F.monotonically_increasing_id().alias("__id"))
+    tagged = tagged.persist()
+    splits = tagged.groupBy("__f", "__s").agg(F.min("__id").alias("__first"), F.count(F.lit(1)).alias("__n"))
+    before = Window.orderBy("__f", "__s").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn("__offset", F.coalesce(F.sum("__n").over(before), F.lit(0)))
+    from curbside.operators.joins import bounded_broadcast
+    out = tagged.join(bounded_broadcast(splits.select("__f", "__s", "__first", "__offset"), MAX_BROADCAST_SPLITS),
+                      ["__f", "__s"])
+    return out.select((F.col("__offset") + F.col("__id") - F.col("__first") + 1).cast("bigint").alias("row_ord"),
+                      *cols)

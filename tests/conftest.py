@@ -18,7 +18,9 @@ from pyspark.sql import SparkSession
 
 @pytest.fixture(scope="session")
 def spark():
+    warehouse = tempfile.mkdtemp(prefix="curbside-warehouse-")
     s = (SparkSession.builder.master("local[4]").appName("curbside-tests")
+         .config("spark.sql.warehouse.dir", warehouse)
          .config("spark.sql.shuffle.partitions", "4")
          .config("spark.ui.enabled", "false")
          .config("spark.ui.showConsoleProgress", "false")

@@ -85,3 +85,44 @@ def test_refresh_checks_input_before_changing_anything(spark, scratch):
     with pytest.raises(FileNotFoundError):
         load.refresh_from_feed(spark, os.path.join(scratch, "missing"), store_dir=os.path.join(scratch, "store"))
     assert not os.path.exists(os.path.join(scratch, "store"))
+
+
+def test_staging_csv_round_trip_loads_like_the_direct_reload(spark, small, scratch):
+    from curbside.plans import normalize
+    staging = os.path.join(scratch, "staging")
+    normalize.normalize_feed(spark, small, staging_dir=staging)
+    via_csv = _rows(load.load_from_staging(spark, staging, os.path.join(scratch, "a")))
+    direct = _rows(load.refresh_from_feed(spark, small, store_dir=os.path.join(scratch, "b")))
+    assert via_csv == direct
+    for name in ("reservation", "parking_spot", "availability_record"):
+        a = spark.read.parquet(os.path.join(scratch, "a", f"{name}.parquet"))
+        b = spark.read.parquet(os.path.join(scratch, "b", f"{name}.parquet"))
+        assert same_rows(_rows(a), _rows(b)), name
+
+
+def test_feed_csv_scan_numbers_rows_in_file_order(spark, small, scratch):
+    from curbside.sources.files import csv_sink, feed_csv_scan
+    from curbside.sources.tables import FEED_COLUMNS
+    feed = spark.read.parquet(f"{small}/parking_feed.parquet")
+    folder = os.path.join(scratch, "feed_csv")
+    csv_sink(feed.orderBy("row_ord").select(*FEED_COLUMNS).coalesce(1), folder)
+    got = feed_csv_scan(spark, folder)
+    assert [r.row_ord for r in got.select("row_ord").orderBy("row_ord").collect()] == list(range(1, feed.count() + 1))
+    a = got.orderBy("row_ord").select(*FEED_COLUMNS).collect()
+    b = feed.orderBy("row_ord").select(*FEED_COLUMNS).collect()
+    blank = {"", None}
+    assert [tuple(None if v in blank else v for v in r) for r in a] == [tuple(None if v in blank else v for v in r) for r in b]
+
+
+def test_catalog_tables_round_trip(spark, small, scratch):
+    from curbside.sources import catalog
+    ns = "curbside_case_" + os.path.basename(scratch).replace("-", "_")
+    catalog.drop_tables(spark, ns)
+    catalog.create_tables(spark, ns)
+    lots = spark.read.parquet(f"{small}/parking_lot.parquet").select("Zone", "LotID")  # header order differs
+    catalog.insert_by_name(lots, ns, "parking_lot")
+    assert same_rows(_rows(catalog.table_scan(spark, ns, "parking_lot")), _rows(lots.select("LotID", "Zone")))
+    catalog.truncate_tables(spark, ns)
+    assert catalog.table_scan(spark, ns, "parking_lot").count() == 0
+    catalog.drop_tables(spark, ns)
+    spark.sql(f"DROP DATABASE IF EXISTS `{ns}`")
