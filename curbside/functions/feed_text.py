@@ -51,10 +51,13 @@ def feed_time(c: "str | Column") -> Column:
 
     Only ``yyyy-MM-dd HH:mm:ss`` with an optional fraction and a real calendar
     date qualifies; bare hours, date-only text and impossible dates give NULL.
+    Half-up rounding needs only the first digit of the fraction.
     """
     c = _col(c)
-    parsed = F.when(c.rlike(DATETIME_PATTERN), c.try_cast("timestamp_ntz"))
-    return round_to_second(parsed)
+    whole = F.substring(c, 1, 19).try_cast("timestamp_ntz")
+    round_up = F.substring(c, 21, 1) >= F.lit("5")
+    bumped = F.when(round_up, whole + F.expr("INTERVAL 1 SECOND")).otherwise(whole)
+    return F.when(c.rlike(DATETIME_PATTERN), bumped)
 
 
 def feed_spot_id(c: "str | Column") -> Column:

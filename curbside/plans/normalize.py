@@ -175,10 +175,12 @@ def validate_feed(spark: SparkSession, source: "str | Tables", out_dir: str | No
     Returns (row_ord, reason_column, bad_value) read back from the quarantine.
     """
     feed = open_tables(spark, source).parking_feed
-    reason = F.lit(None).cast("string")
-    for c in reversed(VALIDATION_ORDER):
-        reason = F.when(_fails(c), F.lit(c)).otherwise(reason)
-    checked = feed.withColumn("reason_column", reason)
+    # One array of per-column tests; the first true one names the reject. This keeps each
+    # test a separate expression instead of one deeply nested CASE.
+    fails = F.array(*[_fails(c) for c in VALIDATION_ORDER])
+    first = F.array_position(fails, True).cast("int")
+    names = F.array(*[F.lit(c) for c in VALIDATION_ORDER])
+    checked = feed.withColumn("reason_column", F.when(first > 0, F.element_at(names, first)))
     bad_value = F.lit(None).cast("string")
     for c in VALIDATION_ORDER:
         bad_value = F.when(F.col("reason_column") == c, F.col(c)).otherwise(bad_value)

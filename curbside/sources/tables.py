@@ -104,6 +104,24 @@ SCHEMAS: dict[str, T.StructType] = {n: s.schema for n, s in STORED_TABLES.items(
 SCHEMAS["parking_feed"] = FEED_SCHEMA
 
 
+# Unique columns to spread a table by when its files give fewer scan tasks than cores.
+SPREAD_KEYS = {"parking_feed": "row_ord", "parking_event": "EventID", "reservation": "ReservationID",
+               "availability_record": "RecordTimestamp"}
+
+
+def spread_if_narrow(df: DataFrame, key: str) -> DataFrame:
+    """Hash-repartition ``df`` by ``key`` to the default parallelism when its scan is narrower.
+
+    A table stored in a few large row groups scans in a few tasks, which
+    leaves most cores idle on per-row work; large tables scan in many splits
+    already and are returned unchanged, so no shuffle is added at scale.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target, key)
+    return df
+
+
 class Tables:
     """Lazy access to the feed and stored tables of one folder, or to given DataFrames.
 
@@ -136,7 +154,10 @@ class Tables:
             reader = self.spark.read
             if name in SCHEMAS:
                 reader = reader.schema(SCHEMAS[name])
-            self._frames[name] = reader.parquet(self.path(name))
+            df = reader.parquet(self.path(name))
+            if name in SPREAD_KEYS:
+                df = spread_if_narrow(df, SPREAD_KEYS[name])
+            self._frames[name] = df
         return self._frames[name]
 
     def __getattr__(self, name: str) -> DataFrame:
