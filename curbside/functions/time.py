@@ -62,6 +62,11 @@ def epoch_seconds(c: "str | Column") -> Column:
     return F.timestamp_diff("SECOND", ts_lit(EPOCH), _col(c))
 
 
+def epoch_micros(c: "str | Column") -> Column:
+    """Microseconds since 1970-01-01 00:00:00 of a zoneless timestamp."""
+    return F.timestamp_diff("MICROSECOND", ts_lit(EPOCH), _col(c))
+
+
 def add_seconds(c: "str | Column", seconds: "int | Column") -> Column:
     s = seconds if isinstance(seconds, Column) else F.lit(seconds)
     return _col(c) + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), s.cast("decimal(18,6)"))

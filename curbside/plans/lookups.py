@@ -7,10 +7,11 @@ DataFrame plans whose filters reach the Parquet scans.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbside.functions.time import ts_lit
+from curbside.functions.time import epoch_micros, ts_lit
+from curbside.operators.sequences import running
 from curbside.operators.joins import not_in
 from curbside.sources.tables import STORED_TABLES, Tables, open_tables
 
@@ -49,13 +50,18 @@ def spot_reservations(spark: SparkSession, source: "str | Tables", spot_id: int
     """All reservations of one spot, latest start first (NULL starts first).
 
     ``position`` numbers the order 1..n; ties on StartTime go to the smaller
-    ReservationID. The window has no partition key because the result is a
-    single ordered list for one spot.
+    ReservationID. A hot spot can hold millions of bookings, so the numbering
+    is spread over start days: rows are numbered within their day, and a
+    running total over one count per day (NULL starts first, then the latest
+    day) gives each day's offset.
     """
     r = open_tables(spark, source).reservation.where(F.col("SpotID") == F.lit(spot_id))
-    order = [F.col("StartTime").desc_nulls_first(), F.col("ReservationID").asc()]
-    ranked = r.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("bigint"))
-    return ranked.select("position", *RESERVATION_COLUMNS).orderBy("position")
+    start = F.col("StartTime")
+    r = r.withColumn("__day", F.coalesce(-F.datediff(F.to_date(start), F.lit("1970-01-01").cast("date")),
+                                         F.lit(-(1 << 31)).cast("int"))) \
+        .withColumn("__later_first", -epoch_micros(start))
+    ranked = running(r, [], ["__later_first", "ReservationID"], F.lit(1).cast("bigint"), "__day", "sum", "position")
+    return ranked.select(F.col("position").cast("bigint"), *RESERVATION_COLUMNS).orderBy("position")
 
 
 def spots_without_active_reservation(spark: SparkSession, source: "str | Tables",

@@ -170,8 +170,8 @@ def _fails(col: str):
 def validate_feed(spark: SparkSession, source: "str | Tables", out_dir: str | None = None) -> DataFrame:
     """Quarantine feed rows holding a value that would fail its target type.
 
-    Writes the failing rows, with all raw columns and the first failing
-    column, to ``<out>/quarantine`` and the passing rows to ``<out>/clean``.
+    Writes every row once, with all raw columns, partitioned by whether it is
+    quarantined: failing rows carry the first failing column and its value.
     Returns (row_ord, reason_column, bad_value) read back from the quarantine.
     """
     feed = open_tables(spark, source).parking_feed
@@ -186,7 +186,8 @@ def validate_feed(spark: SparkSession, source: "str | Tables", out_dir: str | No
         bad_value = F.when(F.col("reason_column") == c, F.col(c)).otherwise(bad_value)
     checked = checked.withColumn("bad_value", bad_value)
     out = out_dir or fresh_path(spark, "validated_feed")
-    checked.where(F.col("reason_column").isNotNull()).write.mode("overwrite").parquet(f"{out}/quarantine")
-    checked.where(F.col("reason_column").isNull()).drop("reason_column", "bad_value") \
-        .write.mode("overwrite").parquet(f"{out}/clean")
-    return spark.read.parquet(f"{out}/quarantine").select("row_ord", "reason_column", "bad_value")
+    # One pass writes both sides: <out>/rows/quarantined=true holds the rejects, =false the clean rows.
+    checked.withColumn("quarantined", F.col("reason_column").isNotNull()) \
+        .write.mode("overwrite").partitionBy("quarantined").parquet(f"{out}/rows")
+    return spark.read.parquet(f"{out}/rows").where(F.col("quarantined").cast("boolean")) \
+        .select("row_ord", "reason_column", "bad_value")
