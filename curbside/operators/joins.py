@@ -39,13 +39,19 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     return df
 
 
+# Spot rows (a key, a lot and maybe a label) up to which the spot map is broadcast.
+MAX_BROADCAST_SPOTS = 1_000_000
+
+
 def attach_lot(df: DataFrame, spots: DataFrame, spot_col: str = "SpotID",
                extra: tuple[str, ...] = ()) -> DataFrame:
     """Inner-join rows to their spot's lot; NULL or unknown spots drop out.
 
-    The spot table is one row per spot and grows with the data, so the join is
-    left to the planner: broadcast while small, shuffle hash or sort-merge
-    beyond that.
+    The spot map is broadcast after a row-count check, so a hot spot's rows
+    never meet in one shuffle partition; a spot table beyond the bound is
+    joined by shuffle, where adaptive execution splits skewed partitions.
+    Callers aggregate per spot first where they can.
     """
     s = spots.select(F.col("SpotID").alias("__sid"), "LotID", *extra)
+    s = bounded_broadcast(s, MAX_BROADCAST_SPOTS)
     return df.join(s, df[spot_col] == s["__sid"], "inner").drop("__sid")

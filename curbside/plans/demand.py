@@ -2,10 +2,10 @@
 
 Arrivals are parking stays with an EntryTime. A stay's or reservation's lot
 is the LotID of its spot; rows whose spot is NULL or unknown have no lot and
-drop out of per-lot results. Aggregations combine partially before each
-shuffle, so a hot spot or lot costs one partial row per task; windows run
-over already-aggregated rows (dates, hours, weeks, spots), never over raw
-stays.
+drop out of per-lot results. Rows are counted per spot first and only those
+counts meet the spot table, so a hot spot reaches the lot join as one row
+per group; windows run over already-aggregated rows (dates, hours, weeks,
+spots), never over raw stays.
 """
 
 from __future__ import annotations
@@ -23,10 +23,9 @@ def money_sum(col: str = "FeeCharged"):
     return F.coalesce(F.sum(col), F.lit(0).cast("decimal(20,2)")).cast("decimal(20,2)")
 
 
-def lot_arrivals(t: Tables, extra: tuple[str, ...] = ()) -> DataFrame:
-    """Stays with an EntryTime whose spot is known, with the spot's LotID."""
-    stays = t.parking_event.where(F.col("EntryTime").isNotNull())
-    return attach_lot(stays, t.parking_spot, extra=extra)
+def arrivals(t: Tables) -> DataFrame:
+    """Stays with an EntryTime and a SpotID (the lot is attached after per-spot aggregation)."""
+    return t.parking_event.where(F.col("EntryTime").isNotNull() & F.col("SpotID").isNotNull())
 
 
 def lot_spot_counts(t: Tables) -> DataFrame:
@@ -36,8 +35,9 @@ def lot_spot_counts(t: Tables) -> DataFrame:
 def peak_hours(spark: SparkSession, source: "str | Tables") -> DataFrame:
     """Per lot, arrivals by hour of day and the hour's dense rank (1 = busiest)."""
     t = open_tables(spark, source)
-    agg = lot_arrivals(t).groupBy("LotID", F.hour("EntryTime").alias("hour")) \
-        .agg(F.count(F.lit(1)).alias("arrivals"))
+    per_spot = arrivals(t).groupBy("SpotID", F.hour("EntryTime").alias("hour")).agg(F.count(F.lit(1)).alias("n"))
+    agg = attach_lot(per_spot, t.parking_spot).groupBy("LotID", "hour") \
+        .agg(F.sum("n").cast("bigint").alias("arrivals"))
     w = Window.partitionBy("LotID").orderBy(F.col("arrivals").desc())
     return agg.withColumn("hour_rank", F.dense_rank().over(w).cast("int")) \
         .select("LotID", F.col("hour").cast("int"), "arrivals", "hour_rank")
@@ -94,9 +94,12 @@ def long_term_usage(spark: SparkSession, source: "str | Tables") -> DataFrame:
 def revenue_by_lot_month(spark: SparkSession, source: "str | Tables") -> DataFrame:
     """Stays, revenue and unpaid stays per lot and calendar month of arrival."""
     t = open_tables(spark, source)
-    monthly = lot_arrivals(t).groupBy("LotID", F.trunc("EntryTime", "month").alias("month_start")).agg(
-        F.count(F.lit(1)).alias("stays"), money_sum().alias("revenue"),
-        F.count_if(F.col("FeeCharged").isNull() | (F.col("FeeCharged") == 0)).alias("unpaid_stays"))
+    per_spot = arrivals(t).groupBy("SpotID", F.trunc("EntryTime", "month").alias("month_start")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("FeeCharged").alias("fee"),
+        F.count_if(F.col("FeeCharged").isNull() | (F.col("FeeCharged") == 0)).alias("unpaid"))
+    monthly = attach_lot(per_spot, t.parking_spot).groupBy("LotID", "month_start").agg(
+        F.sum("n").cast("bigint").alias("stays"), money_sum("fee").alias("revenue"),
+        F.sum("unpaid").cast("bigint").alias("unpaid_stays"))
     zones = F.broadcast(t.parking_lot.select("LotID", "Zone"))
     return monthly.join(zones, "LotID", "left").select(
         "LotID", "Zone", "month_start", "stays", "revenue", "unpaid_stays")
@@ -105,8 +108,9 @@ def revenue_by_lot_month(spark: SparkSession, source: "str | Tables") -> DataFra
 def lot_turnover(spark: SparkSession, source: "str | Tables") -> DataFrame:
     """Per lot and date: arrivals, distinct spots used, and arrivals per spot of the lot."""
     t = open_tables(spark, source)
-    daily = lot_arrivals(t).groupBy("LotID", F.to_date("EntryTime").alias("day")).agg(
-        F.count(F.lit(1)).alias("arrivals"), F.count_distinct("SpotID").alias("distinct_spots_used"))
+    per_spot = arrivals(t).groupBy("SpotID", F.to_date("EntryTime").alias("day")).agg(F.count(F.lit(1)).alias("n"))
+    daily = attach_lot(per_spot, t.parking_spot).groupBy("LotID", "day").agg(
+        F.sum("n").cast("bigint").alias("arrivals"), F.count(F.lit(1)).alias("distinct_spots_used"))
     return daily.join(lot_spot_counts(t), "LotID").select(
         "LotID", "day", "arrivals", "distinct_spots_used", "lot_spots",
         (F.col("arrivals") / F.col("lot_spots")).alias("turnover"))
@@ -119,8 +123,9 @@ def rolling_arrivals(spark: SparkSession, source: "str | Tables") -> DataFrame:
     rolling window sees every day and a plain 7-row frame is exact.
     """
     t = open_tables(spark, source)
-    daily = lot_arrivals(t).groupBy("LotID", F.to_date("EntryTime").alias("day")) \
-        .agg(F.count(F.lit(1)).alias("arrivals"))
+    per_spot = arrivals(t).groupBy("SpotID", F.to_date("EntryTime").alias("day")).agg(F.count(F.lit(1)).alias("n"))
+    daily = attach_lot(per_spot, t.parking_spot).groupBy("LotID", "day") \
+        .agg(F.sum("n").cast("bigint").alias("arrivals"))
     span = daily.groupBy("LotID").agg(F.min("day").alias("d0"), F.max("day").alias("d1"))
     calendar = span.select("LotID", F.explode(F.sequence("d0", "d1")).alias("day"))
     full = calendar.join(daily, ["LotID", "day"], "left").fillna(0, ["arrivals"])
@@ -136,11 +141,13 @@ def weekday_weekend_profile(spark: SparkSession, source: "str | Tables") -> Data
     Day counts come from the calendar span of all arrivals, split by kind.
     """
     t = open_tables(spark, source)
-    arr = lot_arrivals(t).withColumn(
-        "day_kind", F.when(F.weekday("EntryTime") >= 5, "weekend").otherwise("weekday"))
-    counts = arr.groupBy("LotID", "day_kind", F.hour("EntryTime").cast("int").alias("hour")) \
-        .agg(F.count(F.lit(1)).alias("arrivals"))
-    span = arr.agg(F.min(F.to_date("EntryTime")).alias("d0"), F.max(F.to_date("EntryTime")).alias("d1"))
+    per_spot = arrivals(t).groupBy(
+        "SpotID", F.to_date("EntryTime").alias("day"), F.hour("EntryTime").cast("int").alias("hour")) \
+        .agg(F.count(F.lit(1)).alias("n"))
+    arr = attach_lot(per_spot, t.parking_spot).withColumn(
+        "day_kind", F.when(F.weekday("day") >= 5, "weekend").otherwise("weekday"))
+    counts = arr.groupBy("LotID", "day_kind", "hour").agg(F.sum("n").cast("bigint").alias("arrivals"))
+    span = arr.agg(F.min("day").alias("d0"), F.max("day").alias("d1"))
     days = span.select(F.explode(F.sequence("d0", "d1")).alias("d")) \
         .groupBy(F.when(F.weekday("d") >= 5, "weekend").otherwise("weekday").alias("day_kind")) \
         .agg(F.count(F.lit(1)).alias("days"))
@@ -154,18 +161,22 @@ def revenue_cube(spark: SparkSession, source: "str | Tables") -> DataFrame:
     grouping_level is the grouping id: 4 when LotID is totalled, 2 SpotType, 1 quarter.
     """
     t = open_tables(spark, source)
-    stays = lot_arrivals(t, extra=("SpotType",)).withColumn("quarter", F.quarter("EntryTime").cast("int"))
+    per_spot = arrivals(t).groupBy("SpotID", F.quarter("EntryTime").cast("int").alias("quarter")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("FeeCharged").alias("fee"))
+    stays = attach_lot(per_spot, t.parking_spot, extra=("SpotType",))
     return stays.cube("LotID", "SpotType", "quarter").agg(
         F.grouping_id().cast("int").alias("grouping_level"),
-        F.count(F.lit(1)).alias("stays"), money_sum().alias("revenue")) \
+        F.sum("n").cast("bigint").alias("stays"), money_sum("fee").alias("revenue")) \
         .select("LotID", "SpotType", "quarter", "grouping_level", "stays", "revenue")
 
 
 def driver_type_share(spark: SparkSession, source: "str | Tables") -> DataFrame:
     """Per lot, each user category's visits, revenue and share of the lot's visits."""
     t = open_tables(spark, source)
-    stays = attach_lot(t.parking_event, t.parking_spot)
-    per = stays.groupBy("LotID", "DriverID").agg(F.count(F.lit(1)).alias("visits"), money_sum().alias("revenue"))
+    per_spot = t.parking_event.where(F.col("SpotID").isNotNull()).groupBy("SpotID", "DriverID").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("FeeCharged").alias("fee"))
+    per = attach_lot(per_spot, t.parking_spot).groupBy("LotID", "DriverID").agg(
+        F.sum("n").cast("bigint").alias("visits"), money_sum("fee").alias("revenue"))
     lot_total = Window.partitionBy("LotID")
     names = F.broadcast(t.driver.select("DriverID", F.col("UserType").alias("user_type")))
     return per.join(names, "DriverID", "left").select(
@@ -206,7 +217,10 @@ def lot_daily_summary(spark: SparkSession, source: "str | Tables") -> DataFrame:
         "SpotID", F.to_date("RecordTimestamp").alias("day"), zero.alias("a"),
         F.lit(None).cast("decimal(10,2)").alias("fee"), zero.alias("r"),
         st.isin("Vacant", "Occupied").cast("bigint").alias("n"), (st == "Occupied").cast("bigint").alias("o"))
-    allrows = attach_lot(stays.unionByName(res).unionByName(reads), t.parking_spot)
+    per_spot = stays.unionByName(res).unionByName(reads).where(F.col("SpotID").isNotNull()) \
+        .groupBy("SpotID", "day").agg(F.sum("a").alias("a"), F.sum("fee").alias("fee"), F.sum("r").alias("r"),
+                                      F.sum("n").alias("n"), F.sum("o").alias("o"))
+    allrows = attach_lot(per_spot, t.parking_spot)
     agg = allrows.groupBy("LotID", "day").agg(
         F.sum("a").cast("bigint").alias("arrivals"), money_sum("fee").alias("revenue"),
         F.sum("r").cast("bigint").alias("reservations"), F.coalesce(F.sum("n"), zero).cast("bigint").alias("readings"),
@@ -257,8 +271,10 @@ def stay_duration_histogram(spark: SparkSession, source: "str | Tables") -> Data
     band = F.lit(DURATION_BANDS_MINUTES[0])
     for b in DURATION_BANDS_MINUTES[1:]:
         band = F.when(minutes >= b, F.lit(b)).otherwise(band)
-    return closed_stays(t, with_lot=True).groupBy("LotID", band.cast("int").alias("band_min_minutes")) \
-        .agg(F.count(F.lit(1)).alias("stays"), money_sum().alias("revenue"))
+    per_spot = closed_stays(t).groupBy("SpotID", band.cast("int").alias("band_min_minutes")) \
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("FeeCharged").alias("fee"))
+    return attach_lot(per_spot, t.parking_spot).groupBy("LotID", "band_min_minutes") \
+        .agg(F.sum("n").cast("bigint").alias("stays"), money_sum("fee").alias("revenue"))
 
 
 def dwell_time_quantiles(spark: SparkSession, source: "str | Tables",
@@ -271,8 +287,9 @@ def dwell_time_quantiles(spark: SparkSession, source: "str | Tables",
     never the number of stays.
     """
     t = open_tables(spark, source)
-    stays = closed_stays(t, with_lot=True).withColumn("d", seconds_between("EntryTime", "ExitTime"))
-    counts = stays.groupBy("LotID", "d").agg(F.count(F.lit(1)).alias("c")) \
+    per_spot = closed_stays(t).groupBy("SpotID", seconds_between("EntryTime", "ExitTime").alias("d")) \
+        .agg(F.count(F.lit(1)).alias("c"))
+    counts = attach_lot(per_spot, t.parking_spot).groupBy("LotID", "d").agg(F.sum("c").cast("bigint").alias("c")) \
         .withColumn("b", F.floor(F.col("d") / 3600))
     cum = running(counts, ["LotID"], ["d"], "c", "b", "sum", "cum")
     totals = counts.groupBy("LotID").agg(F.sum("c").alias("stays"))
