@@ -12,7 +12,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from curbside.operators.joins import bounded_broadcast
+
 REASON = "reject_reason"
+# Parent keys up to which a reference check broadcasts the parent instead of shuffling
+# the child, so a hot child key never gathers in one partition.
+MAX_BROADCAST_KEYS = 1_000_000
 
 
 def add_reason(df: DataFrame, failing: Column, reason: str) -> DataFrame:
@@ -56,6 +61,7 @@ def check_foreign_key(df: DataFrame, col: str, parent: DataFrame, parent_col: st
                       parent_name: str) -> DataFrame:
     """Reject a non-null ``col`` absent from the parent's accepted keys; NULL passes."""
     keys = parent.select(F.col(parent_col).alias("__pk")).distinct().withColumn("__hit", F.lit(True))
+    keys = bounded_broadcast(keys, MAX_BROADCAST_KEYS)
     joined = df.join(keys, df[col] == keys["__pk"], "left")
     joined = add_reason(joined, F.col(col).isNotNull() & F.col("__hit").isNull(),
                         f"{col} not in {parent_name}")

@@ -43,6 +43,11 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
 MAX_BROADCAST_SPOTS = 1_000_000
 
 
+def spot_keys(spots: DataFrame, *cols: str) -> DataFrame:
+    """The spot table's ``SpotID`` (and ``cols``), broadcast behind the row-count check."""
+    return bounded_broadcast(spots.select("SpotID", *cols), MAX_BROADCAST_SPOTS)
+
+
 def attach_lot(df: DataFrame, spots: DataFrame, spot_col: str = "SpotID",
                extra: tuple[str, ...] = ()) -> DataFrame:
     """Inner-join rows to their spot's lot; NULL or unknown spots drop out.

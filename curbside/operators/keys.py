@@ -7,8 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from curbside.operators.joins import bounded_broadcast
 from curbside.operators.sequences import number_rows
 
+# Distinct dimension values (zones, user types) up to which a lookup is broadcast; a
+# dimension has few values, and a shuffle on one of them would gather most rows.
+MAX_BROADCAST_DIM = 100_000
+
 
 def first_seen(df: DataFrame, cols: Sequence[str], order: str = "row_ord",
                out: str = "first_ord") -> DataFrame:
@@ -54,11 +59,12 @@ def lookup(df: DataFrame, dim: DataFrame, on: str, dim_on: str, id_col: str,
            default: int | None = None) -> DataFrame:
     """Attach ``id_col`` from ``dim`` matching ``on`` NULL-safely; a miss gives ``default``.
 
-    The row count is unchanged when ``dim_on`` is unique. Spark broadcasts the
-    dimension when its measured size is under the adaptive broadcast threshold
-    and falls back to a shuffle join otherwise.
+    The row count is unchanged when ``dim_on`` is unique. The dimension is
+    broadcast after a row-count check, since a shuffle on a key with a
+    handful of values would put most rows in a few tasks.
     """
-    d = dim.select(F.col(dim_on).alias("__dim_key"), F.col(id_col).alias("__dim_id"))
+    d = bounded_broadcast(dim.select(F.col(dim_on).alias("__dim_key"), F.col(id_col).alias("__dim_id")),
+                          MAX_BROADCAST_DIM)
     joined = df.join(d, df[on].eqNullSafe(d["__dim_key"]), "left").drop("__dim_key")
     value = F.col("__dim_id") if default is None else F.coalesce(F.col("__dim_id"), F.lit(default))
     return joined.withColumn(id_col, value.cast("bigint")).drop("__dim_id")

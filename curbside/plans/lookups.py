@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from curbside.functions.time import epoch_micros, ts_lit
 from curbside.operators.sequences import running
-from curbside.operators.joins import not_in
+from curbside.operators.joins import not_in, spot_keys
 from curbside.sources.tables import STORED_TABLES, Tables, open_tables
 
 RESERVATION_COLUMNS = STORED_TABLES["reservation"].columns
@@ -84,7 +84,7 @@ def occupied_reserved_spots(spark: SparkSession, source: "str | Tables",
     reservations is absent. ``distinct=True`` lists each spot once instead.
     """
     t = open_tables(spark, source)
-    occupied = t.parking_spot.where(F.col("Status") == F.lit("Occupied")).select("SpotID")
+    occupied = spot_keys(t.parking_spot.where(F.col("Status") == F.lit("Occupied")))
     booked = t.reservation.where(F.col("SpotID").isNotNull()).select("SpotID")
-    out = occupied.join(booked, "SpotID", "inner").select("SpotID")
+    out = booked.join(occupied, "SpotID", "inner").select("SpotID")
     return out.distinct() if distinct else out

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbside.functions.feed_text import amount, feed_spot_id, feed_time
-from curbside.operators.joins import bounded_broadcast
+from curbside.operators.joins import MAX_BROADCAST_SPOTS, bounded_broadcast, spot_keys
 from curbside.operators.keys import keep_first
 from curbside.operators.sequences import next_values, number_rows
 from curbside.plans.readings import latest_status, runs_of
@@ -70,7 +70,8 @@ def spot_status_history(spark: SparkSession, source: "str | Tables", store_dir:
     if old is not None:
         seen = old.where("is_current").select("SpotID", F.col("last_seen").alias("__seen"),
                                               F.col("Status").alias("__cur"))
-        readings = readings.join(seen.select("SpotID", "__seen"), "SpotID", "left") \
+        readings = readings.join(bounded_broadcast(seen.select("SpotID", "__seen"), MAX_BROADCAST_SPOTS),
+                                 "SpotID", "left") \
             .where(F.col("__seen").isNull() | (F.col("RecordTimestamp") > F.col("__seen"))).drop("__seen")
     runs = runs_of(readings).select("SpotID", F.col("status").alias("Status"),
                                     F.col("run_start").alias("valid_from"), F.col("run_end").alias("last_seen"))
@@ -99,7 +100,7 @@ def spot_status_history(spark: SparkSession, source: "str | Tables", store_dir:
 
 
 def _feed_spots_known(feed: DataFrame, spots: DataFrame) -> DataFrame:
-    return feed.join(spots.select("SpotID"), "SpotID", "left_semi")
+    return feed.join(spot_keys(spots), "SpotID", "left_semi")
 
 
 def append_readings_from_feed(spark: SparkSession, source: "str | Tables",
@@ -117,7 +118,7 @@ def append_readings_from_feed(spark: SparkSession, source: "str | Tables",
     feed = t.parking_feed.select(
         "row_ord", feed_spot_id("Parking_Spot_ID").alias("SpotID"),
         feed_time("Timestamp").alias("RecordTimestamp"), F.col("Occupancy_Status").alias("AvailabilityStatus"))
-    known = t.parking_spot.select("SpotID").withColumn("__known", F.lit(True))
+    known = spot_keys(t.parking_spot.withColumn("__known", F.lit(True)), "__known")
     checked = feed.join(known, "SpotID", "left").withColumn(
         "reason", F.when(F.col("RecordTimestamp").isNull(), "no reading time")
         .when(F.col("__known").isNull(), "unknown spot")).drop("__known")

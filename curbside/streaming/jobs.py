@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from curbside.functions.feed_text import amount, feed_spot_id, feed_time
 from curbside.functions.time import hour_start, ts_lit, window_start
+from curbside.operators.joins import spot_keys
 from curbside.operators.keys import keep_first
 from curbside.sources.tables import FEED_COLUMNS, Tables, open_tables
 from curbside.streaming.feed import BatchFolders, run_feed_stream, with_lateness
@@ -41,7 +42,7 @@ def stream_feed_ingest(spark: SparkSession, source: "str | Tables", out_dir: str
     late rows are kept. Returns the stored rows.
     """
     t = open_tables(spark, source)
-    spots = t.parking_spot.select("SpotID").withColumn("__known", F.lit(True))
+    spots = spot_keys(t.parking_spot.withColumn("__known", F.lit(True)), "__known")
 
     def handle(folders: BatchFolders, batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn("SpotID", feed_spot_id("Parking_Spot_ID")) \
