@@ -52,19 +52,29 @@ def iso_weekday(c: "str | Column") -> Column:
     return (F.weekday(_col(c)) + 1).cast("int")
 
 
+def exact_seconds_between(start: "str | Column", end: "str | Column") -> Column:
+    """Seconds from ``start`` to ``end`` as decimal(24,6), read as local date-times.
+
+    Subtracting zoneless timestamps gives a day-time interval with no time
+    zone involved; ``timestamp_diff`` instead passes through the session
+    zone and is off by an hour for times inside a daylight-saving gap.
+    """
+    return (_col(end) - _col(start)).cast("interval second").cast("decimal(24,6)")
+
+
 def seconds_between(start: "str | Column", end: "str | Column") -> Column:
-    """Whole seconds from ``start`` to ``end`` (negative when end is earlier)."""
-    return F.timestamp_diff("SECOND", _col(start), _col(end))
+    """Whole seconds from ``start`` to ``end`` (negative when end is earlier), truncated."""
+    return exact_seconds_between(start, end).cast("bigint")
 
 
 def epoch_seconds(c: "str | Column") -> Column:
     """Seconds since 1970-01-01 00:00:00 of a zoneless timestamp."""
-    return F.timestamp_diff("SECOND", ts_lit(EPOCH), _col(c))
+    return seconds_between(ts_lit(EPOCH), c)
 
 
 def epoch_micros(c: "str | Column") -> Column:
     """Microseconds since 1970-01-01 00:00:00 of a zoneless timestamp."""
-    return F.timestamp_diff("MICROSECOND", ts_lit(EPOCH), _col(c))
+    return (exact_seconds_between(ts_lit(EPOCH), c) * F.lit(1_000_000)).cast("bigint")
 
 
 def add_seconds(c: "str | Column", seconds: "int | Column") -> Column:

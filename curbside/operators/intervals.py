@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbside.functions.time import EPOCH, ts_lit
+from curbside.functions.time import epoch_micros, ts_lit
 from curbside.operators.sequences import running
 
 # Stand-in end for an interval that is still open (no exit yet).
@@ -20,7 +20,7 @@ OPEN_END = "9999-12-31 23:59:59"
 
 
 def _micros(c: Column) -> Column:
-    return F.timestamp_diff("MICROSECOND", ts_lit(EPOCH), c)
+    return epoch_micros(c)
 
 
 def overlapping_pairs(df: DataFrame, key: str, id_col: str, start: str, end: str,

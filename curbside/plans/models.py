@@ -129,7 +129,7 @@ def lot_demand_forecast(spark: SparkSession, source: "str | Tables", train_end:
     start = arr.select(F.min("h")).first()[0]
     lots = t.parking_spot.select("LotID").distinct()
     n_lots = lots.count()
-    cal = arr.sparkSession.range(1).select(F.explode(F.sequence(F.lit(start), end - F.expr("INTERVAL 1 HOUR"),
+    cal = arr.sparkSession.range(1).select(F.explode(F.sequence(ts_lit(start), end - F.expr("INTERVAL 1 HOUR"),
                                                                 F.expr("INTERVAL 1 HOUR"))).alias("h"))
     cal = cal.select("h", iso_weekday("h").alias("wd"), F.hour("h").alias("hr"))
     hours_per_slot = cal.groupBy("wd", "hr").agg(F.count(F.lit(1)).alias("slot_hours"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from curbside.functions.feed_text import canonical_label, feed_spot_id, feed_time
+from curbside.functions.time import seconds_between
 from curbside.operators.sequences import running
 from curbside.sources.tables import FEED_COLUMNS, Tables, open_tables
 
@@ -75,7 +76,7 @@ def late_feed_rows(spark: SparkSession, source: "str | Tables", allowed_minutes:
         .withColumn("__b", F.floor(F.col("row_ord") / F.lit(bucket_rows)))
     seq = running(timed, [], ["row_ord"], "reading_time", "__b", "max", "max_before", include_current=False)
     late = seq.where(F.col("reading_time").isNotNull()) \
-        .withColumn("lateness_seconds", F.timestamp_diff("SECOND", F.col("reading_time"), F.col("max_before")))
+        .withColumn("lateness_seconds", seconds_between("reading_time", "max_before"))
     return late.where(F.col("lateness_seconds") > F.lit(allowed_minutes * 60)) \
         .select("row_ord", "reading_time", "max_before", F.col("lateness_seconds").cast("bigint"))
 

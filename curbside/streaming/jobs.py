@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curbside.functions.feed_text import amount, feed_spot_id, feed_time
-from curbside.functions.time import hour_start, ts_lit, window_start
+from curbside.functions.time import hour_start, seconds_between, ts_lit, window_start
 from curbside.operators.joins import spot_keys
 from curbside.operators.keys import keep_first
 from curbside.sources.tables import FEED_COLUMNS, Tables, open_tables
@@ -213,7 +213,7 @@ _SILENCE_SCHEMA = "SpotID bigint, silent_from timestamp_ntz, silent_until timest
 def _gaps(times: DataFrame, gap_seconds: int) -> DataFrame:
     w = Window.partitionBy("SpotID").orderBy("t")
     g = times.withColumn("prev", F.lag("t").over(w))
-    return g.where(F.timestamp_diff("SECOND", F.col("prev"), F.col("t")) > F.lit(gap_seconds)) \
+    return g.where(seconds_between("prev", "t") > F.lit(gap_seconds)) \
         .select("SpotID", F.col("prev").alias("silent_from"), F.col("t").alias("silent_until"))
 
 

@@ -163,3 +163,19 @@ def test_kmv_sketch_is_exact_below_k_and_close_above(spark):
     got = {r.g: r.est for r in approx_distinct_per_group(df, ["g"], "v", "est").collect()}
     assert got[1] == 37 and got[2] == 900
     assert abs(got[3] - 20_000) / 20_000 < 0.06
+
+
+def test_second_differences_ignore_the_session_time_zone(spark):
+    from curbside.functions.time import epoch_micros, seconds_between
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        got = []
+        for tz in ("UTC", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            # 02:06:19 on 9 March 2025 falls in New York's daylight-saving gap.
+            df = spark.sql("SELECT timestamp_ntz'2025-03-08 00:20:54' a, timestamp_ntz'2025-03-09 02:06:19' b")
+            got.append(tuple(df.select(seconds_between("a", "b"), epoch_micros("b")).first()))
+        expected_micros = int((dt.datetime(2025, 3, 9, 2, 6, 19) - dt.datetime(1970, 1, 1)).total_seconds()) * 10 ** 6
+        assert got[0] == got[1] == (92725, expected_micros)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
