@@ -53,10 +53,15 @@ def stream_feed_ingest(spark: SparkSession, source: "str | Tables", out_dir: str
         folders.write("quarantine", batch_id, rows.where(F.col("reason").isNotNull())
                       .select("row_ord", "reason", *FEED_COLUMNS))
         good = keep_first(rows.where(F.col("reason").isNull()), ["SpotID", "RecordTimestamp"])
+        lo, hi = good.agg(F.min("RecordTimestamp"), F.max("RecordTimestamp")).first()
+        # Only stored readings within this batch's time range can collide; the range filter
+        # reaches the Parquet scan, so files of other periods are skipped by their statistics.
         stored = folders.union("readings", _READING_SCHEMA, before=batch_id).select("SpotID", "RecordTimestamp")
+        if lo is not None:
+            stored = stored.where(F.col("RecordTimestamp").between(ts_lit(lo), ts_lit(hi)))
         new = good.join(stored, ["SpotID", "RecordTimestamp"], "left_anti").select(
             "SpotID", "RecordTimestamp", F.col("Occupancy_Status").alias("AvailabilityStatus"), "row_ord")
-        folders.write("readings", batch_id, new)
+        folders.write("readings", batch_id, new.sortWithinPartitions("RecordTimestamp"))
 
     folders = run_feed_stream(spark, source, out_dir, "feed_ingest", handle, feed_path, max_files_per_trigger)
     return folders.union("readings", _READING_SCHEMA)
