@@ -62,10 +62,12 @@ def stage(feed: DataFrame) -> Staged:
     reservations, events, availability: feed rows with a Reserved_Status, an
     Entry_Time or a Timestamp, repeats kept.
     """
+    # The two dimensions hold one row per distinct zone or user type; they are kept in
+    # memory so the size check before each lookup and the lookups share one feed pass.
     lots = number_by_first_seen(feed, ["Parking_Lot_Section"], "LotID") \
-        .select(F.col("Parking_Lot_Section").alias("Zone"), "LotID", F.col("__first").alias("first_ord"))
+        .select(F.col("Parking_Lot_Section").alias("Zone"), "LotID", F.col("__first").alias("first_ord")).persist()
     drivers = number_by_first_seen(feed, ["User_Type"], "DriverID") \
-        .select(F.col("User_Type").alias("UserType"), "DriverID", F.col("__first").alias("first_ord"))
+        .select(F.col("User_Type").alias("UserType"), "DriverID", F.col("__first").alias("first_ord")).persist()
 
     spot_cols = ["Parking_Spot_ID", "Spot_Size", "Occupancy_Status", "Parking_Lot_Section"]
     spots = lookup(first_seen(feed, spot_cols), lots, "Parking_Lot_Section", "Zone", "LotID", default=1)
