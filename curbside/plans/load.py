@@ -159,7 +159,10 @@ def refresh_from_feed(spark: SparkSession, source: "str | Tables", store_dir: st
     if t.folder is not None and not path_exists(spark, t.path("parking_feed")):
         raise FileNotFoundError(t.path("parking_feed"))
     store = store_dir or job_path(spark, "store")
-    return load_staged(spark, stage(read_feed(spark, t, repair_hours)), store)
+    staged = stage(read_feed(spark, t, repair_hours))
+    report = load_staged(spark, staged, store)
+    staged.release()
+    return report
 
 
 def read_staged(spark: SparkSession, staging_dir: str) -> Staged:

@@ -52,6 +52,11 @@ class Staged:
     def items(self):
         return [(n, getattr(self, n)) for n in STAGED_ORDER]
 
+    def release(self) -> None:
+        """Drop the cached dimensions once the staging tables are written or loaded."""
+        self.lots.unpersist()
+        self.drivers.unpersist()
+
 
 def stage(feed: DataFrame) -> Staged:
     """Build the staging tables from a cleaned feed.
@@ -107,10 +112,12 @@ def normalize_feed(spark: SparkSession, source: "str | Tables", staging_dir: str
     """
     out = staging_dir or fresh_path(spark, "staging")
     counts = []
-    for name, df in stage(read_feed(spark, source)).items():
+    staged = stage(read_feed(spark, source))
+    for name, df in staged.items():
         obs = Observation(f"staged_{name}")
         csv_sink(df.observe(obs, F.count(F.lit(1)).alias("n")), f"{out}/{name}")
         counts.append((name, int(obs.get["n"])))
+    staged.release()
     schema = T.StructType([T.StructField("staged_table", T.StringType(), False),
                            T.StructField("row_count", T.LongType(), False)])
     return spark.createDataFrame(counts, schema)
