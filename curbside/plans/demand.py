@@ -14,10 +14,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curbside.functions.time import iso_weekday, seconds_between, week_start
-from curbside.operators.joins import attach_lot
+from curbside.operators.joins import attach_lot, bounded_broadcast
 from curbside.operators.sequences import running
 from curbside.sources.tables import Tables, open_tables
 
+# Lots and user categories are short lists; beyond this many rows they are joined by shuffle.
+MAX_SMALL_DIM = 100_000
+
+
 def money_sum(col: str = "FeeCharged"):
     """Sum of a decimal(10,2) money column ignoring NULL; 0.00 when nothing is summed."""
     return F.coalesce(F.sum(col), F.lit(0).cast("decimal(20,2)")).cast("decimal(20,2)")
@@ -81,12 +85,15 @@ def long_term_usage(spark: SparkSession, source: "str | Tables") -> DataFrame:
     The running total is a window over one row per (category, week).
     """
     t = open_tables(spark, source)
-    stays = t.parking_event.where(F.col("EntryTime").isNotNull()) \
-        .join(F.broadcast(t.driver.select("DriverID", F.col("UserType").alias("user_type"))), "DriverID")
+    stays = t.parking_event.where(F.col("EntryTime").isNotNull() & F.col("DriverID").isNotNull())
     minutes = seconds_between("EntryTime", "ExitTime") / 60.0
-    weekly = stays.groupBy("DriverID", "user_type", week_start("EntryTime").alias("week_start")).agg(
+    # Aggregate per (category, week) first; only those rows meet the category names.
+    weekly = stays.groupBy("DriverID", week_start("EntryTime").alias("week_start")).agg(
         F.count(F.lit(1)).alias("visits"), money_sum().alias("fees"),
         F.avg(F.when(F.col("ExitTime") >= F.col("EntryTime"), minutes)).alias("mean_stay_minutes"))
+    names = bounded_broadcast(t.driver.select("DriverID", F.col("UserType").alias("user_type")), MAX_SMALL_DIM)
+    weekly = weekly.join(names, "DriverID").select(
+        "DriverID", "user_type", "week_start", "visits", "fees", "mean_stay_minutes")
     w = Window.partitionBy("DriverID").orderBy("week_start").rowsBetween(Window.unboundedPreceding, 0)
     return weekly.withColumn("cumulative_visits", F.sum("visits").over(w).cast("bigint"))
 
@@ -100,7 +107,7 @@ def revenue_by_lot_month(spark: SparkSession, source: "str | Tables") -> DataFra
     monthly = attach_lot(per_spot, t.parking_spot).groupBy("LotID", "month_start").agg(
         F.sum("n").cast("bigint").alias("stays"), money_sum("fee").alias("revenue"),
         F.sum("unpaid").cast("bigint").alias("unpaid_stays"))
-    zones = F.broadcast(t.parking_lot.select("LotID", "Zone"))
+    zones = bounded_broadcast(t.parking_lot.select("LotID", "Zone"), MAX_SMALL_DIM)
     return monthly.join(zones, "LotID", "left").select(
         "LotID", "Zone", "month_start", "stays", "revenue", "unpaid_stays")
 
@@ -151,6 +158,7 @@ def weekday_weekend_profile(spark: SparkSession, source: "str | Tables") -> Data
     days = span.select(F.explode(F.sequence("d0", "d1")).alias("d")) \
         .groupBy(F.when(F.weekday("d") >= 5, "weekend").otherwise("weekday").alias("day_kind")) \
         .agg(F.count(F.lit(1)).alias("days"))
+    # days has two rows (weekday, weekend).
     return counts.join(F.broadcast(days), "day_kind").select(
         "LotID", "day_kind", "hour", "arrivals", (F.col("arrivals") / F.col("days")).alias("mean_per_day"))
 
@@ -178,7 +186,7 @@ def driver_type_share(spark: SparkSession, source: "str | Tables") -> DataFrame:
     per = attach_lot(per_spot, t.parking_spot).groupBy("LotID", "DriverID").agg(
         F.sum("n").cast("bigint").alias("visits"), money_sum("fee").alias("revenue"))
     lot_total = Window.partitionBy("LotID")
-    names = F.broadcast(t.driver.select("DriverID", F.col("UserType").alias("user_type")))
+    names = bounded_broadcast(t.driver.select("DriverID", F.col("UserType").alias("user_type")), MAX_SMALL_DIM)
     return per.join(names, "DriverID", "left").select(
         "LotID", "DriverID", "user_type", "visits", "revenue",
         (F.col("visits") / F.sum("visits").over(lot_total)).alias("visit_share"))

@@ -41,6 +41,7 @@ def driver_history(spark: SparkSession, source: "str | Tables", driver_id: int =
     it equals the inner join, and the tiny side is broadcast.
     """
     t = open_tables(spark, source)
+    # DriverID is the table's unique key, so this side has at most one row.
     who = F.broadcast(t.driver.where(F.col("DriverID") == F.lit(driver_id)).select("DriverID"))
     stays = t.parking_event.where(F.col("DriverID") == F.lit(driver_id))
     return stays.join(who, "DriverID", "left_semi").select(*EVENT_COLUMNS)

@@ -66,6 +66,7 @@ def availability_forecast(spark: SparkSession, source: "str | Tables", split: st
         "SpotID", (F.floor(F.col("__slot") / 24) + 1).cast("int").alias("iso_weekday"),
         (F.col("__slot") % 24).cast("int").alias("hour"))
     z = F.coalesce("spot_effect", F.lit(float(_py_logit(p0)))) + F.coalesce("slot_effect", F.lit(0.0))
+    # slot holds at most the 168 hours of a week.
     forecast = grid.join(spot, "SpotID", "left").join(F.broadcast(slot), ["iso_weekday", "hour"], "left") \
         .select("SpotID", "iso_weekday", "hour", (F.lit(1.0) / (F.lit(1.0) + F.exp(-z))).alias("p_vacant"))
     forecast.write.parquet(f"{out}/forecast")
@@ -151,7 +152,7 @@ def lot_demand_forecast(spark: SparkSession, source: "str | Tables", train_end:
     horizon = spark.read.parquet(f"{out}/lot_factors").select(
         "LotID", "lot_mean", F.explode(F.sequence(end, ts_lit(horizon_end), F.expr("INTERVAL 1 HOUR"))).alias("hour_start"))
     horizon = horizon.withColumn("wd", iso_weekday("hour_start")).withColumn("hr", F.hour("hour_start"))
-    fc = horizon.join(F.broadcast(spark.read.parquet(f"{out}/slot_factors")), ["wd", "hr"], "left")
+    fc = horizon.join(F.broadcast(spark.read.parquet(f"{out}/slot_factors")), ["wd", "hr"], "left")  # 168 rows
     return fc.select("LotID", "hour_start", (F.col("lot_mean") * F.coalesce("slot_mean", F.lit(0.0))
                                              * F.lit(scale)).alias("expected_arrivals"))
 

@@ -58,7 +58,7 @@ def likely_available_spots(spark: SparkSession, source: "str | Tables", hour: in
     order = [F.col("vacant_share").desc(), F.col("readings").desc(), F.col("SpotID").asc()]
     top = per_spot.orderBy(*order).limit(k)
     top = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
-    top_ids = F.broadcast(top.select("SpotID"))
+    top_ids = F.broadcast(top.select("SpotID"))  # at most k rows
     res = t.reservation.where(F.hour("StartTime") == F.lit(hour)).join(top_ids, "SpotID", "left_semi") \
         .groupBy("SpotID").agg(F.count(F.lit(1)).alias("reservations_in_slot"))
     arr = t.parking_event.where(F.hour("EntryTime") == F.lit(hour)).join(top_ids, "SpotID", "left_semi") \
