@@ -179,3 +179,21 @@ def free_booking_windows(spark: SparkSession, source: "str | Tables", day: str =
     secs = seconds_between("free_from", "free_until")
     return windows.where(secs >= F.lit(min_minutes * 60)).select(
         "SpotID", "free_from", "free_until", F.floor(secs / 60).cast("bigint").alias("minutes"))
+
+
+def lot_daily_utilization(spark: SparkSession, source: "str | Tables") -> DataFrame:
+    """Per lot and day, the share of the lot's spot-time covered by recorded stays.
+
+    Sums each spot's covered seconds for the day (overlaps counted once, as
+    in ``spot_daily_utilization``) over the lot's spots and divides by
+    lot_spots * 86,400. Days without coverage are left out.
+    """
+    t = open_tables(spark, source)
+    per_spot = spot_daily_utilization(spark, t).select("SpotID", "day", "covered_seconds", "stays_started")
+    per_lot = attach_lot(per_spot, t.parking_spot).groupBy("LotID", "day").agg(
+        F.sum("covered_seconds").cast("bigint").alias("covered_seconds"),
+        F.count(F.lit(1)).alias("spots_used"), F.sum("stays_started").cast("bigint").alias("stays_started"))
+    sizes = t.parking_spot.groupBy("LotID").agg(F.count(F.lit(1)).alias("lot_spots"))
+    return per_lot.join(sizes, "LotID").select(
+        "LotID", "day", "covered_seconds", "spots_used", "lot_spots", "stays_started",
+        (F.col("covered_seconds") / (F.col("lot_spots") * F.lit(86400.0))).alias("utilization"))
