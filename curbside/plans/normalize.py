@@ -197,6 +197,6 @@ def validate_feed(spark: SparkSession, source: "str | Tables", out_dir: str | No
     out = out_dir or fresh_path(spark, "validated_feed")
     # One pass writes both sides: <out>/rows/quarantined=true holds the rejects, =false the clean rows.
     checked.withColumn("quarantined", F.col("reason_column").isNotNull()) \
-        .write.mode("overwrite").partitionBy("quarantined").parquet(f"{out}/rows")
+        .write.mode("errorifexists").partitionBy("quarantined").parquet(f"{out}/rows")
     return spark.read.parquet(f"{out}/rows").where(F.col("quarantined").cast("boolean")) \
         .select("row_ord", "reason_column", "bad_value")
