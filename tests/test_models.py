@@ -89,3 +89,33 @@ def test_reading_anomalies_kinds(spark, mid):
     kinds = {r.kind for r in got.select("kind").distinct().collect()}
     assert kinds <= {"stuck_sensor", "phantom_occupancy", "unusual_fee"} and kinds
     assert got.where("score <= 0").count() == 0
+
+
+def test_reading_anomalies_find_planted_cases(spark):
+    import datetime as dt
+    from decimal import Decimal
+    from curbside.sources.tables import Tables
+    t0 = dt.datetime(2025, 5, 1)
+    # Made-up readings: spot 1 reads Occupied for four days (stuck); spot 2 alternates.
+    reads = [(1, t0 + dt.timedelta(hours=6 * i), "Occupied") for i in range(17)]
+    reads += [(2, t0 + dt.timedelta(hours=i), "Occupied" if i % 2 else "Vacant") for i in range(12)]
+    # Made-up stays: spot 2 is covered from 00:30 to 05:30, so its Occupied readings at 07:00,
+    # 09:00 and 11:00 are phantom; spot 3 has thirty 10.00 fees and one of 1000.00.
+    stays = [(1, t0 + dt.timedelta(minutes=30), t0 + dt.timedelta(hours=5, minutes=30), Decimal("10.00"), 1, 2)]
+    stays += [(100 + i, t0 + dt.timedelta(days=i), t0 + dt.timedelta(days=i, hours=1), Decimal("10.00"), 1, 3)
+              for i in range(30)]
+    stays += [(999, t0, t0 + dt.timedelta(hours=1), Decimal("1000.00"), 1, 3)]
+    t = Tables.of(
+        spark,
+        availability_record=spark.createDataFrame(reads, "SpotID bigint, RecordTimestamp timestamp_ntz, AvailabilityStatus string"),
+        parking_event=spark.createDataFrame(stays, "EventID bigint, EntryTime timestamp_ntz, ExitTime timestamp_ntz, "
+                                                   "FeeCharged decimal(10,2), DriverID bigint, SpotID bigint"),
+        parking_spot=spark.createDataFrame([(1, "Standard", None, 1), (2, "Standard", None, 1), (3, "Standard", None, 1)],
+                                           "SpotID bigint, SpotType string, Status string, LotID bigint"))
+    got = models.reading_anomalies(spark, t).collect()
+    stuck = [(r.SpotID, r.at) for r in got if r.kind == "stuck_sensor"]
+    phantom = sorted(r.at.hour for r in got if r.kind == "phantom_occupancy" and r.SpotID == 2)
+    fees = [r.EventID for r in got if r.kind == "unusual_fee"]
+    assert stuck == [(1, t0)]
+    assert phantom == [7, 9, 11]
+    assert fees == [999]
