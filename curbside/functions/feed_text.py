@@ -39,13 +39,6 @@ def present(c: "str | Column") -> Column:
     return F.when(c.isin(MISSING_TOKENS), F.lit(None).cast("string")).otherwise(c)
 
 
-def round_to_second(ts: Column) -> Column:
-    """Round a zoneless timestamp half-up to the whole second."""
-    t = ts + F.expr("INTERVAL 500 MILLISECONDS")
-    return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t),
-                                F.minute(t), F.second(t))
-
-
 def feed_time(c: "str | Column") -> Column:
     """Date-time text to a zoneless timestamp rounded to the second.
 

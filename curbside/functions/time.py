@@ -25,10 +25,6 @@ def ts_lit(value: "str | _dt.datetime") -> Column:
     return F.lit(str(value)).cast("timestamp_ntz")
 
 
-def date_lit(value: "str | _dt.date") -> Column:
-    return F.lit(str(value)).cast("date")
-
-
 def hour_start(c: "str | Column") -> Column:
     """Start of the clock hour holding the timestamp."""
     t = _col(c)
@@ -42,11 +38,6 @@ def window_start(c: "str | Column", minutes: int) -> Column:
     return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), m.cast("int"), F.lit(0))
 
 
-def day_start(c: "str | Column") -> Column:
-    """Midnight starting the day of a timestamp or date."""
-    return F.to_date(_col(c)).cast("timestamp_ntz")
-
-
 def iso_weekday(c: "str | Column") -> Column:
     """ISO day of week: 1 = Monday .. 7 = Sunday."""
     return (F.weekday(_col(c)) + 1).cast("int")
@@ -67,21 +58,11 @@ def seconds_between(start: "str | Column", end: "str | Column") -> Column:
     return exact_seconds_between(start, end).cast("bigint")
 
 
-def epoch_seconds(c: "str | Column") -> Column:
-    """Seconds since 1970-01-01 00:00:00 of a zoneless timestamp."""
-    return seconds_between(ts_lit(EPOCH), c)
-
-
 def epoch_micros(c: "str | Column") -> Column:
     """Microseconds since 1970-01-01 00:00:00 of a zoneless timestamp."""
     return (exact_seconds_between(ts_lit(EPOCH), c) * F.lit(1_000_000)).cast("bigint")
 
 
-def add_seconds(c: "str | Column", seconds: "int | Column") -> Column:
-    s = seconds if isinstance(seconds, Column) else F.lit(seconds)
-    return _col(c) + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), s.cast("decimal(18,6)"))
-
-
 def week_start(c: "str | Column") -> Column:
     """Monday of the ISO week holding the timestamp, as a date."""
     d = F.to_date(_col(c))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbside.operators.joins import bounded_broadcast
@@ -47,14 +47,6 @@ def number_by_first_seen(df: DataFrame, cols: Sequence[str], id_col: str,
     return numbered.select(*cols, F.col(id_col).cast("bigint").alias(id_col), "__first")
 
 
-def null_safe_on(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str, str]]) -> Column:
-    cond = None
-    for lc, rc in pairs:
-        c = left[lc].eqNullSafe(right[rc])
-        cond = c if cond is None else cond & c
-    return cond
-
-
 def lookup(df: DataFrame, dim: DataFrame, on: str, dim_on: str, id_col: str,
            default: int | None = None) -> DataFrame:
     """Attach ``id_col`` from ``dim`` matching ``on`` NULL-safely; a miss gives ``default``.

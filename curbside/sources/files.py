@@ -34,10 +34,6 @@ def csv_sink(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**_CSV_WRITE).csv(path)
 
 
-def parquet_sink(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    df.write.mode(mode).parquet(path)
-
-
 # One row per file split; beyond this many splits the offsets are joined by shuffle.
 MAX_BROADCAST_SPLITS = 200_000
 

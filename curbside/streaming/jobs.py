@@ -31,7 +31,6 @@ def _ts(v) -> F.Column:
 # ----------------------------------------------------------------- ingest
 
 _READING_SCHEMA = "SpotID bigint, RecordTimestamp timestamp_ntz, AvailabilityStatus string, row_ord bigint"
-_QUARANTINE_SCHEMA = "row_ord bigint, reason string, " + ", ".join(f"`{c}` string" for c in FEED_COLUMNS)
 
 
 def stream_feed_ingest(spark: SparkSession, source: "str | Tables", out_dir: str | None = None,

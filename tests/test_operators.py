@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import random
 
-from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from curbside.functions.feed_text import amount, canonical_label, feed_spot_id, feed_time, integral_key

@@ -126,3 +126,16 @@ def test_catalog_tables_round_trip(spark, small, scratch):
     assert catalog.table_scan(spark, ns, "parking_lot").count() == 0
     catalog.drop_tables(spark, ns)
     spark.sql(f"DROP DATABASE IF EXISTS `{ns}`")
+
+
+def test_publish_store_fills_catalog_tables(spark, small, scratch):
+    from curbside.sources import catalog
+    store = os.path.join(scratch, "store")
+    load.refresh_from_feed(spark, small, store_dir=store)
+    ns = "curbside_publish_" + os.path.basename(scratch).replace("-", "_")
+    catalog.publish_store(spark, store, ns)
+    for name in ("parking_lot", "reservation"):
+        want = spark.read.parquet(os.path.join(store, f"{name}.parquet"))
+        assert same_rows(_rows(catalog.table_scan(spark, ns, name)), _rows(want)), name
+    catalog.drop_tables(spark, ns)
+    spark.sql(f"DROP DATABASE IF EXISTS `{ns}`")
