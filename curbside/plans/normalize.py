@@ -179,8 +179,9 @@ def _fails(col: str):
 def validate_feed(spark: SparkSession, source: "str | Tables", out_dir: str | None = None) -> DataFrame:
     """Quarantine feed rows holding a value that would fail its target type.
 
-    Writes every row once, with all raw columns, partitioned by whether it is
-    quarantined: failing rows carry the first failing column and its value.
+    Writes the failing rows, with all raw columns, the first failing column
+    and its value, to a quarantine table and the passing rows to a clean table
+    (see ``quarantine_table`` and ``clean_table``).
     Returns (row_ord, reason_column, bad_value) read back from the quarantine.
     """
     feed = open_tables(spark, source).parking_feed
@@ -195,8 +196,20 @@ def validate_feed(spark: SparkSession, source: "str | Tables", out_dir: str | No
         bad_value = F.when(F.col("reason_column") == c, F.col(c)).otherwise(bad_value)
     checked = checked.withColumn("bad_value", bad_value)
     out = out_dir or fresh_path(spark, "validated_feed")
-    # One pass writes both sides: <out>/rows/quarantined=true holds the rejects, =false the clean rows.
-    checked.withColumn("quarantined", F.col("reason_column").isNotNull()) \
-        .write.mode("errorifexists").partitionBy("quarantined").parquet(f"{out}/rows")
-    return spark.read.parquet(f"{out}/rows").where(F.col("quarantined").cast("boolean")) \
-        .select("row_ord", "reason_column", "bad_value")
+    # One scan and one write produce both tables as partition folders of <out>/feed_check:
+    # table=quarantine (failing rows) and table=clean (passing rows). Filtering twice would
+    # run every check twice.
+    checked.withColumn("table", F.when(F.col("reason_column").isNotNull(), "quarantine").otherwise("clean")) \
+        .write.mode("errorifexists").partitionBy("table").parquet(f"{out}/feed_check")
+    return quarantine_table(spark, out).select("row_ord", "reason_column", "bad_value")
+
+
+def quarantine_table(spark: SparkSession, out: str) -> DataFrame:
+    """The quarantined feed rows a ``validate_feed`` run wrote to ``out``."""
+    return spark.read.parquet(f"{out}/feed_check").where(F.col("table") == "quarantine").drop("table")
+
+
+def clean_table(spark: SparkSession, out: str) -> DataFrame:
+    """The passing feed rows a ``validate_feed`` run wrote to ``out``."""
+    return spark.read.parquet(f"{out}/feed_check").where(F.col("table") == "clean") \
+        .drop("table", "reason_column", "bad_value")

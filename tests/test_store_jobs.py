@@ -139,3 +139,14 @@ def test_publish_store_fills_catalog_tables(spark, small, scratch):
         assert same_rows(_rows(catalog.table_scan(spark, ns, name)), _rows(want)), name
     catalog.drop_tables(spark, ns)
     spark.sql(f"DROP DATABASE IF EXISTS `{ns}`")
+
+
+def test_validate_feed_splits_every_row_once(spark, small, scratch):
+    from curbside.plans import normalize
+    out = os.path.join(scratch, "checked")
+    bad = normalize.validate_feed(spark, small, out_dir=out)
+    clean = normalize.clean_table(spark, out)
+    quarantined = normalize.quarantine_table(spark, out)
+    total = spark.read.parquet(f"{small}/parking_feed.parquet").count()
+    assert bad.count() == quarantined.count() and clean.count() + quarantined.count() == total
+    assert "reason_column" not in clean.columns and quarantined.where("reason_column IS NULL").count() == 0
