@@ -1,7 +1,7 @@
 """Operational lookups: reservations in a period, a driver's stays, a spot's
 bookings, unreserved spots and occupied reserved spots.
 
-These are the application's interactive questions, answered as lazy
+These are the day-to-day questions of parking staff, answered as lazy
 DataFrame plans whose filters reach the Parquet scans.
 """
 
