@@ -14,9 +14,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from curbside.functions.time import seconds_between, ts_lit
+from curbside.functions.time import exact_seconds_between, seconds_between, ts_lit
 from curbside.operators.intervals import day_pieces, flag_stabbed, overlapping_pairs
 from curbside.operators.joins import attach_lot
+from curbside.operators.sequences import running
 from curbside.plans.readings import latest_status
 from curbside.sources.tables import Tables, open_tables
 
@@ -197,3 +198,22 @@ def lot_daily_utilization(spark: SparkSession, source: "str | Tables") -> DataFr
     return per_lot.join(sizes, "LotID").select(
         "LotID", "day", "covered_seconds", "spots_used", "lot_spots", "stays_started",
         (F.col("covered_seconds") / (F.col("lot_spots") * F.lit(86400.0))).alias("utilization"))
+
+
+def spot_idle_gaps(spark: SparkSession, source: "str | Tables", min_hours: float = 6.0) -> DataFrame:
+    """Per spot, idle periods of at least ``min_hours`` between closed stays.
+
+    Stays are taken in entry order (ties by EventID); a stay starts an idle
+    period when it arrives after the furthest exit of all the spot's earlier
+    stays, so overlapping stays never open a gap. The furthest exit is a
+    running maximum over the spot's stays, scanned day by day.
+    """
+    t = open_tables(spark, source)
+    stays = closed_stays(t).select("SpotID", "EventID", "EntryTime", "ExitTime") \
+        .withColumn("__day", F.to_date("EntryTime"))
+    seq = running(stays, ["SpotID"], ["EntryTime", "EventID"], "ExitTime", "__day", "max", "idle_from",
+                  include_current=False)
+    gap = exact_seconds_between("idle_from", "EntryTime")
+    return seq.where(gap >= F.lit(min_hours * 3600.0)).select(
+        "SpotID", "idle_from", F.col("EntryTime").alias("idle_until"), (gap / 3600.0).cast("double").alias("idle_hours"),
+        F.col("EventID").alias("next_event"))
