@@ -150,3 +150,21 @@ def test_validate_feed_splits_every_row_once(spark, small, scratch):
     total = spark.read.parquet(f"{small}/parking_feed.parquet").count()
     assert bad.count() == quarantined.count() and clean.count() + quarantined.count() == total
     assert "reason_column" not in clean.columns and quarantined.where("reason_column IS NULL").count() == 0
+
+
+def test_feed_csv_scan_is_the_same_with_many_splits(spark, small, scratch):
+    from curbside.sources.files import csv_sink, feed_csv_scan
+    from curbside.sources.tables import FEED_COLUMNS
+    feed = spark.read.parquet(f"{small}/parking_feed.parquet")
+    folder = os.path.join(scratch, "feed_csv")
+    csv_sink(feed.orderBy("row_ord").select(*FEED_COLUMNS).coalesce(1), folder)
+    whole = [tuple(r) for r in feed_csv_scan(spark, folder).orderBy("row_ord").collect()]
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+        split = feed_csv_scan(spark, folder)
+        starts = spark.read.option("header", "true").csv(folder).select("_metadata.file_block_start").distinct()
+        assert starts.count() > 4
+        assert [tuple(r) for r in split.orderBy("row_ord").collect()] == whole
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
