@@ -33,15 +33,20 @@ def _query(name):
 SQL_FILES = sorted(SQL_GLOB())
 
 
-@pytest.fixture(scope="module")
-def duck(small):
+# sf0.001 is the smallest regular scale; odd is a small copy with NULLs, repeated rows and repeated keys.
+FOLDERS = ["sf0.001", "odd"]
+
+
+@pytest.fixture(scope="module", params=FOLDERS)
+def tables(request, data_root):
+    folder = f"{data_root}/{request.param}"
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     for t in TABLES:
-        p = f"{small}/{t}.parquet"
+        p = f"{folder}/{t}.parquet"
         if os.path.exists(p):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{p}')")
-    return con
+    return folder, con
 
 
 def test_every_sql_file_has_a_query():
@@ -51,7 +56,8 @@ def test_every_sql_file_has_a_query():
 
 
 @pytest.mark.parametrize("sql_file", SQL_FILES, ids=[f.stem for f in SQL_FILES])
-def test_query_matches_sql(spark, duck, small, sql_file):
-    got = _query(sql_file.stem)(spark, small).collect()
+def test_query_matches_sql(spark, tables, sql_file):
+    folder, duck = tables
+    got = _query(sql_file.stem)(spark, folder).collect()
     expected = duck.execute(sql_file.read_text()).fetchall()
     assert same_rows(got, expected), sql_file.stem
