@@ -116,11 +116,16 @@ def with_lateness(folders: BatchFolders, batch: DataFrame, batch_id: int,
 
 def run_feed_stream(spark: SparkSession, source: "str | Tables", out_dir: str | None, name: str,
                     handler: Callable[[BatchFolders, DataFrame, int], None],
-                    feed_path: str | None = None, max_files_per_trigger: int | None = None) -> BatchFolders:
-    """Run ``handler`` over every micro-batch of the feed until the available deliveries are done.
-
-    Rerunning with the same ``out_dir`` resumes from the checkpoint and
-    processes only new deliveries.
+                    feed_path: str | None = None, max_files_per_trigger: int | None = None,
+                    trigger_seconds: float | None = None, run_seconds: float | None = None) -> BatchFolders:
+    """Run ``handler`` over every micro-batch of the feed.
+
+    By default the stream processes the deliveries available now and stops;
+    rerunning with the same ``out_dir`` resumes from the checkpoint and
+    processes only new deliveries. With ``trigger_seconds`` it instead keeps
+    watching for deliveries, starting a batch at that interval, and stops
+    after ``run_seconds`` (or runs until stopped from outside when that is
+    None).
     """
     root = out_dir or fresh_path(spark, "streams", name)
     folders = BatchFolders(spark, root)
@@ -136,7 +141,16 @@ def run_feed_stream(spark: SparkSession, source: "str | Tables", out_dir: str |
         finally:
             batch.unpersist()
 
-    query = stream.writeStream.queryName(f"{name}_{abs(hash(root)) % 10**8}").foreachBatch(each) \
-        .option("checkpointLocation", f"{root}/_checkpoint").trigger(availableNow=True).start()
-    query.awaitTermination()
+    writer = stream.writeStream.queryName(f"{name}_{abs(hash(root)) % 10**8}").foreachBatch(each) \
+        .option("checkpointLocation", f"{root}/_checkpoint")
+    if trigger_seconds is None:
+        query = writer.trigger(availableNow=True).start()
+        query.awaitTermination()
+    else:
+        query = writer.trigger(processingTime=f"{trigger_seconds} seconds").start()
+        if run_seconds is None:
+            query.awaitTermination()
+        else:
+            query.awaitTermination(run_seconds)
+            query.stop()
     return folders

@@ -34,7 +34,8 @@ _READING_SCHEMA = "SpotID bigint, RecordTimestamp timestamp_ntz, AvailabilitySta
 
 
 def stream_feed_ingest(spark: SparkSession, source: "str | Tables", out_dir: str | None = None,
-                       feed_path: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+                       feed_path: str | None = None, max_files_per_trigger: int | None = None,
+                       trigger_seconds: float | None = None, run_seconds: float | None = None) -> DataFrame:
     """Ingest feed readings into a reading table; quarantine rows without a time or a known spot.
 
     Per (spot, time) only the first accepted row by ``row_ord`` is stored;
@@ -62,7 +63,8 @@ def stream_feed_ingest(spark: SparkSession, source: "str | Tables", out_dir: str
             "SpotID", "RecordTimestamp", F.col("Occupancy_Status").alias("AvailabilityStatus"), "row_ord")
         folders.write("readings", batch_id, new.sortWithinPartitions("RecordTimestamp"))
 
-    folders = run_feed_stream(spark, source, out_dir, "feed_ingest", handle, feed_path, max_files_per_trigger)
+    folders = run_feed_stream(spark, source, out_dir, "feed_ingest", handle, feed_path, max_files_per_trigger,
+                              trigger_seconds, run_seconds)
     return folders.union("readings", _READING_SCHEMA)
 
 
@@ -70,7 +72,8 @@ def stream_feed_ingest(spark: SparkSession, source: "str | Tables", out_dir: str
 
 def _windowed(spark: SparkSession, source: "str | Tables", out_dir: str | None, name: str,
               keyed: "callable", key_type: str, feed_path: str | None, max_files_per_trigger: int | None,
-              lateness_seconds: int = 3600) -> tuple[BatchFolders, str]:
+              lateness_seconds: int = 3600, trigger_seconds: float | None = None,
+              run_seconds: float | None = None) -> tuple[BatchFolders, str]:
     """Shared engine for 15-minute windows closed under a lateness limit.
 
     ``keyed(rows)`` maps lateness-marked rows to (key, window_start, spot,
@@ -105,7 +108,8 @@ def _windowed(spark: SparkSession, source: "str | Tables", out_dir: str | None,
         folders.write("open_counts", batch_id, counts.where(~closes))
         folders.write("open_spots", batch_id, spots.where(~closes))
 
-    folders = run_feed_stream(spark, source, out_dir, name, handle, feed_path, max_files_per_trigger)
+    folders = run_feed_stream(spark, source, out_dir, name, handle, feed_path, max_files_per_trigger,
+                              trigger_seconds, run_seconds)
     return folders, out_schema
 
 
@@ -121,7 +125,8 @@ def _final_windows(folders: BatchFolders, out_schema: str, key_type: str) -> Dat
 
 def stream_zone_occupancy_windows(spark: SparkSession, source: "str | Tables", out_dir: str | None = None,
                                   feed_path: str | None = None, max_files_per_trigger: int | None = None,
-                                  lateness_minutes: int = 60) -> DataFrame:
+                                  lateness_minutes: int = 60, trigger_seconds: float | None = None,
+                                  run_seconds: float | None = None) -> DataFrame:
     """Readings, occupied readings and distinct spot texts per reported zone and 15-minute window.
 
     Rows later than ``lateness_minutes`` behind the greatest earlier time are
@@ -134,14 +139,15 @@ def stream_zone_occupancy_windows(spark: SparkSession, source: "str | Tables", o
             F.coalesce(F.col("Occupancy_Status") == "Occupied", F.lit(False)).cast("int").alias("occ"))
 
     folders, schema = _windowed(spark, source, out_dir, "zone_windows", keyed, "string", feed_path,
-                                max_files_per_trigger, lateness_minutes * 60)
+                                max_files_per_trigger, lateness_minutes * 60, trigger_seconds, run_seconds)
     return _final_windows(folders, schema, "string").select(
         F.col("key").alias("zone"), "window_start", "readings", "occupied", "distinct_spots")
 
 
 def stream_full_zone_alerts(spark: SparkSession, source: "str | Tables", out_dir: str | None = None,
                             feed_path: str | None = None, max_files_per_trigger: int | None = None,
-                            min_share: float = 0.9, min_readings: int = 2, lateness_minutes: int = 60) -> DataFrame:
+                            min_share: float = 0.9, min_readings: int = 2, lateness_minutes: int = 60,
+                            trigger_seconds: float | None = None, run_seconds: float | None = None) -> DataFrame:
     """15-minute windows in which at least ``min_share`` of a lot's counted readings say 'Occupied'.
 
     Counted rows are on time, say 'Occupied' or 'Vacant', and name a stored
@@ -158,7 +164,7 @@ def stream_full_zone_alerts(spark: SparkSession, source: "str | Tables", out_dir
                            (F.col("Occupancy_Status") == "Occupied").cast("int").alias("occ"))
 
     folders, schema = _windowed(spark, source, out_dir, "full_zone_alerts", keyed, "bigint", feed_path,
-                                max_files_per_trigger, lateness_minutes * 60)
+                                max_files_per_trigger, lateness_minutes * 60, trigger_seconds, run_seconds)
     w = _final_windows(folders, schema, "bigint")
     return w.where((F.col("readings") >= F.lit(min_readings)) & (F.col("occupied") >= F.lit(min_share) * F.col("readings"))) \
         .select(F.col("key").alias("LotID"), "window_start", "readings", "occupied")
@@ -170,7 +176,8 @@ _STATUS_SCHEMA = "SpotID bigint, status string, status_time timestamp_ntz, row_o
 
 
 def stream_current_spot_status(spark: SparkSession, source: "str | Tables", out_dir: str | None = None,
-                               feed_path: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+                               feed_path: str | None = None, max_files_per_trigger: int | None = None,
+                               trigger_seconds: float | None = None, run_seconds: float | None = None) -> DataFrame:
     """Each spot's latest reported status (greatest time, then greatest row_ord), upserted per batch."""
     def handle(folders: BatchFolders, batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(feed_spot_id("Parking_Spot_ID").alias("SpotID"), F.col("Occupancy_Status").alias("status"),
@@ -181,7 +188,8 @@ def stream_current_spot_status(spark: SparkSession, source: "str | Tables", out_
                                                    F.struct("status_time", "row_ord")).alias("b"))
         folders.write("current", batch_id, best.select("SpotID", "b.status", "b.status_time", "b.row_ord"))
 
-    folders = run_feed_stream(spark, source, out_dir, "current_status", handle, feed_path, max_files_per_trigger)
+    folders = run_feed_stream(spark, source, out_dir, "current_status", handle, feed_path, max_files_per_trigger,
+                              trigger_seconds, run_seconds)
     return folders.latest("current", _STATUS_SCHEMA)
 
 
@@ -189,7 +197,8 @@ _REVENUE_SCHEMA = "zone string, hour_start timestamp_ntz, stays bigint, paid_sta
 
 
 def stream_hourly_feed_revenue(spark: SparkSession, source: "str | Tables", out_dir: str | None = None,
-                               feed_path: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+                               feed_path: str | None = None, max_files_per_trigger: int | None = None,
+                               trigger_seconds: float | None = None, run_seconds: float | None = None) -> DataFrame:
     """Stays, paid stays and amount per reported zone and entry hour, totals updated per batch."""
     def handle(folders: BatchFolders, batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(F.col("Parking_Lot_Section").alias("zone"), feed_time("Entry_Time").alias("entry"),
@@ -204,7 +213,8 @@ def stream_hourly_feed_revenue(spark: SparkSession, source: "str | Tables", out_
                                                F.sum("amount").cast("decimal(20,2)").alias("amount"))
         folders.write("totals", batch_id, totals)
 
-    folders = run_feed_stream(spark, source, out_dir, "hourly_revenue", handle, feed_path, max_files_per_trigger)
+    folders = run_feed_stream(spark, source, out_dir, "hourly_revenue", handle, feed_path, max_files_per_trigger,
+                              trigger_seconds, run_seconds)
     return folders.latest("totals", _REVENUE_SCHEMA)
 
 
@@ -223,7 +233,8 @@ def _gaps(times: DataFrame, gap_seconds: int) -> DataFrame:
 
 def stream_silent_spots(spark: SparkSession, source: "str | Tables", out_dir: str | None = None,
                         feed_path: str | None = None, max_files_per_trigger: int | None = None,
-                        silence_hours: float = 2, lateness_minutes: int = 60) -> DataFrame:
+                        silence_hours: float = 2, lateness_minutes: int = 60,
+                        trigger_seconds: float | None = None, run_seconds: float | None = None) -> DataFrame:
     """Silences over ``silence_hours`` between consecutive on-time reading times of a spot.
 
     State per spot is the last time already settled (below the greatest time
@@ -246,7 +257,8 @@ def stream_silent_spots(spark: SparkSession, source: "str | Tables", out_dir: st
         anchor = times.where(F.col("t") < settle).groupBy("SpotID").agg(F.max("t").alias("t"))
         folders.write("times", batch_id, times.where(~(F.col("t") < settle) | settle.isNull()).unionByName(anchor))
 
-    folders = run_feed_stream(spark, source, out_dir, "silent_spots", handle, feed_path, max_files_per_trigger)
+    folders = run_feed_stream(spark, source, out_dir, "silent_spots", handle, feed_path, max_files_per_trigger,
+                              trigger_seconds, run_seconds)
     final_pending = _gaps(folders.latest("times", _TIMES_SCHEMA), gap)
     return folders.union("alerts", _SILENCE_SCHEMA).unionByName(final_pending).distinct()
 
@@ -260,7 +272,8 @@ _CLEAN_SCHEMA = "row_ord bigint, " + ", ".join(f"`{c}` string" for c in _CONTENT
 
 def stream_dedup_feed(spark: SparkSession, source: "str | Tables", out_dir: str | None = None,
                       feed_path: str | None = None, max_files_per_trigger: int | None = None,
-                      lateness_hours: int = 24) -> DataFrame:
+                      lateness_hours: int = 24, trigger_seconds: float | None = None,
+                      run_seconds: float | None = None) -> DataFrame:
     """Pass each on-time feed row on once, dropping re-sent copies (equal in all but row_ord).
 
     Kept rows go to a clean table with all raw columns. The contents of kept
@@ -286,5 +299,6 @@ def stream_dedup_feed(spark: SparkSession, source: "str | Tables", out_dir: str
             keep = keep.where(F.col("reading_time") >= _ts(new_max - dt.timedelta(seconds=lateness)))
         folders.write("seen", batch_id, keep)
 
-    folders = run_feed_stream(spark, source, out_dir, "dedup_feed", handle, feed_path, max_files_per_trigger)
+    folders = run_feed_stream(spark, source, out_dir, "dedup_feed", handle, feed_path, max_files_per_trigger,
+                              trigger_seconds, run_seconds)
     return folders.union("clean", _CLEAN_SCHEMA).select("row_ord", "reading_time")

@@ -56,3 +56,10 @@ def test_restart_neither_loses_nor_repeats(spark, small, scratch):
     resumed = jobs.stream_dedup_feed(spark, small, out_dir=out, feed_path=glob, max_files_per_trigger=1).collect()
     assert same_rows(resumed, whole)
     assert len({r.row_ord for r in resumed}) == len(resumed)
+
+
+def test_processing_time_trigger_gives_the_same_result(spark, small, scratch):
+    whole = jobs.stream_current_spot_status(spark, small, out_dir=f"{scratch}/once").collect()
+    running = jobs.stream_current_spot_status(spark, small, out_dir=f"{scratch}/kept", trigger_seconds=1,
+                                              run_seconds=20).collect()
+    assert same_rows(running, whole)
