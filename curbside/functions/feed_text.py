@@ -16,15 +16,15 @@ from pyspark.sql import functions as F
 MISSING_TOKENS = ["", "NA", "NaN", "nan", "N/A", "NULL", "null", "None"]
 
 # Date-time text: yyyy-MM-dd HH:mm:ss with an optional fraction of a second.
-DATETIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?$"
+DATETIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?\z"
 # Feed spot number: digits, optionally followed by ".0", after trimming spaces.
-SPOT_PATTERN = r"^([0-9]+)(\.0)?$"
+SPOT_PATTERN = r"^([0-9]+)(\.0)?\z"
 # Stored key: an integral number, optionally written with a zero fraction (20.0).
-INTEGRAL_PATTERN = r"^([+-]?[0-9]+)(\.0*)?$"
+INTEGRAL_PATTERN = r"^([+-]?[0-9]+)(\.0*)?\z"
 # Amount: optional sign, digits, optional fraction and exponent; no comma.
-AMOUNT_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+AMOUNT_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 # A bare hour of the day, as some feeds send for stay times.
-BARE_HOUR_PATTERN = r"^[0-9]{1,2}$"
+BARE_HOUR_PATTERN = r"^[0-9]{1,2}\z"
 
 LABEL_MAX_CHARS = 50
 
@@ -54,10 +54,10 @@ def feed_time(c: "str | Column") -> Column:
 
 
 def feed_spot_id(c: "str | Column") -> Column:
-    """Feed spot number as a bigint: digits with an optional ``.0`` that fit an int."""
+    """Feed spot number as a bigint: digits with an optional ``.0``."""
     t = F.trim(_col(c))
     digits = F.when(t.rlike(SPOT_PATTERN), F.regexp_extract(t, SPOT_PATTERN, 1))
-    return digits.try_cast("int").cast("bigint")
+    return digits.try_cast("bigint")
 
 
 def integral_key(c: "str | Column") -> Column:

@@ -34,7 +34,7 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     count is one cheap job. Larger inputs are returned unhinted and joined by
     shuffle (or broadcast later by adaptive execution if they turn out small).
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    if df.count() <= max_rows:
         return F.broadcast(df)
     return df
 

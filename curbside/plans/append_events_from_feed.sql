@@ -2,7 +2,7 @@
 WITH f AS (
   SELECT row_ord,
     CASE WHEN regexp_full_match(trim(Parking_Spot_ID), '[0-9]+(\.0)?')
-         THEN CAST(TRY_CAST(regexp_extract(trim(Parking_Spot_ID), '^([0-9]+)', 1) AS INTEGER) AS BIGINT) END AS SpotID,
+         THEN TRY_CAST(regexp_extract(trim(Parking_Spot_ID), '^([0-9]+)', 1) AS BIGINT) END AS SpotID,
     CASE WHEN regexp_full_match(Entry_Time, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?')
          THEN date_trunc('second', TRY_CAST(Entry_Time AS TIMESTAMP) + INTERVAL 500 MILLISECOND) END AS EntryTime,
     CASE WHEN regexp_full_match(Exit_Time, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?')

@@ -183,7 +183,9 @@ def spot_usage_clusters(spark: SparkSession, source: "str | Tables", k: int = 4,
     feats = spark.read.parquet(f"{out}/profiles")
     best = None
     for i in range(restarts):
-        model = KMeans(k=k, seed=seed + i, maxIter=200, tol=0.0, initMode="k-means||").fit(feats)
+        most = 200
+        while (model := KMeans(k=k, seed=seed + i, maxIter=most, tol=0.0, initMode="k-means||").fit(feats)).summary.numIter >= most:
+            most *= 4
         cost = model.summary.trainingCost
         if best is None or cost < best[0]:
             best = (cost, model)

@@ -29,6 +29,9 @@ from curbside.session import fresh_path
 from curbside.sources.files import csv_sink
 from curbside.sources.tables import FEED_COLUMNS, Tables, open_tables
 
+# Largest spot number that the staged integer column holds.
+MAX_FEED_SPOT = 2**31 - 1
+
 STAGED_ORDER = ["lots", "drivers", "spots", "sensors", "reservations", "events", "availability"]
 
 
@@ -168,7 +171,7 @@ def _fails(col: str):
     if col in ("Timestamp", "Entry_Time", "Exit_Time"):
         bad = feed_time(v).isNull()
     elif col == "Parking_Spot_ID":
-        bad = feed_spot_id(v).isNull()
+        bad = ~F.coalesce(feed_spot_id(v) <= MAX_FEED_SPOT, F.lit(False))
     elif col == "Payment_Amount":
         bad = amount(v).isNull()
     else:
@@ -204,12 +207,18 @@ def validate_feed(spark: SparkSession, source: "str | Tables", out_dir: str | No
     return quarantine_table(spark, out).select("row_ord", "reason_column", "bad_value")
 
 
+def _checked_rows(spark: SparkSession, out: str) -> DataFrame:
+    """All checked rows; the schema is given, as an empty feed leaves no file to take it from."""
+    columns = ["row_ord long", *(f"`{c}` string" for c in [*FEED_COLUMNS, "reason_column", "bad_value", "table"])]
+    return spark.read.schema(", ".join(columns)).parquet(f"{out}/feed_check")
+
+
 def quarantine_table(spark: SparkSession, out: str) -> DataFrame:
     """The quarantined feed rows a ``validate_feed`` run wrote to ``out``."""
-    return spark.read.parquet(f"{out}/feed_check").where(F.col("table") == "quarantine").drop("table")
+    return _checked_rows(spark, out).where(F.col("table") == "quarantine").drop("table")
 
 
 def clean_table(spark: SparkSession, out: str) -> DataFrame:
     """The passing feed rows a ``validate_feed`` run wrote to ``out``."""
-    return spark.read.parquet(f"{out}/feed_check").where(F.col("table") == "clean") \
+    return _checked_rows(spark, out).where(F.col("table") == "clean") \
         .drop("table", "reason_column", "bad_value")

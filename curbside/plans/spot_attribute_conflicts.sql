@@ -1,6 +1,6 @@
 -- Feed spots sent with more than one zone or size, with the first row's zone and size.
 WITH f AS (
-  SELECT *, CAST(TRY_CAST(regexp_extract(trim(Parking_Spot_ID), '^([0-9]+)(\.0)?$', 1) AS INTEGER) AS BIGINT) AS SpotID
+  SELECT *, TRY_CAST(regexp_extract(trim(Parking_Spot_ID), '^([0-9]+)(\.0)?$', 1) AS BIGINT) AS SpotID
   FROM parking_feed WHERE regexp_full_match(trim(Parking_Spot_ID), '[0-9]+(\.0)?')
 )
 SELECT SpotID,

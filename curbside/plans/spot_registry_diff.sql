@@ -1,6 +1,6 @@
 -- Feed spots new to the stored spot table or stored with another lot or size.
 WITH f AS (
-  SELECT *, CAST(TRY_CAST(regexp_extract(trim(Parking_Spot_ID), '^([0-9]+)(\.0)?$', 1) AS INTEGER) AS BIGINT) AS SpotID
+  SELECT *, TRY_CAST(regexp_extract(trim(Parking_Spot_ID), '^([0-9]+)(\.0)?$', 1) AS BIGINT) AS SpotID
   FROM parking_feed WHERE regexp_full_match(trim(Parking_Spot_ID), '[0-9]+(\.0)?')
 ), d AS (
   SELECT SpotID, arg_min_null(Parking_Lot_Section, row_ord) AS feed_zone, arg_min_null(Spot_Size, row_ord) AS feed_type

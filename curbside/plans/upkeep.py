@@ -55,46 +55,32 @@ _HISTORY_COLUMNS = ["SpotID", "Status", "valid_from", "valid_to", "is_current"]
 def spot_status_history(spark: SparkSession, source: "str | Tables", store_dir: str | None = None) -> DataFrame:
     """A versioned (type-2) history of each spot's status: one version per change.
 
-    The stored history also keeps each version's last reading time. A run
-    takes, per spot, only readings after the last one already merged, turns
-    them into runs of unchanged status, folds a first run that repeats the
-    current status into the current version, closes the current version at
-    the first new run otherwise, and writes the result as a new version of
-    the history. Rerunning over the same readings adds nothing; readings
-    older than a spot's last merged reading are not merged.
+    The stored history also keeps a digest of the readings that each spot's
+    versions were made from. A run rebuilds the spots whose digest has changed,
+    so late readings take their place, and keeps the versions of all others.
+    Rerunning over the same readings changes nothing.
     """
     t = open_tables(spark, source)
     store = _store(spark, store_dir, "status_history")
     old = store.current("spot_status_history")
     readings = t.availability_record.where(F.col("AvailabilityStatus").isNotNull())
-    if old is not None:
-        seen = old.where("is_current").select("SpotID", F.col("last_seen").alias("__seen"),
-                                              F.col("Status").alias("__cur"))
-        readings = readings.join(bounded_broadcast(seen.select("SpotID", "__seen"), MAX_BROADCAST_SPOTS),
-                                 "SpotID", "left") \
-            .where(F.col("__seen").isNull() | (F.col("RecordTimestamp") > F.col("__seen"))).drop("__seen")
-    runs = runs_of(readings).select("SpotID", F.col("status").alias("Status"),
-                                    F.col("run_start").alias("valid_from"), F.col("run_end").alias("last_seen"))
-    if old is not None:
-        first = runs.groupBy("SpotID").agg(F.min_by(F.struct("Status", "valid_from", "last_seen"), "valid_from")
-                                           .alias("f"))
-        first = first.join(seen, "SpotID")
-        same = first.where(F.col("f.Status") == F.col("__cur"))
-        # A first new run repeating the current status extends the current version.
-        runs = runs.join(same.select("SpotID", F.col("f.valid_from").alias("valid_from"), F.lit(True).alias("__x")),
-                         ["SpotID", "valid_from"], "left").where(F.col("__x").isNull()).drop("__x")
-        ext = same.select("SpotID", F.col("f.last_seen").alias("__ext"))
-        nxt = runs.groupBy("SpotID").agg(F.min("valid_from").alias("__next"))
-        cur = old.where("is_current").join(ext, "SpotID", "left").join(nxt, "SpotID", "left").select(
-            "SpotID", "Status", "valid_from", F.col("__next").alias("valid_to"),
-            F.col("__next").isNull().alias("is_current"),
-            F.coalesce("__ext", "last_seen").alias("last_seen"))
-        closed = old.where(~F.col("is_current")).select(*_HISTORY_COLUMNS, "last_seen")
+    # A spot's readings have different times, so no two of them cancel out.
+    digests = readings.groupBy("SpotID").agg(F.bit_xor(F.xxhash64("RecordTimestamp", "AvailabilityStatus")).alias("digest"))
+    if old is not None and "digest" in old.columns:
+        merged = old.select("SpotID", F.col("digest").alias("__merged")).distinct()
+        digests = digests.join(merged, "SpotID", "left").where(~F.col("digest").eqNullSafe(F.col("__merged"))).drop("__merged")
+        digests = bounded_broadcast(digests, MAX_BROADCAST_SPOTS)
+        readings = readings.join(digests, "SpotID", "left_semi")
+    else:
+        old = None
+    runs = runs_of(readings).select("SpotID", F.col("status").alias("Status"), F.col("run_start").alias("valid_from"))
     runs = next_values(runs.withColumn("__day", F.to_date("valid_from")), ["SpotID"], ["valid_from"],
                        ["valid_from"], "__day")
-    fresh = runs.select("SpotID", "Status", "valid_from", F.col("next_valid_from").alias("valid_to"),
-                        F.col("next_valid_from").isNull().alias("is_current"), "last_seen")
-    history = fresh if old is None else closed.unionByName(cur).unionByName(fresh)
+    history = runs.join(digests, "SpotID").select(
+        "SpotID", "Status", "valid_from", F.col("next_valid_from").alias("valid_to"),
+        F.col("next_valid_from").isNull().alias("is_current"), "digest")
+    if old is not None:
+        history = old.join(digests, "SpotID", "left_anti").select(history.columns).unionByName(history)
     path = store.replace("spot_status_history", history)
     return spark.read.parquet(path).select(*_HISTORY_COLUMNS)
 
@@ -136,20 +122,26 @@ def append_events_from_feed(spark: SparkSession, source: "str | Tables", store_d
 
     Candidates have a valid entry time and a spot found in parking_spot;
     repeated feed rows are appended each time. EventIDs continue from the
-    largest stored one in row_ord order. Each batch records its feed
-    positions, so a later run takes only feed rows beyond the last committed
-    one and a restarted run continues the numbering without gaps or repeats.
+    largest stored one in row_ord order. Each stay is stored with its feed
+    position and a fingerprint of its feed row. A rerun skips rows that have
+    both, while another delivery is appended in full even if it is numbered
+    from the start again.
     """
     t = open_tables(spark, source)
     store = _store(spark, store_dir, "feed_appends")
     event_cols = STORED_TABLES["parking_event"].columns
-    base = t.parking_event.select(*event_cols, F.lit(None).cast("bigint").alias("row_ord"))
+    base = t.parking_event.select(*event_cols, F.lit(None).cast("bigint").alias("row_ord"),
+                                  F.lit(None).cast("bigint").alias("fingerprint"))
     stored = store.appended("parking_event", base)
-    bounds = stored.agg(F.max("EventID").alias("m"), F.max("row_ord").alias("r")).first()
-    next_id, done_upto = (bounds["m"] or 0), bounds["r"]
-    feed = t.parking_feed if done_upto is None else t.parking_feed.where(F.col("row_ord") > F.lit(done_upto))
+    next_id = stored.agg(F.max("EventID")).first()[0] or 0
+    feed = t.parking_feed.withColumn("fingerprint", F.xxhash64(
+        "Parking_Spot_ID", "Entry_Time", "Exit_Time", "Payment_Amount", "User_Type"))
+    if store.batches("parking_event"):
+        done = stored.where(F.col("row_ord").isNotNull()).select(F.col("row_ord").alias("__at"), F.col("fingerprint").alias("__print"))
+        feed = feed.join(done, (F.col("row_ord") == F.col("__at")) & (F.col("__print").isNull() | (F.col("fingerprint") == F.col("__print"))),
+                         "left_anti")
     stays = feed.select(
-        "row_ord", feed_spot_id("Parking_Spot_ID").alias("SpotID"),
+        "row_ord", "fingerprint", feed_spot_id("Parking_Spot_ID").alias("SpotID"),
         feed_time("Entry_Time").alias("EntryTime"), feed_time("Exit_Time").alias("ExitTime"),
         amount("Payment_Amount").alias("FeeCharged"), "User_Type").where(F.col("EntryTime").isNotNull())
     stays = _feed_spots_known(stays, t.parking_spot)
@@ -157,5 +149,5 @@ def append_events_from_feed(spark: SparkSession, source: "str | Tables", store_d
         F.col("UserType").alias("User_Type"), "DriverID")
     stays = stays.join(bounded_broadcast(drivers, MAX_BROADCAST_CATEGORIES), "User_Type", "left")
     numbered = number_rows(stays, "row_ord", "__n").withColumn("EventID", F.col("__n") + F.lit(next_id))
-    path = store.append("parking_event", numbered.select(*event_cols, "row_ord"))
+    path = store.append("parking_event", numbered.select(*event_cols, "row_ord", "fingerprint"))
     return spark.read.parquet(path).select(*event_cols, "row_ord")

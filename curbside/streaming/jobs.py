@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curbside.functions.feed_text import amount, feed_spot_id, feed_time
@@ -73,14 +73,15 @@ def stream_feed_ingest(spark: SparkSession, source: "str | Tables", out_dir: str
 def _windowed(spark: SparkSession, source: "str | Tables", out_dir: str | None, name: str,
               keyed: "callable", key_type: str, feed_path: str | None, max_files_per_trigger: int | None,
               lateness_seconds: int = 3600, trigger_seconds: float | None = None,
-              run_seconds: float | None = None) -> tuple[BatchFolders, str]:
+              run_seconds: float | None = None, wanted: Column | None = None) -> tuple[BatchFolders, str]:
     """Shared engine for 15-minute windows closed under a lateness limit.
 
     ``keyed(rows)`` maps lateness-marked rows to (key, window_start, spot,
     occ) for counted rows. Open windows keep partial counts and their
     distinct spots as state; a window is emitted once the greatest time
     seen, less the lateness limit, reaches its end, since every later row
-    falling in it would be late.
+    falling in it would be late. Of the closed windows only those that are
+    ``wanted`` are written.
     """
     counts_schema = f"key {key_type}, window_start timestamp_ntz, readings bigint, occupied bigint"
     spots_schema = f"key {key_type}, window_start timestamp_ntz, spot string"
@@ -104,7 +105,7 @@ def _windowed(spark: SparkSession, source: "str | Tables", out_dir: str | None,
         per_spot = spots.groupBy("key", "window_start").agg(F.count(F.lit(1)).alias("distinct_spots"))
         full = counts.join(per_spot, ["key", "window_start"], "left") \
             .withColumn("distinct_spots", F.coalesce("distinct_spots", F.lit(0)).cast("bigint"))
-        folders.write("emitted", batch_id, full.where(closes))
+        folders.write("emitted", batch_id, full.where(closes if wanted is None else closes & wanted))
         folders.write("open_counts", batch_id, counts.where(~closes))
         folders.write("open_spots", batch_id, spots.where(~closes))
 
@@ -151,7 +152,7 @@ def stream_full_zone_alerts(spark: SparkSession, source: "str | Tables", out_dir
     """15-minute windows in which at least ``min_share`` of a lot's counted readings say 'Occupied'.
 
     Counted rows are on time, say 'Occupied' or 'Vacant', and name a stored
-    lot's zone exactly. Alerts are raised when windows close.
+    lot's zone exactly. A window's alert is written as soon as the window closes.
     """
     t = open_tables(spark, source)
     lots = t.parking_lot.where(F.col("Zone").isNotNull()).select(
@@ -163,10 +164,10 @@ def stream_full_zone_alerts(spark: SparkSession, source: "str | Tables", out_dir
                            F.lit(None).cast("string").alias("spot"),
                            (F.col("Occupancy_Status") == "Occupied").cast("int").alias("occ"))
 
+    full = (F.col("readings") >= F.lit(min_readings)) & (F.col("occupied") >= F.lit(min_share) * F.col("readings"))
     folders, schema = _windowed(spark, source, out_dir, "full_zone_alerts", keyed, "bigint", feed_path,
-                                max_files_per_trigger, lateness_minutes * 60, trigger_seconds, run_seconds)
-    w = _final_windows(folders, schema, "bigint")
-    return w.where((F.col("readings") >= F.lit(min_readings)) & (F.col("occupied") >= F.lit(min_share) * F.col("readings"))) \
+                                max_files_per_trigger, lateness_minutes * 60, trigger_seconds, run_seconds, wanted=full)
+    return _final_windows(folders, schema, "bigint").where(full) \
         .select(F.col("key").alias("LotID"), "window_start", "readings", "occupied")
 
 

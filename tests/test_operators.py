@@ -139,7 +139,7 @@ def test_day_pieces_cover_each_interval_exactly(spark):
 def test_feed_text_rules(spark):
     # Made-up raw feed values covering the dirty forms a delivery may carry.
     texts = ["2025-03-01 10:00:00", "2025-03-01 10:00:00.6", "2025-02-30 10:00:00", "18", "2025-03-01",
-             None, " 123", "123.0", "S123", "12,50", "1e3", "99999999.995", "1.005", "-1.5", "20.0", "Zone  A "]
+             None, " 123", "123.0", "S123", "12,50", "1e3", "99999999.995", "1.005", "-1.5", "3000000000", "7\n", "2025-03-01 10:00:00\n", "20.0", "Zone  A "]
     df = spark.createDataFrame([(t,) for t in texts], "x string")
     got = {r.x: r for r in df.select(
         "x", feed_time("x").alias("t"), feed_spot_id("x").alias("spot"), amount("x").alias("amt"),
@@ -150,6 +150,8 @@ def test_feed_text_rules(spark):
     assert got[" 123"].spot == 123 and got["123.0"].spot == 123 and got["S123"].spot is None
     assert got["12,50"].amt is None and float(got["1e3"].amt) == 1000.0
     assert got["99999999.995"].amt is None and float(got["1.005"].amt) == 1.01 and float(got["-1.5"].amt) == -1.5
+    assert got["3000000000"].spot == 3_000_000_000 and got["3000000000"].key is None
+    assert got["7\n"].spot is None and got["7\n"].amt is None and got["2025-03-01 10:00:00\n"].t is None
     assert got["20.0"].key == 20 and got["S123"].key is None
     assert got["Zone  A "].canon == "zone a"
 

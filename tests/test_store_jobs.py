@@ -6,8 +6,8 @@ import os
 
 from pyspark.sql import functions as F
 
-from curbside.plans import load, upkeep
-from curbside.sources.tables import Tables
+from curbside.plans import load, normalize, upkeep
+from curbside.sources.tables import FEED_SCHEMA, STORED_TABLES, Tables
 from tests.conftest import same_rows
 
 
@@ -66,6 +66,40 @@ def test_status_history_merges_incrementally(spark, small, scratch):
     assert per_spot.where("c != 1").count() == 0
 
 
+def test_status_history_takes_in_late_readings(spark, small, scratch):
+    t = Tables.at(spark, small)
+    on_time = Tables.of(spark, availability_record=t.availability_record.where(F.xxhash64("SpotID", "RecordTimestamp") % 50 != 0))
+    before = _rows(upkeep.spot_status_history(spark, on_time, store_dir=scratch))
+    merged = _rows(upkeep.spot_status_history(spark, small, store_dir=scratch))
+    whole = _rows(upkeep.spot_status_history(spark, small, store_dir=os.path.join(scratch, "whole")))
+    assert not same_rows(before, whole)
+    assert same_rows(merged, whole)
+
+
+def test_second_delivery_numbered_from_one_is_appended(spark, scratch):
+    """Two made-up deliveries, both numbered from 1; the second has a spot number beyond the int range."""
+    big = 3_000_000_000
+
+    def delivered(hour, spot):
+        rows = [(k, f"2025-01-01 {hour}:0{k}:00", str(spot), None, None, "Vacant", "Staff", None, f"2025-01-01 {hour}:0{k}:00", None, "1.50")
+                for k in (1, 2, 3)]
+        given = {"driver": [(1, "Staff")], "parking_spot": [(7, None, None, 1), (big, None, None, 1)], "parking_event": [], "availability_record": []}
+        return Tables.of(spark, parking_feed=spark.createDataFrame(rows, FEED_SCHEMA),
+                         **{n: spark.createDataFrame(r, STORED_TABLES[n].schema) for n, r in given.items()})
+
+    first, second = delivered(10, 7), delivered(11, f"{big}.0")
+    ids = [sorted((r.EventID, r.SpotID) for r in upkeep.append_events_from_feed(spark, t, store_dir=scratch).collect())
+           for t in (first, second, first, second)]
+    assert ids == [[(1, 7), (2, 7), (3, 7)], [(4, big), (5, big), (6, big)], [], []]
+    readings = upkeep.append_readings_from_feed(spark, second, store_dir=scratch)
+    assert [r.SpotID for r in readings.collect()] == [big] * 3
+
+
+def test_empty_feed_is_valid(spark):
+    empty = Tables.of(spark, parking_feed=spark.createDataFrame([], FEED_SCHEMA))
+    assert normalize.validate_feed(spark, empty).isEmpty()
+
+
 def test_refresh_twice_gives_identical_tables(spark, small, scratch):
     r1 = _rows(load.refresh_from_feed(spark, small, store_dir=scratch))
     first = {n: _rows(df) for n, df in load.stored_tables(spark, scratch)._frames.items()}

@@ -40,6 +40,14 @@ def test_result_does_not_depend_on_batches(spark, small, scratch, job):
     assert same_rows(split, whole)
 
 
+def test_only_windows_that_raise_an_alert_are_written(spark, small, scratch):
+    found = jobs.stream_full_zone_alerts(spark, small, out_dir=scratch)
+    (folder,) = [d for d, names, _ in os.walk(scratch) if os.path.basename(d) == "emitted"]
+    written = spark.read.parquet(folder).drop("batch")
+    assert written.where("occupied < 0.9 * readings OR readings < 2").isEmpty()
+    assert written.count() <= found.count()
+
+
 def test_restart_neither_loses_nor_repeats(spark, small, scratch):
     whole = jobs.stream_dedup_feed(spark, small, out_dir=f"{scratch}/whole").collect()
     feed = f"{scratch}/feed"
