@@ -35,29 +35,23 @@ def normal_line(line: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(line), "[^\\p{L}]+", " "))
 
 
-def simhash(words: Column) -> Column:
-    """64 bits, each set if more than half of the words' hashes have it set.
+def with_simhash(lines: DataFrame, words: str) -> DataFrame:
+    """``lines`` with ``sim`` in place of the array ``words``: 64 bits, each set if more than half of the words' hashes have it set.
 
-    Counters lie side by side in long integers, 8 bits wide for short lines
-    and wider for long ones, so that one addition serves several of them.
+    Every word becomes a row, and the rows of a line are summed again before they
+    leave the task. A sum holds two counters, one in each half of a long integer.
     """
-    hashes, n = F.transform(words, lambda w: F.xxhash64(w)), F.size(words)
-
-    def counted(width: int) -> Column:
-        ones = F.lit(sum(1 << at for at in range(0, 64, width)))
-        every_other = F.lit(sum(((1 << width) - 1) << at for at in range(0, 64, 2 * width)))
-        # Added to a counter, this sets its highest bit if the count is over half.
-        lift = F.lit(sum(1 << at for at in range(0, 64, 2 * width))) * ((1 << (width - 1)) - 1 - F.floor(n / 2))
-        bits = F.lit(0).cast("long")
-        for k in range(width):
-            total = F.aggregate(hashes, F.lit(0).cast("long"),
-                                lambda a, h: a + F.shiftrightunsigned(h, k).bitwiseAND(ones))
-            for skip in (0, width):
-                over = F.shiftrightunsigned(F.shiftrightunsigned(total, skip).bitwiseAND(every_other) + lift, width - 1)
-                bits = bits.bitwiseOR(F.shiftleft(over.bitwiseAND(ones), k + skip))
-        return bits
-
-    return F.when(n < 128, counted(8)).when(n < 32768, counted(16)).otherwise(counted(32))
+    ones = F.lit((1 << 32) + 1)
+    counts = {f"ones_{k}": F.sum(F.shiftrightunsigned("word_hash", k).bitwiseAND(ones)) for k in range(32)}
+    kept = [c for c in lines.columns if c != words]
+    by_word = (lines.withColumn("line_id", F.monotonically_increasing_id()).select("line_id", *kept, F.explode(words).alias("word"))
+               .select("line_id", *kept, F.xxhash64("word").alias("word_hash")))
+    summed = by_word.groupBy("line_id", *kept).agg(F.count(F.lit(1)).alias("words"), *(c.alias(n) for n, c in counts.items()))
+    sim = F.lit(0).cast("long")
+    for k, name in enumerate(counts):
+        for count, bit in ((F.col(name).bitwiseAND(F.lit((1 << 32) - 1)), k), (F.shiftrightunsigned(name, 32), k + 32)):
+            sim = sim.bitwiseOR(F.shiftleft((2 * count > F.col("words")).cast("long"), bit))
+    return summed.select(*kept, sim.alias("sim"))
 
 
 def _bucket_keys(sim: Column) -> Column:
@@ -80,9 +74,10 @@ def _near(pairs: DataFrame, lines: DataFrame, docs: DataFrame, scratch: Scratch)
     both = (pairs.join(texts.select(F.col("id").alias("a"), F.col("line").alias("line_a")), "a")
             .join(texts.select(F.col("id").alias("b"), F.col("line").alias("line_b")), "b"))
     longer = F.greatest(F.length("line_a"), F.length("line_b"))
-    allowed = F.floor(longer * EDITS_PERCENT / 100).cast("int")
-    close = F.abs(F.length("line_a") - F.length("line_b")) <= allowed
-    return scratch.keep(both.where(close & (F.levenshtein("line_a", "line_b") <= allowed)).select("a", "b"))
+    both = both.withColumn("allowed", F.floor(longer * EDITS_PERCENT / 100).cast("int"))
+    close = F.abs(F.length("line_a") - F.length("line_b")) <= F.col("allowed")
+    # Beyond the allowed edits the comparison stops and gives -1.
+    return scratch.keep(both.where(close & (F.expr("levenshtein(line_a, line_b, allowed)") >= 0)).select("a", "b"))
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -96,10 +91,9 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     with Scratch(docs.sparkSession) as scratch:
         split = docs.select(F.col("doc_id").cast("long"), F.posexplode(F.split("text", "\n", -1)).alias("line_no", "line"))
         split = split.select("doc_id", "line_no", normal_line(F.col("line")).alias("line"))
-        words = F.split("line", " ")
-        occurrences = scratch.keep(split.where(F.size(words) >= MIN_WORDS).select(
-            "doc_id", "line_no", F.xxhash64("line").alias("hash"), F.xxhash64(F.lit(1), "line").alias("hash_2"),
-            simhash(words).alias("sim")))
+        hashed = split.withColumn("words", F.split("line", " ")).where(F.size("words") >= MIN_WORDS).select(
+            "doc_id", "line_no", F.xxhash64("line").alias("hash"), F.xxhash64(F.lit(1), "line").alias("hash_2"), "words")
+        occurrences = scratch.keep(with_simhash(hashed, "words"))
         same = ["hash", "hash_2"]
         lines = occurrences.groupBy(*same).agg(
             F.min(F.struct("doc_id", "line_no")).alias("first"), F.max("sim").alias("sim"), F.count(F.lit(1)).alias("n"))
