@@ -314,3 +314,37 @@ def event_reading_mismatch(spark: SparkSession, source: "str | Tables") -> DataF
     return both.select("EventID", "SpotID", (F.col("v1") - F.col("v0")).alias("vacant_readings"),
                        (F.col("n1") - F.col("n0")).alias("inside_readings")) \
         .where(F.col("vacant_readings") > 0)
+
+
+def availability_backtest(spark: SparkSession, source: "str | Tables") -> DataFrame:
+    """How well past vacancy foretells readings, per lot and calendar month.
+
+    A reading is forecast by the vacant share of its spot at the same hour of
+    day in all earlier months, and by the same share of the whole lot. Errors are
+    mean squared differences, over readings whose spot has earlier ones. Readings
+    are counted per spot, hour and month first, so later steps see a few rows per spot.
+    """
+    t = open_tables(spark, source)
+    cell = attach_lot(counted(t.availability_record), t.parking_spot).groupBy(
+        "LotID", "SpotID", F.hour(_ts()).alias("hour"), F.trunc(_ts(), "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(_st() == VACANT).alias("vacant"))
+
+    def with_share(df: DataFrame, key: str, out: str) -> DataFrame:
+        """The vacant share of ``key`` at that hour in earlier months, NULL without readings."""
+        month = F.year("month") * 12 + F.month("month")
+        earlier = Window.partitionBy(key, "hour").orderBy(month).rangeBetween(Window.unboundedPreceding, -1)
+        return df.withColumn(out, F.sum("vacant").over(earlier) / F.sum("n").over(earlier))
+
+    lots = cell.groupBy("LotID", "hour", "month").agg(F.sum("n").alias("n"), F.sum("vacant").alias("vacant"))
+    lots = with_share(lots, "LotID", "lot_share").select("LotID", "hour", "month", "lot_share")
+    cell = with_share(cell, "SpotID", "spot_share").join(lots, ["LotID", "hour", "month"])
+    scored = F.when(F.col("spot_share").isNotNull(), F.col("n"))
+
+    def error(share: str):
+        missed = F.col("vacant") * F.pow(1 - F.col(share), F.lit(2)) + (F.col("n") - F.col("vacant")) * F.pow(share, F.lit(2))
+        return F.sum(F.when(scored.isNotNull(), missed)) / F.sum(scored)
+
+    return cell.groupBy("LotID", "month").agg(
+        F.sum("n").alias("readings"), F.coalesce(F.sum(scored), F.lit(0)).cast("bigint").alias("scored"),
+        (F.sum(F.when(scored.isNotNull(), F.col("vacant"))) / F.sum(scored)).alias("vacant_share"),
+        error("spot_share").alias("spot_error"), error("lot_share").alias("lot_error"))

@@ -162,6 +162,33 @@ def test_catalog_tables_round_trip(spark, small, scratch):
     spark.sql(f"DROP DATABASE IF EXISTS `{ns}`")
 
 
+def test_catalog_report_counts_every_column(spark, data_root):
+    from curbside.sources import catalog
+    folder = f"{data_root}/odd"
+    report = {(r.table_name, r.column_name): r for r in catalog.catalog_round_trip(spark, folder).collect()}
+    assert len(report) == sum(len(s.columns) for s in STORED_TABLES.values())
+    for name, spec in STORED_TABLES.items():
+        rows = Tables.at(spark, folder)[name].collect()
+        for k, column in enumerate(spec.columns):
+            values = [r[column] for r in rows if r[column] is not None]
+            counts = (len(rows), len(rows)) if column == spec.generated_key else (len(values), len(set(values)))
+            assert tuple(report[spec.ddl_name, column])[1:] == (k + 1, column, len(rows), *counts, 0)
+    assert not spark.catalog.listTables("curbside_round_trip")
+
+
+def test_keys_left_out_continue_above_stored_ones(spark, scratch):
+    from curbside.sources import catalog
+    ns = "curbside_keys_" + os.path.basename(scratch).replace("-", "_")
+    catalog.create_tables(spark, ns)
+    for spots in ([5, 6, 7], [8, 9]):
+        catalog.insert_by_name(spark.createDataFrame([(x,) for x in spots], "SpotID long").repartition(3), ns, "sensor")
+    found = catalog.table_scan(spark, ns, "sensor").collect()
+    assert sorted(r.SensorID for r in found) == [1, 2, 3, 4, 5]
+    assert {r.SpotID for r in found if r.SensorID > 3} == {8, 9}
+    catalog.drop_tables(spark, ns)
+    spark.sql(f"DROP DATABASE IF EXISTS `{ns}`")
+
+
 def test_publish_store_fills_catalog_tables(spark, small, scratch):
     from curbside.sources import catalog
     store = os.path.join(scratch, "store")
