@@ -27,12 +27,14 @@ BITS_APART = 3
 EDITS_PERCENT = 10
 MAX_BROADCAST_IDS = 1_000_000
 
+_ENOUGH_WORDS = f"^[^ ]++(?: [^ ]++){{{MIN_WORDS - 1}}}"
 _BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))
 
 
-def normal_line(line: Column) -> Column:
-    """Lower-case letters of ``line``, each run of other characters one blank."""
-    return F.trim(F.regexp_replace(F.lower(line), "[^\\p{L}]+", " "))
+def letters_only(text: Column) -> Column:
+    """Lower-case letters of ``text``, each run of other characters one blank; line breaks stay."""
+    # A single blank is left as it is, since replacing it would take most of the time.
+    return F.regexp_replace(F.lower(text), "[^\\p{L}\\n]{2,}+|[^\\p{L}\\n\\x20]", " ")
 
 
 def with_simhash(lines: DataFrame, words: str) -> DataFrame:
@@ -47,10 +49,12 @@ def with_simhash(lines: DataFrame, words: str) -> DataFrame:
     by_word = (lines.withColumn("line_id", F.monotonically_increasing_id()).select("line_id", *kept, F.explode(words).alias("word"))
                .select("line_id", *kept, F.xxhash64("word").alias("word_hash")))
     summed = by_word.groupBy("line_id", *kept).agg(F.count(F.lit(1)).alias("words"), *(c.alias(n) for n, c in counts.items()))
+    # Added to both counters at once, this sets bit 30 of those over half of the words.
+    summed = summed.withColumn("rest", ((1 << 30) - 1 - F.shiftright("words", 1)) * ones)
     sim = F.lit(0).cast("long")
     for k, name in enumerate(counts):
-        for count, bit in ((F.col(name).bitwiseAND(F.lit((1 << 32) - 1)), k), (F.shiftrightunsigned(name, 32), k + 32)):
-            sim = sim.bitwiseOR(F.shiftleft((2 * count > F.col("words")).cast("long"), bit))
+        over = (F.col(name) + F.col("rest")).bitwiseAND(ones * (1 << 30))
+        sim = sim.bitwiseOR(F.shiftrightunsigned(over, 30 - k) if k <= 30 else F.shiftleft(over, k - 30))
     return summed.select(*kept, sim.alias("sim"))
 
 
@@ -70,7 +74,7 @@ def _near(pairs: DataFrame, lines: DataFrame, docs: DataFrame, scratch: Scratch)
     homes = scratch.keep(needed.select("doc_id").distinct())
     texts = (docs.select(F.col("doc_id").cast("long"), "text").join(bounded_broadcast(homes, MAX_BROADCAST_IDS), "doc_id", "left_semi")
              .select("doc_id", F.posexplode(F.split("text", "\n", -1)).alias("line_no", "line")))
-    texts = scratch.keep(needed.join(texts, ["doc_id", "line_no"]).select("id", normal_line(F.col("line")).alias("line")))
+    texts = scratch.keep(needed.join(texts, ["doc_id", "line_no"]).select("id", F.trim(letters_only(F.col("line"))).alias("line")))
     both = (pairs.join(texts.select(F.col("id").alias("a"), F.col("line").alias("line_a")), "a")
             .join(texts.select(F.col("id").alias("b"), F.col("line").alias("line_b")), "b"))
     longer = F.greatest(F.length("line_a"), F.length("line_b"))
@@ -89,10 +93,11 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     texts have none. Rows that repeat both ``doc_id`` and text count as one.
     """
     with Scratch(docs.sparkSession) as scratch:
-        split = docs.select(F.col("doc_id").cast("long"), F.posexplode(F.split("text", "\n", -1)).alias("line_no", "line"))
-        split = split.select("doc_id", "line_no", normal_line(F.col("line")).alias("line"))
-        hashed = split.withColumn("words", F.split("line", " ")).where(F.size("words") >= MIN_WORDS).select(
-            "doc_id", "line_no", F.xxhash64("line").alias("hash"), F.xxhash64(F.lit(1), "line").alias("hash_2"), "words")
+        # Whole texts are normalised before they are cut, as a filter on lines would otherwise do it again.
+        split = docs.select(F.col("doc_id").cast("long"), F.posexplode(F.split(letters_only(F.col("text")), "\n", -1)).alias("line_no", "line"))
+        split = split.select("doc_id", "line_no", F.trim("line").alias("line"))
+        hashed = split.where(F.col("line").rlike(_ENOUGH_WORDS)).select(
+            "doc_id", "line_no", F.xxhash64("line").alias("hash"), F.xxhash64(F.lit(1), "line").alias("hash_2"), F.split("line", " ").alias("words"))
         occurrences = scratch.keep(with_simhash(hashed, "words"))
         same = ["hash", "hash_2"]
         lines = occurrences.groupBy(*same).agg(
