@@ -14,8 +14,13 @@ from pyspark.sql import functions as F
 from curbside.llm.spans import blanked, count_of, in_order, inside_any, listed, no_spans, spans
 
 WINDOW = 20
-# Bits per character that a window must reach, for each class of characters.
-HEX_BITS = 3.1
+# Bits per character that a window must reach, for each class of characters. 99 of 100 random
+# windows over 16, 32 (the fewest that keys of one letter case use), 62 and 64 characters do.
+HEX_BITS = 2.9
+ONE_CASE_BITS = 3.34
+BOTH_CASES_BITS = 3.64
+BASE64_BITS = 3.64
+# For strings with more signs than base64 has by chance, such as paths and hyphenated words.
 MIXED_BITS = 3.9
 
 _KEYWORDS = "(?i:password|passwd|secret|token|api_?key)"
@@ -26,6 +31,8 @@ _HEX = "[0-9a-f]{24,}"
 # A run of at least WINDOW characters with a digit and a letter in it.
 _TOKEN = "A-Za-z0-9+/_=-"
 _CANDIDATE = f"(?<![{_TOKEN}])(?=[A-Za-z+/_=-]*+[0-9])(?=[0-9+/_=-]*+[A-Za-z])[{_TOKEN}]{{{WINDOW},}}+"
+# The parts of such a run without signs that are long enough to be judged by themselves.
+_PART = f"(?<![A-Za-z0-9])(?=[A-Za-z]*+[0-9])(?=[0-9]*+[A-Za-z])[A-Za-z0-9]{{{WINDOW},}}+"
 
 # Strings that look random but are no secrets: UUIDs, documented sample keys, alphabets, dates with words.
 ALLOWED = (
@@ -73,13 +80,27 @@ def highest_entropy(found: Column, characters: str) -> Column:
 
 
 def random_strings(text: Column, allowed: tuple[str, ...] = ALLOWED) -> Column:
-    """Spans of strings with a window of high entropy for their class of characters, allowed ones left out."""
+    """Spans of strings with a window of high entropy for their class of characters, allowed ones left out.
+
+    A string has at least one letter and one digit. Each long part without signs
+    is judged by its own class, so a prefix such as ``key-`` does not hide a key.
+    """
+    def random_part(part: Column) -> Column:
+        one_case = part.rlike("^(?:[0-9a-z]+|[0-9A-Z]+)$")
+        return F.when(part.rlike("^[0-9a-fA-F]+$"), highest_entropy(F.lower(part), _HEX_SET) >= HEX_BITS).otherwise(
+            highest_entropy(part, _MIXED_SET) >= F.when(one_case, ONE_CASE_BITS).otherwise(BOTH_CASES_BITS))
+
+    def random_whole(found: Column) -> Column:
+        signs = F.length(F.regexp_replace(found, "[A-Za-z0-9]|=+$", ""))
+        base64 = found.rlike("[a-z]") & found.rlike("[A-Z]") & (signs * 8 <= F.length(found))
+        return found.rlike("[+/_=-]") & (highest_entropy(found, _MIXED_SET) >= F.when(base64, BASE64_BITS).otherwise(MIXED_BITS))
+
     def suspicious(s: Column) -> Column:
         permitted = F.lit(False)
         for pattern in allowed:
             permitted = permitted | s["found"].rlike(pattern)
-        return ~permitted & F.when(s["found"].rlike("^[0-9a-fA-F]+$"), highest_entropy(F.lower(s["found"]), _HEX_SET) >= HEX_BITS
-                                   ).otherwise(highest_entropy(s["found"], _MIXED_SET) >= MIXED_BITS)
+        parts = F.regexp_extract_all(s["found"], F.lit(_PART), F.lit(0))
+        return ~permitted & (F.exists(parts, random_part) | random_whole(s["found"]))
 
     return F.filter(spans(text, _CANDIDATE, "entropy", 3), suspicious)
 
