@@ -22,11 +22,12 @@ from curbside.llm.scratch import Scratch, stored
 from curbside.llm.spans import blanked, count_of, in_order, listed, no_spans, spans
 
 KINDS = ("email", "ip", "card", "phone")
-# Proposals that the trees are fitted on, a quarter of them held out to set the thresholds.
+# Proposals that the trees are fitted on, less a quarter held out. All others set the thresholds.
 FITTED_PROPOSALS = 20_000
 # Share of true cases that a threshold must reach among the held-out proposals above it, and how many there must be.
 PRECISION = 0.98
 LEAST_HELD_OUT = 20
+SCORE_BINS = 10_000
 
 _EMAIL_NAME = "A-Za-z0-9._%+-"
 _EMAIL = f"(?:\\G|(?<![{_EMAIL_NAME}]))[{_EMAIL_NAME}]++@[A-Za-z0-9-]++(?:\\.[A-Za-z0-9-]++)++"
@@ -109,33 +110,38 @@ def _vectors(found: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=columns, outputCol="features").transform(_described(found))
 
 
-def fit_judge(examples: DataFrame) -> tuple[GBTClassificationModel, dict[str, float]] | None:
-    """Trees, and for each kind the threshold from which held-out proposals are true in ``PRECISION`` of cases.
+def fit_judge(examples: DataFrame) -> tuple[GBTClassificationModel, dict[str, int]] | None:
+    """Trees, and for each kind the score bin from which held-out proposals are true in ``PRECISION`` of cases.
 
-    ``examples`` has proposals with a boolean ``valid``. At most
-    ``FITTED_PROPOSALS`` of them are used, chosen by a hash of their text. None
+    ``examples`` has proposals with a boolean ``valid``. The trees see at most
+    ``FITTED_PROPOSALS`` of them, chosen by a hash of their text. All that they
+    have not learned from are scored and counted for the thresholds, so a kind
+    that is rare among the chosen ones has one too. None
     without examples of both sorts; kinds without a safe threshold are left out.
     """
     with Scratch(examples.sparkSession) as scratch:
-        chosen = examples.orderBy(F.xxhash64("found", "before", "after"), "kind").limit(FITTED_PROPOSALS)
-        chosen = scratch.keep(chosen.withColumn("held_out", F.pmod(F.xxhash64("found"), F.lit(4)) == 0), partitions=1)
-        ready = _vectors(chosen).withColumn("label", F.col("valid").cast("double"))
-        learn = ready.where(~F.col("held_out")).select("features", "label").cache()
+        examples = examples.withColumns({"place": F.xxhash64("found", "before", "after"),
+                                         "held_out": F.pmod(F.xxhash64("found"), F.lit(4)) == 0})
+        chosen = scratch.keep(examples.orderBy("place", "kind").limit(FITTED_PROPOSALS), partitions=1)
+        label = F.col("valid").cast("double")
+        learn = _vectors(chosen.where(~F.col("held_out"))).select("features", label.alias("label")).cache()
         sorts = learn.select("label").distinct().count()
         model = GBTClassifier(maxIter=20, maxDepth=4, stepSize=0.2, seed=1).fit(learn) if sorts == 2 else None
         learn.unpersist()
         if model is None:
             return None
-        scored = _scored(model, ready.where("held_out"))
-        falling = Window.partitionBy("kind").orderBy(F.desc("score")).rangeBetween(Window.unboundedPreceding, 0)
-        safe = (scored.withColumns({"right": F.avg("label").over(falling), "above": F.count("label").over(falling)})
-                .where((F.col("right") >= PRECISION) & (F.col("above") >= LEAST_HELD_OUT))
-                .groupBy("kind").agg(F.min("score").alias("threshold")))
+        last = chosen.agg(F.max("place")).first()[0]
+        unseen = _scored(model, _vectors(examples.where(F.col("held_out") | (F.col("place") > last))))
+        binned = unseen.groupBy("kind", "score_bin").agg(F.sum(label).alias("right"), F.count(F.lit(1)).alias("n"))
+        falling = Window.partitionBy("kind").orderBy(F.desc("score_bin"))
+        safe = (binned.withColumns({"right": F.sum("right").over(falling), "above": F.sum("n").over(falling)})
+                .where((F.col("right") >= PRECISION * F.col("above")) & (F.col("above") >= LEAST_HELD_OUT))
+                .groupBy("kind").agg(F.min("score_bin").alias("threshold")))
         return model, {r["kind"]: r["threshold"] for r in safe.collect()}
 
 
 def _scored(model: GBTClassificationModel, vectors: DataFrame) -> DataFrame:
-    return model.transform(vectors).withColumn("score", vector_to_array("probability")[1])
+    return model.transform(vectors).withColumn("score_bin", F.floor(vector_to_array("probability")[1] * SCORE_BINS))
 
 
 def _compared(proposed: DataFrame, known: DataFrame) -> DataFrame:
@@ -177,7 +183,7 @@ def personal_data(docs: DataFrame) -> DataFrame:
         model, thresholds = judge
         enough = F.lit(False)
         for kind, threshold in thresholds.items():
-            enough = enough | ((F.col("kind") == kind) & (F.col("score") >= threshold))
+            enough = enough | ((F.col("kind") == kind) & (F.col("score_bin") >= threshold))
         added = (_scored(model, _vectors(examples.where(~F.col("taken")))).where(enough)
                  .groupBy("row").agg(F.collect_list(F.struct("start", "kind_no", "end", "kind", "found")).alias("added")))
         return stored(rows.join(added, "row", "left").select(
