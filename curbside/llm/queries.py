@@ -10,9 +10,11 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from curbside.llm.fingerprints import compared_with_edits
 from curbside.llm.fuzzy_lines import repeated_lines
 from curbside.llm.grades import document_grades, graded
 from curbside.llm.jaccard import similar_documents
+from curbside.llm.lexical import ranked_documents
 from curbside.llm.nearest import nearest_neighbours
 from curbside.llm.packing import pack_documents
 from curbside.llm.pieces import decode_pieces, encode_pieces
@@ -20,6 +22,7 @@ from curbside.llm.privacy import personal_data_report
 from curbside.llm.quality import quality_verdicts
 from curbside.llm.repeated_passages import repeated_passages
 from curbside.llm.secrets import secret_report
+from curbside.llm.token_alignment import aligned_tokens
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -82,3 +85,18 @@ def sequence_packing(spark: SparkSession, folder: str) -> DataFrame:
 def fuzzy_line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Lines that repeat or nearly repeat an earlier line, with the line that stays."""
     return repeated_lines(_table(spark, folder, "documents"))
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's fingerprint, compared with an edited copy and with the next document."""
+    return compared_with_edits(_table(spark, folder, "documents"))
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How a byte-level and a piece tokenizer cut every document."""
+    return aligned_tokens(_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def lexical_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by their terms."""
+    return ranked_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
