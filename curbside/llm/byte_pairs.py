@@ -15,7 +15,7 @@ import pyarrow as pa
 from curbside.llm.merges import WordStore, gather
 from curbside.llm.text_arrays import TextBlock, span_codes, text_blocks
 
-PARTS_HELD = 2_000_000
+PARTS_HELD = 300_000
 
 
 def byte_of_character() -> dict[str, int]:
@@ -76,7 +76,7 @@ class BytePairs:
             if new.any():
                 raw = block.data.tobytes()
                 parts = [raw[starts[i]:ends[i]].decode(errors="replace") for i in sample[new]]
-                ids = [e.ids for e in self._tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
+                ids = [self._tokenizer.encode(p, add_special_tokens=False).ids for p in parts]
                 lengths = np.fromiter(map(len, ids), np.int64, len(ids))
                 self._known.add(codes[new], np.fromiter((i for x in ids for i in x), np.int32, int(lengths.sum())), lengths)
             begins, counts = (x[part] for x in self._known.spans(codes))

@@ -7,7 +7,7 @@ ends bound the tokens that each token overlaps.
 
 Overlapping ids are counted in two steps. Texts are gathered in blocks of bounded size, and
 each block sends its distinct id pairs once. Totals return to the blocks in the
-same form, so the texts themselves are never read or joined again.
+same form, where each document adds up those of its own pairs.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ from curbside.llm.scratch import Scratch, stored
 from curbside.llm.text_arrays import owners, text_blocks
 
 LINKS_IN_BLOCK = 1 << 20
-_TEXT_BYTES = 1 << 19
+_TEXT_BYTES = 1 << 18
 _SECOND_IDS = 1 << 20
 
 
@@ -170,13 +170,16 @@ def _tokenizers(byte_pairs: str, pieces: bytes) -> _Tokenizers:
     return _Tokenizers(byte_pairs, pieces)
 
 
-_DOCUMENT = pa.struct([("doc_id", pa.int64()), ("n_a", pa.int64()), ("n_b", pa.int64()), ("n_groups", pa.int64()), ("n_links", pa.int64()),
-                       ("groups_sha256", pa.string()), ("links", pa.list_(pa.int32()))])
-_BLOCK = pa.schema([("block", pa.int64()), ("documents", pa.list_(_DOCUMENT)), ("pairs", pa.list_(pa.int64())), ("times", pa.list_(pa.int64()))])
+_COUNTS = {"n_a": pa.int64(), "n_b": pa.int64(), "n_groups": pa.int64(), "n_links": pa.int64(), "groups_sha256": pa.string()}
+#: Rows of a block are either documents or stretches of its distinct id pairs, which begin at place ``start``.
+_ROW = pa.schema([("block", pa.int64()), ("doc_id", pa.int64()), *_COUNTS.items(), ("links", pa.list_(pa.int32())),
+                  ("start", pa.int32()), ("pairs", pa.list_(pa.int64())), ("times", pa.list_(pa.int64()))])
+_ROW_TYPE = "block long, doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, links array<int>, start int, pairs array<long>, times array<long>"
+_STRETCH = 4096
 
 
 class _Block:
-    """Documents whose linked id pairs are counted together; ``links`` name pairs by their place in ``pairs``."""
+    """Documents whose linked id pairs are counted together; ``links`` name pairs by their place among the block's."""
 
     def __init__(self) -> None:
         self.parts: list[tuple[pa.Array, dict[str, np.ndarray], np.ndarray, np.ndarray]] = []
@@ -186,15 +189,40 @@ class _Block:
         self.parts.append((ids, counts, pairs, per_text))
         self.size += len(pairs)
 
-    def row(self, number: int) -> pa.RecordBatch:
+    def rows(self, number: int) -> Iterator[pa.RecordBatch]:
         pairs, links, times = np.unique(np.concatenate([p[2] for p in self.parts]), return_inverse=True, return_counts=True)
         offsets = np.concatenate(([0], np.cumsum(np.concatenate([p[3] for p in self.parts]))))
-        columns = [pa.concat_arrays([p[0] for p in self.parts])]
-        columns += [pa.array(np.concatenate([p[1][f.name] for p in self.parts]), f.type) for f in list(_DOCUMENT)[1:-1]]
-        columns.append(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(links, pa.int32())))
-        documents = pa.StructArray.from_arrays(columns, fields=list(_DOCUMENT))
-        one = lambda x: pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x)
-        return pa.RecordBatch.from_arrays([pa.array([number]), one(documents), one(pa.array(pairs)), one(pa.array(times))], schema=_BLOCK)
+        columns = {"doc_id": pa.concat_arrays([p[0] for p in self.parts])}
+        columns |= {c: pa.array(np.concatenate([p[1][c] for p in self.parts]), kind) for c, kind in _COUNTS.items()}
+        columns["links"] = _lists(links.astype(np.int32), offsets)
+        yield _batch(number, columns)
+        starts = np.arange(0, len(pairs), _STRETCH)
+        if len(starts):
+            bounds = np.append(starts, len(pairs))
+            yield _batch(number, {"start": pa.array(starts, pa.int32()), "pairs": _lists(pairs, bounds), "times": _lists(times, bounds)})
+
+
+def _lists(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values))
+
+
+def _batch(number: int, columns: dict[str, pa.Array]) -> pa.RecordBatch:
+    n = len(next(iter(columns.values())))
+    columns["block"] = pa.array(np.full(n, number))
+    return pa.RecordBatch.from_arrays([columns[f.name] if f.name in columns else pa.nulls(n, f.type) for f in _ROW], schema=_ROW)
+
+
+def _with_totals(documents: pa.Table, known: pa.Table) -> pa.Table:
+    """The documents of a block with the totals of their links; ``known`` has one row per pair of the block."""
+    totals = np.zeros((2, known.num_rows + 1), np.int64)
+    at = known["at"].to_numpy()
+    totals[0, at], totals[1, at] = known["best"].to_numpy(), known["total"].to_numpy()
+    lists = documents["links"].combine_chunks()
+    bounds = np.concatenate(([0], np.cumsum(lists.value_lengths())))
+    links = lists.flatten().to_numpy()
+    sums = [np.diff(np.concatenate(([0], np.cumsum(t[links])))[bounds]) for t in totals]
+    return documents.select(["doc_id", "n_a", "n_b", "n_groups", "n_links"]).append_column("n_best", pa.array(sums[0])) \
+        .append_column("count_sum", pa.array(sums[1])).append_column("groups_sha256", documents["groups_sha256"])
 
 
 def _aligned(tokenizers: _Tokenizers, texts: pa.Array) -> Iterator[tuple[np.ndarray, dict[str, np.ndarray], np.ndarray, np.ndarray]]:
@@ -241,24 +269,21 @@ def aligned_tokens(docs: DataFrame, byte_pairs_path: str, pieces_path: str) -> D
             for rows, *found in _aligned(tokenizers, batch.column(1)):
                 block.add(batch.column(0).take(pa.array(rows)), *found)
                 if block.size >= LINKS_IN_BLOCK:
-                    yield block.row(number)
+                    yield from block.rows(number)
                     number, block = number + 1, _Block()
         if block.parts:
-            yield block.row(number)
+            yield from block.rows(number)
 
     with Scratch(spark) as scratch:
-        kinds = "doc_id: long, n_a: long, n_b: long, n_groups: long, n_links: long, groups_sha256: string, links: array<int>"
-        blocks = scratch.keep(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-            align, f"block long, documents array<struct<{kinds}>>, pairs array<long>, times array<long>"))
-        pairs = blocks.select("block", F.posexplode(F.arrays_zip("pairs", "times")).alias("at", "pair")).select("block", "at", "pair.pairs", "pair.times")
-        totals = scratch.keep(pairs.groupBy("pairs").agg(F.sum("times").alias("total")))
-        second = F.col("pairs") % _SECOND_IDS
+        rows = scratch.keep(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(align, _ROW_TYPE))
+        pairs = rows.where(F.col("pairs").isNotNull()).select("block", "start", F.posexplode(F.arrays_zip("pairs", "times")).alias("at", "p")) \
+            .select("block", (F.col("start") + F.col("at")).alias("at"), F.col("p.pairs").alias("pair"), "p.times")
+        totals = scratch.keep(pairs.groupBy("pair").agg(F.sum("times").alias("total")))
+        second = F.col("pair") % _SECOND_IDS
         # One row per id of the second tokenizer.
         most = F.broadcast(totals.groupBy(second.alias("second")).agg(F.max("total").alias("most")))
-        known = pairs.join(totals, "pairs").join(most, second == F.col("second")).select("block", F.struct("at", "total", (F.col("total") == F.col("most")).alias("best")).alias("known"))
-        known = known.groupBy("block").agg(F.sort_array(F.collect_list("known")).alias("known")).select("block", "known.total", "known.best")
-        document = F.transform("documents", lambda d: F.struct(
-            *[d[c].alias(c) for c in ("doc_id", "n_a", "n_b", "n_groups", "n_links")],
-            F.aggregate(d["links"], F.lit(0).cast("long"), lambda n, at: n + F.when(F.get("best", at), 1).otherwise(0)).alias("n_best"),
-            F.aggregate(d["links"], F.lit(0).cast("long"), lambda n, at: n + F.get("total", at)).alias("count_sum"), d["groups_sha256"].alias("groups_sha256")))
-        return stored(blocks.join(known, "block", "left").select(F.inline(document)), "aligned_tokens")
+        known = pairs.join(totals, "pair").join(most, second == F.col("second")) \
+            .select(F.col("block").alias("of_block"), "at", "total", (F.col("total") == F.col("most")).cast("long").alias("best"))
+        documents = rows.where(F.col("pairs").isNull()).select("block", "doc_id", *_COUNTS, "links")
+        return stored(documents.groupBy("block").cogroup(known.groupBy("of_block")).applyInArrow(
+            _with_totals, "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string"), "aligned_tokens")
