@@ -61,21 +61,35 @@ class Staged:
         self.drivers.unpersist()
 
 
-def stage(feed: DataFrame) -> Staged:
+def _numbered(feed: DataFrame, column: str, label: str, key: str, stored: DataFrame | None) -> DataFrame:
+    """The distinct values of ``column`` as ``label``, with their ``key`` and first place in the feed.
+
+    Values in ``stored`` keep their key (the least, where a value repeats); others are
+    numbered above the greatest one, or from 1, in the order of the feed.
+    """
+    seen = first_seen(feed, [column]).withColumnRenamed(column, label)
+    if stored is None:
+        return number_by_first_seen(seen, [label], key, "first_ord").withColumnRenamed("__first", "first_ord")
+    known = stored.groupBy(F.col(label).alias("known")).agg(F.min(key).alias(key))
+    seen = seen.join(known, seen[label].eqNullSafe(known["known"]), "left").select(label, key, "first_ord")
+    greatest = stored.agg(F.max(key)).first()[0] or 0
+    new = number_by_first_seen(seen.where(F.col(key).isNull()).drop(key), [label], key, "first_ord")
+    return seen.where(F.col(key).isNotNull()).unionAll(new.select(label, F.col(key) + F.lit(greatest), "__first"))
+
+
+def stage(feed: DataFrame, stored_lots: DataFrame | None = None, stored_drivers: DataFrame | None = None) -> Staged:
     """Build the staging tables from a cleaned feed.
 
     lots and drivers: distinct values numbered by first appearance (NULL is a
-    value). spots: distinct (spot, size, status, zone) tuples with the zone's
+    value); those of stored lots and drivers, if given, keep their keys. spots: distinct (spot, size, status, zone) tuples with the zone's
     lot, an unmapped zone giving lot 1. sensors: distinct spot texts.
     reservations, events, availability: feed rows with a Reserved_Status, an
     Entry_Time or a Timestamp, repeats kept.
     """
     # The two dimensions hold one row per distinct zone or user type; they are kept in
     # memory so the size check before each lookup and the lookups share one feed pass.
-    lots = number_by_first_seen(feed, ["Parking_Lot_Section"], "LotID") \
-        .select(F.col("Parking_Lot_Section").alias("Zone"), "LotID", F.col("__first").alias("first_ord")).persist()
-    drivers = number_by_first_seen(feed, ["User_Type"], "DriverID") \
-        .select(F.col("User_Type").alias("UserType"), "DriverID", F.col("__first").alias("first_ord")).persist()
+    lots = _numbered(feed, "Parking_Lot_Section", "Zone", "LotID", stored_lots).persist()
+    drivers = _numbered(feed, "User_Type", "UserType", "DriverID", stored_drivers).persist()
 
     spot_cols = ["Parking_Spot_ID", "Spot_Size", "Occupancy_Status", "Parking_Lot_Section"]
     spots = lookup(first_seen(feed, spot_cols), lots, "Parking_Lot_Section", "Zone", "LotID", default=1)

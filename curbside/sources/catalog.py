@@ -73,12 +73,11 @@ def table_scan(spark: SparkSession, namespace: str, table: str) -> DataFrame:
     return spark.table(_name(namespace, table)).select(*STORED_TABLES[table].columns)
 
 
-def publish_store(spark: SparkSession, store_dir: str, namespace: str) -> None:
-    """Replace the catalog tables' contents with the tables a reload wrote to ``store_dir``."""
+def publish_tables(spark: SparkSession, tables: Tables, namespace: str) -> None:
+    """Replace the catalog tables' contents with ``tables``, such as those of a reloaded store."""
     create_tables(spark, namespace)
     for table in LOAD_ORDER:
-        df = spark.read.schema(STORED_TABLES[table].schema).parquet(f"{store_dir.rstrip('/')}/{table}.parquet")
-        insert_by_name(df, namespace, table, overwrite=True)
+        insert_by_name(tables[table].select(*STORED_TABLES[table].columns), namespace, table, overwrite=True)
 
 
 def catalog_round_trip(spark: SparkSession, source: "str | Tables", namespace: str = "curbside_round_trip") -> DataFrame:

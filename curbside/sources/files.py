@@ -1,65 +1,131 @@
-"""File sources and sinks: headered CSV and Parquet folders."""
+"""Headered CSV: a writer, and a reader that splits large files without breaking quoted values.
+
+Values may hold commas, quotes (written twice), backslashes and line breaks. A
+line break lies inside a value when an odd number of quotes comes before it in its
+file. Spark reads a file by splits, so each split first counts its quotes and the
+records it would begin in either case; a running total over the splits, one row each,
+then tells every split which case holds and how many records come before it.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import csv
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curbside.functions.feed_text import MISSING_TOKENS
+from curbside.operators.joins import bounded_broadcast
+from curbside.sources.tables import FEED_COLUMNS
 
 _CSV_WRITE = {
     "header": "true",
+    "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
 }
+_CSV_PARSE = {
+    "escape": '"',
+    "multiLine": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+# One row per file; beyond this many files the headers are joined by shuffle.
+MAX_BROADCAST_FILES = 200_000
 
 
-def csv_scan(spark: SparkSession, path: str, null_tokens: bool = True) -> DataFrame:
-    """Read a headered CSV with every column as text, binding columns by header name.
+def csv_sink(df: DataFrame, path: str) -> None:
+    """Overwrite ``path`` with headered CSV, spaces kept as sent and quotes inside values doubled."""
+    df.write.mode("overwrite").options(**_CSV_WRITE).csv(path)
 
-    Nothing is inferred, so the schema never depends on the data; missing-value
-    tokens become NULL when ``null_tokens`` is set. Callers cast by name.
-    """
-    df = spark.read.option("header", "true").option("inferSchema", "false") \
-        .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path)
-    if null_tokens:
-        df = df.select(*[F.when(F.col(c).isin(MISSING_TOKENS), None).otherwise(F.col(c)).alias(c)
-                         for c in df.columns])
-    return df
 
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    """Text lines with their file, the start of their split and their order in it."""
+    return spark.read.option("lineSep", "\n").text(path).select(
+        "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("line"))
 
-def csv_sink(df: DataFrame, path: str) -> None:
-    """Overwrite ``path`` with headered CSV, spaces kept as sent."""
-    df.write.mode("overwrite").options(**_CSV_WRITE).csv(path)
 
+def _records(lines: DataFrame) -> DataFrame:
+    """One row per CSV record: ``file``, ``place`` (1..n over all files, headers left out) and ``text``."""
+    here = Window.partitionBy("file", "split").orderBy("line")
+    quotes = F.length("value") - F.length(F.translate("value", '"', ""))
+    blank = F.col("value").isin("", "\r")
+    before = F.coalesce(F.sum("quotes").over(here.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)) % 2
+    lines = lines.withColumn("quotes", quotes).withColumn("before", before)
+    # Records begun so far in the split, if it begins outside (0) or inside (1) a value.
+    for inside in (0, 1):
+        lines = lines.withColumn(f"begun{inside}", F.count_if(~blank & (F.col("before") == inside)).over(here))
+
+    splits = lines.groupBy("file", "split").agg(
+        (F.sum("quotes") % 2).alias("odd"), F.max("begun0").alias("records0"), F.max("begun1").alias("records1"))
+    in_file, overall = Window.partitionBy("file").orderBy("split"), Window.orderBy("file", "split")
+    earlier = Window.unboundedPreceding, -1
+    splits = splits.withColumn("inside", F.coalesce(F.sum("odd").over(in_file.rowsBetween(*earlier)), F.lit(0)) % 2)
+    splits = splits.withColumn("records", F.when(F.col("inside") == 0, F.col("records0")).otherwise(F.col("records1")))
+    first = (F.col("records") > 0) & (F.coalesce(F.sum("records").over(in_file.rowsBetween(*earlier)), F.lit(0)) == 0)
+    splits = splits.withColumn("has_header", first).select(
+        "file", "split", "inside", "has_header", F.coalesce(F.sum("records").over(overall.rowsBetween(*earlier)), F.lit(0)).alias("offset"),
+        F.count_if("has_header").over(overall).alias("headers"))
 
-# One row per file split; beyond this many splits the offsets are joined by shuffle.
-MAX_BROADCAST_SPLITS = 200_000
+    lines = lines.join(splits, ["file", "split"])
+    begun = F.when(F.col("inside") == 0, F.col("begun0")).otherwise(F.col("begun1"))
+    opens_inside = (F.col("inside") + F.col("before")) % 2 == 1
+    ends_inside = (F.col("inside") + F.col("before") + F.col("quotes")) % 2 == 1
+    header = F.col("has_header") & (begun == 1)
+    lines = lines.where((opens_inside | ~blank) & ~header).select(
+        "file", "split", "line", "value", (F.col("offset") + begun - F.col("headers")).alias("place"), (opens_inside | ends_inside).alias("part"))
+    whole = lines.where(~F.col("part")).select("file", "place", F.col("value").alias("text"))
+    parts = lines.where("part").groupBy("file", "place").agg(F.array_sort(F.collect_list(F.struct("split", "line", "value"))).alias("parts"))
+    return whole.unionAll(parts.select("file", "place", F.array_join("parts.value", "\n"))) \
+        .withColumn("text", F.regexp_replace("text", "\r\\z", ""))
+
+
+def _headers(lines: DataFrame) -> tuple[DataFrame, list[tuple[str, list[str]]]]:
+    """Each file's header line, and the different ones with their column names."""
+    per_file = lines.where("split = 0").groupBy("file").agg(F.min_by("value", "line").alias("header"))
+    texts = [r.header for r in per_file.groupBy("header").agg(F.min("file").alias("file")).orderBy("file").collect()]
+    return per_file, [(t, next(csv.reader([t.strip("\ufeff\r")]), [])) for t in texts]
+
+
+def _scan(spark: SparkSession, path: str, columns: list[str] | None, null_tokens: bool) -> DataFrame:
+    """``place`` and the text columns, bound by each file's own header."""
+    lines = _lines(spark, path)
+    per_file, headers = _headers(lines)
+    columns = columns or (headers[0][1] if headers else [])
+    width = max((len(names) for _, names in headers), default=1)
+    values = F.from_csv("text", ", ".join(f"c{i} string" for i in range(width)), _CSV_PARSE)
+    records = _records(lines)
+    if len(headers) > 1:
+        records = records.join(bounded_broadcast(per_file, MAX_BROADCAST_FILES), "file")
+    records = records.select("place", values.alias("v"), *(["header"] if len(headers) > 1 else []))
+
+    def value(column: str) -> Column:
+        found = [(text, F.col(f"v.c{names.index(column)}")) for text, names in headers if column in names]
+        if len(headers) == 1 and found:
+            out = found[0][1]
+        else:
+            out = F.coalesce(F.lit(None).cast("string"), *[F.when(F.col("header") == text, c) for text, c in found])
+        return (F.when(~out.isin(MISSING_TOKENS), out) if null_tokens else out).alias(column)
+
+    return records.select("place", *map(value, columns))
+
+
+def csv_scan(spark: SparkSession, path: str, null_tokens: bool = True) -> DataFrame:
+    """Read headered CSV with every column as text, binding columns by header name.
+
+    Nothing is inferred, so the schema never depends on the data, and values stay as
+    written; with ``null_tokens`` missing-value tokens become NULL. Files of one folder may
+    order their columns differently. Callers cast by name.
+    """
+    return _scan(spark, path, None, null_tokens).drop("place")
 
 
 def feed_csv_scan(spark: SparkSession, path: str) -> DataFrame:
-    """Read raw feed CSV text with a ``row_ord`` that follows file order (1..n, no gaps).
+    """A raw feed delivery in CSV: ``row_ord``, numbered 1..n without gaps in file order, and the feed's text columns.
 
-    Every column is text. Rows are ordered by (file, split start, position
-    in the split); each split's rows are numbered from its first id, and a
-    running total over the per-split counts (one row per split) gives each
-    split's offset, so no task ever sees the whole file.
+    Files follow each other by path. Columns that a file lacks are NULL, and others are left out.
     """
-    from pyspark.sql import Window
-
-    raw = spark.read.option("header", "true").option("inferSchema", "false") \
-        .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path)
-    cols = raw.columns
-    tagged = raw.select(*cols, F.col("_metadata.file_path").alias("__f"),
-                        F.col("_metadata.file_block_start").alias("__s"),
-                        F.monotonically_increasing_id().alias("__id"))
-    tagged = tagged.persist()
-    splits = tagged.groupBy("__f", "__s").agg(F.min("__id").alias("__first"), F.count(F.lit(1)).alias("__n"))
-    before = Window.orderBy("__f", "__s").rowsBetween(Window.unboundedPreceding, -1)
-    splits = splits.withColumn("__offset", F.coalesce(F.sum("__n").over(before), F.lit(0)))
-    from curbside.operators.joins import bounded_broadcast
-    out = tagged.join(bounded_broadcast(splits.select("__f", "__s", "__first", "__offset"), MAX_BROADCAST_SPLITS),
-                      ["__f", "__s"])
-    return out.select((F.col("__offset") + F.col("__id") - F.col("__first") + 1).cast("bigint").alias("row_ord"),
-                      *cols)
+    rows = _scan(spark, path, FEED_COLUMNS, null_tokens=True)
+    return rows.select(F.col("place").cast("bigint").alias("row_ord"), *FEED_COLUMNS)

@@ -104,7 +104,7 @@ def test_conversion_edge_cases(spark, scratch):
     assert [r.FeeCharged for r in t.parking_event.collect()] == [Decimal("1000.00")]
     spots = {r.SpotID: r.SpotType for r in t.parking_spot.collect()}
     assert 20 in spots and 21 not in spots
-    reasons = {r.reject_reason for r in spark.read.parquet(f"{store}/rejects/parking_event").collect()}
+    reasons = {r.reject_reason for r in load.skipped_rows(spark, store, "parking_event").collect()}
     assert any("EntryTime" in x for x in reasons) and any("FeeCharged" in x for x in reasons)
 
 
@@ -155,8 +155,8 @@ def test_load_ignores_partitioning(spark, scratch):
     a = load.refresh_from_feed(spark, Tables.of(spark, parking_feed=feed.repartition(5)), store_dir=os.path.join(scratch, "a"))
     b = load.refresh_from_feed(spark, Tables.of(spark, parking_feed=feed.coalesce(1)), store_dir=os.path.join(scratch, "b"))
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+    one, two = (load.stored_tables(spark, os.path.join(scratch, s)) for s in "ab")
     for name in ("parking_spot", "reservation", "parking_event"):
-        x = spark.read.parquet(os.path.join(scratch, "a", f"{name}.parquet"))
-        y = spark.read.parquet(os.path.join(scratch, "b", f"{name}.parquet"))
+        x, y = one[name], two[name]
         x, y = x.orderBy(F.col(x.columns[0])), y.orderBy(F.col(x.columns[0]))
         assert [tuple(r) for r in x.collect()] == [tuple(r) for r in y.collect()], name

@@ -6,8 +6,9 @@ import os
 
 from pyspark.sql import functions as F
 
+from curbside.functions.feed_text import MISSING_TOKENS
 from curbside.plans import load, normalize, upkeep
-from curbside.sources.tables import FEED_SCHEMA, STORED_TABLES, Tables
+from curbside.sources.tables import FEED_SCHEMA, LOAD_ORDER, STORED_TABLES, Tables
 from tests.conftest import same_rows
 
 
@@ -125,13 +126,12 @@ def test_staging_csv_round_trip_loads_like_the_direct_reload(spark, small, scrat
     from curbside.plans import normalize
     staging = os.path.join(scratch, "staging")
     normalize.normalize_feed(spark, small, staging_dir=staging)
-    via_csv = _rows(load.load_from_staging(spark, staging, os.path.join(scratch, "a")))
+    via_csv = load.load_from_staging(spark, staging, os.path.join(scratch, "a")).collect()
     direct = _rows(load.refresh_from_feed(spark, small, store_dir=os.path.join(scratch, "b")))
-    assert via_csv == direct
-    for name in ("reservation", "parking_spot", "availability_record"):
-        a = spark.read.parquet(os.path.join(scratch, "a", f"{name}.parquet"))
-        b = spark.read.parquet(os.path.join(scratch, "b", f"{name}.parquet"))
-        assert same_rows(_rows(a), _rows(b)), name
+    assert [(r.table_name, r.loaded, r.skipped) for r in via_csv] == direct
+    a, b = (load.stored_tables(spark, os.path.join(scratch, x)) for x in "ab")
+    for name in LOAD_ORDER:
+        assert same_rows(_rows(a[name]), _rows(b[name])), name
 
 
 def test_feed_csv_scan_numbers_rows_in_file_order(spark, small, scratch):
@@ -144,8 +144,7 @@ def test_feed_csv_scan_numbers_rows_in_file_order(spark, small, scratch):
     assert [r.row_ord for r in got.select("row_ord").orderBy("row_ord").collect()] == list(range(1, feed.count() + 1))
     a = got.orderBy("row_ord").select(*FEED_COLUMNS).collect()
     b = feed.orderBy("row_ord").select(*FEED_COLUMNS).collect()
-    blank = {"", None}
-    assert [tuple(None if v in blank else v for v in r) for r in a] == [tuple(None if v in blank else v for v in r) for r in b]
+    assert [tuple(r) for r in a] == [tuple(None if v in MISSING_TOKENS else v for v in r) for r in b]
 
 
 def test_catalog_tables_round_trip(spark, small, scratch):
@@ -194,10 +193,10 @@ def test_publish_store_fills_catalog_tables(spark, small, scratch):
     store = os.path.join(scratch, "store")
     load.refresh_from_feed(spark, small, store_dir=store)
     ns = "curbside_publish_" + os.path.basename(scratch).replace("-", "_")
-    catalog.publish_store(spark, store, ns)
+    tables = load.stored_tables(spark, store)
+    catalog.publish_tables(spark, tables, ns)
     for name in ("parking_lot", "reservation"):
-        want = spark.read.parquet(os.path.join(store, f"{name}.parquet"))
-        assert same_rows(_rows(catalog.table_scan(spark, ns, name)), _rows(want)), name
+        assert same_rows(_rows(catalog.table_scan(spark, ns, name)), _rows(tables[name])), name
     catalog.drop_tables(spark, ns)
     spark.sql(f"DROP DATABASE IF EXISTS `{ns}`")
 
