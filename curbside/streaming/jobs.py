@@ -1,6 +1,6 @@
 """Streaming jobs over the sensor feed: ingest with quarantine, zone windows,
-current spot status, silence alerts, de-duplication, full-lot alerts and
-hourly revenue.
+current spot status, silence alerts, de-duplication, full-lot alerts,
+hourly revenue and warnings of blocked bookings.
 
 Each job runs the feed stream to the end of the available deliveries and
 returns its result as of then, read from the committed per-batch outputs
@@ -18,8 +18,9 @@ from curbside.functions.feed_text import amount, feed_spot_id, feed_time
 from curbside.functions.time import hour_start, seconds_between, ts_lit, window_start
 from curbside.operators.joins import spot_keys
 from curbside.operators.keys import keep_first
+from curbside.operators.sequences import running
 from curbside.sources.tables import FEED_COLUMNS, Tables, open_tables
-from curbside.streaming.feed import BatchFolders, run_feed_stream, with_lateness
+from curbside.streaming.feed import BatchFolders, greatest_time_before, run_feed_stream, with_lateness
 
 WINDOW_MINUTES = 15
 
@@ -30,6 +31,7 @@ def _ts(v) -> F.Column:
 
 # ----------------------------------------------------------------- ingest
 
+_SPAN_SCHEMA = "batch bigint, first timestamp_ntz, last timestamp_ntz"
 _READING_SCHEMA = "SpotID bigint, RecordTimestamp timestamp_ntz, AvailabilityStatus string, row_ord bigint"
 
 
@@ -41,10 +43,9 @@ def stream_feed_ingest(spark: SparkSession, source: "str | Tables", out_dir: str
     Per (spot, time) only the first accepted row by ``row_ord`` is stored;
     late rows are kept. Returns the stored rows.
     """
-    t = open_tables(spark, source)
-    spots = spot_keys(t.parking_spot.withColumn("__known", F.lit(True)), "__known")
-
     def handle(folders: BatchFolders, batch: DataFrame, batch_id: int) -> None:
+        # Opened for each batch, as spots may be added while the stream runs.
+        spots = spot_keys(open_tables(spark, source).parking_spot.withColumn("__known", F.lit(True)), "__known")
         rows = batch.withColumn("SpotID", feed_spot_id("Parking_Spot_ID")) \
             .withColumn("RecordTimestamp", feed_time("Timestamp")).join(spots, "SpotID", "left")
         reason = F.when(F.col("RecordTimestamp").isNull(), "no reading time") \
@@ -54,14 +55,20 @@ def stream_feed_ingest(spark: SparkSession, source: "str | Tables", out_dir: str
                       .select("row_ord", "reason", *FEED_COLUMNS))
         good = keep_first(rows.where(F.col("reason").isNull()), ["SpotID", "RecordTimestamp"])
         lo, hi = good.agg(F.min("RecordTimestamp"), F.max("RecordTimestamp")).first()
-        # Only stored readings within this batch's time range can collide; the range filter
-        # reaches the Parquet scan, so files of other periods are skipped by their statistics.
-        stored = folders.union("readings", _READING_SCHEMA, before=batch_id).select("SpotID", "RecordTimestamp")
+        # Only readings of this batch's period can be stored already: batches of other periods are
+        # not opened, and in the others the filter skips files by their statistics.
+        spans = [tuple(r) for r in folders.latest("spans", _SPAN_SCHEMA, before=batch_id).collect()]
+        stored = spark.createDataFrame([], _READING_SCHEMA)
         if lo is not None:
-            stored = stored.where(F.col("RecordTimestamp").between(ts_lit(lo), ts_lit(hi)))
+            near = [folders.path("readings", b) for b, first, last in spans if first <= hi and last >= lo]
+            if near:
+                stored = spark.read.schema(_READING_SCHEMA).parquet(*near).where(F.col("RecordTimestamp").between(ts_lit(lo), ts_lit(hi)))
+            spans.append((batch_id, lo, hi))
+        stored = stored.select("SpotID", "RecordTimestamp")
         new = good.join(stored, ["SpotID", "RecordTimestamp"], "left_anti").select(
             "SpotID", "RecordTimestamp", F.col("Occupancy_Status").alias("AvailabilityStatus"), "row_ord")
         folders.write("readings", batch_id, new.sortWithinPartitions("RecordTimestamp"))
+        folders.write_state("spans", batch_id, spark.createDataFrame(spans, _SPAN_SCHEMA).coalesce(1))
 
     folders = run_feed_stream(spark, source, out_dir, "feed_ingest", handle, feed_path, max_files_per_trigger,
                               trigger_seconds, run_seconds)
@@ -106,8 +113,8 @@ def _windowed(spark: SparkSession, source: "str | Tables", out_dir: str | None,
         full = counts.join(per_spot, ["key", "window_start"], "left") \
             .withColumn("distinct_spots", F.coalesce("distinct_spots", F.lit(0)).cast("bigint"))
         folders.write("emitted", batch_id, full.where(closes if wanted is None else closes & wanted))
-        folders.write("open_counts", batch_id, counts.where(~closes))
-        folders.write("open_spots", batch_id, spots.where(~closes))
+        folders.write_state("open_counts", batch_id, counts.where(~closes))
+        folders.write_state("open_spots", batch_id, spots.where(~closes))
 
     folders = run_feed_stream(spark, source, out_dir, name, handle, feed_path, max_files_per_trigger,
                               trigger_seconds, run_seconds)
@@ -179,19 +186,24 @@ _STATUS_SCHEMA = "SpotID bigint, status string, status_time timestamp_ntz, row_o
 def stream_current_spot_status(spark: SparkSession, source: "str | Tables", out_dir: str | None = None,
                                feed_path: str | None = None, max_files_per_trigger: int | None = None,
                                trigger_seconds: float | None = None, run_seconds: float | None = None) -> DataFrame:
-    """Each spot's latest reported status (greatest time, then greatest row_ord), upserted per batch."""
+    """Each spot's latest reported status (greatest time, then greatest row_ord).
+
+    A batch adds the latest status of the spots in it, and the latest of these counts.
+    """
+    def latest(rows: DataFrame) -> DataFrame:
+        best = rows.groupBy("SpotID").agg(F.max_by(F.struct("status", "status_time", "row_ord"),
+                                                   F.struct("status_time", "row_ord")).alias("b"))
+        return best.select("SpotID", "b.status", "b.status_time", "b.row_ord")
+
     def handle(folders: BatchFolders, batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(feed_spot_id("Parking_Spot_ID").alias("SpotID"), F.col("Occupancy_Status").alias("status"),
                             feed_time("Timestamp").alias("status_time"), "row_ord") \
             .where(F.col("SpotID").isNotNull() & F.col("status_time").isNotNull() & F.col("status").isNotNull())
-        both = folders.latest("current", _STATUS_SCHEMA, before=batch_id).unionByName(rows)
-        best = both.groupBy("SpotID").agg(F.max_by(F.struct("status", "status_time", "row_ord"),
-                                                   F.struct("status_time", "row_ord")).alias("b"))
-        folders.write("current", batch_id, best.select("SpotID", "b.status", "b.status_time", "b.row_ord"))
+        folders.write("current", batch_id, latest(rows))
 
     folders = run_feed_stream(spark, source, out_dir, "current_status", handle, feed_path, max_files_per_trigger,
                               trigger_seconds, run_seconds)
-    return folders.latest("current", _STATUS_SCHEMA)
+    return latest(folders.union("current", _STATUS_SCHEMA))
 
 
 _REVENUE_SCHEMA = "zone string, hour_start timestamp_ntz, stays bigint, paid_stays bigint, amount decimal(20,2)"
@@ -200,23 +212,20 @@ _REVENUE_SCHEMA = "zone string, hour_start timestamp_ntz, stays bigint, paid_sta
 def stream_hourly_feed_revenue(spark: SparkSession, source: "str | Tables", out_dir: str | None = None,
                                feed_path: str | None = None, max_files_per_trigger: int | None = None,
                                trigger_seconds: float | None = None, run_seconds: float | None = None) -> DataFrame:
-    """Stays, paid stays and amount per reported zone and entry hour, totals updated per batch."""
+    """Stays, paid stays and amount per reported zone and entry hour; a batch adds its own sums."""
     def handle(folders: BatchFolders, batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(F.col("Parking_Lot_Section").alias("zone"), feed_time("Entry_Time").alias("entry"),
                             amount("Payment_Amount").alias("amt")) \
             .where(F.col("entry").isNotNull() & F.col("zone").isNotNull())
-        fresh = rows.groupBy("zone", hour_start("entry").alias("hour_start")).agg(
+        folders.write("totals", batch_id, rows.groupBy("zone", hour_start("entry").alias("hour_start")).agg(
             F.count(F.lit(1)).alias("stays"), F.count("amt").alias("paid_stays"),
-            F.coalesce(F.sum("amt"), F.lit(0)).cast("decimal(20,2)").alias("amount"))
-        totals = folders.latest("totals", _REVENUE_SCHEMA, before=batch_id).unionByName(fresh) \
-            .groupBy("zone", "hour_start").agg(F.sum("stays").cast("bigint").alias("stays"),
-                                               F.sum("paid_stays").cast("bigint").alias("paid_stays"),
-                                               F.sum("amount").cast("decimal(20,2)").alias("amount"))
-        folders.write("totals", batch_id, totals)
+            F.coalesce(F.sum("amt"), F.lit(0)).cast("decimal(20,2)").alias("amount")))
 
     folders = run_feed_stream(spark, source, out_dir, "hourly_revenue", handle, feed_path, max_files_per_trigger,
                               trigger_seconds, run_seconds)
-    return folders.latest("totals", _REVENUE_SCHEMA)
+    return folders.union("totals", _REVENUE_SCHEMA).groupBy("zone", "hour_start").agg(
+        F.sum("stays").cast("bigint").alias("stays"), F.sum("paid_stays").cast("bigint").alias("paid_stays"),
+        F.sum("amount").cast("decimal(20,2)").alias("amount"))
 
 
 # ---------------------------------------------------------------- silences
@@ -256,7 +265,7 @@ def stream_silent_spots(spark: SparkSession, source: "str | Tables", out_dir: st
         pairs = _gaps(times, gap)
         folders.write("alerts", batch_id, pairs.where(F.col("silent_until") < settle))
         anchor = times.where(F.col("t") < settle).groupBy("SpotID").agg(F.max("t").alias("t"))
-        folders.write("times", batch_id, times.where(~(F.col("t") < settle) | settle.isNull()).unionByName(anchor))
+        folders.write_state("times", batch_id, times.where(~(F.col("t") < settle) | settle.isNull()).unionByName(anchor))
 
     folders = run_feed_stream(spark, source, out_dir, "silent_spots", handle, feed_path, max_files_per_trigger,
                               trigger_seconds, run_seconds)
@@ -298,8 +307,66 @@ def stream_dedup_feed(spark: SparkSession, source: "str | Tables", out_dir: str
         keep = seen.unionByName(new.select(*_CONTENT, "reading_time"))
         if new_max is not None:
             keep = keep.where(F.col("reading_time") >= _ts(new_max - dt.timedelta(seconds=lateness)))
-        folders.write("seen", batch_id, keep)
+        folders.write_state("seen", batch_id, keep)
 
     folders = run_feed_stream(spark, source, out_dir, "dedup_feed", handle, feed_path, max_files_per_trigger,
                               trigger_seconds, run_seconds)
     return folders.union("clean", _CLEAN_SCHEMA).select("row_ord", "reading_time")
+
+
+# -------------------------------------------------------- blocked bookings
+
+_RECENT_SCHEMA = "SpotID bigint, reading_time timestamp_ntz, row_ord bigint, status string"
+_BLOCKED_SCHEMA = "ReservationID bigint, SpotID bigint, StartTime timestamp_ntz, reading_time timestamp_ntz, row_ord bigint"
+
+
+def _blocked(bookings: DataFrame, readings: DataFrame, lead: dt.timedelta) -> DataFrame:
+    """Bookings whose spot's last reading within ``lead`` of their start says 'Occupied' (an as-of join).
+
+    Both go into one sequence per spot, a reading before a booking that starts at the same time.
+    """
+    reading = F.struct("reading_time", "row_ord", "status")
+    none = F.lit(None).cast("struct<reading_time:timestamp_ntz,row_ord:bigint,status:string>")
+    seq = readings.select("SpotID", F.col("reading_time").alias("t"), F.lit(0).alias("kind"), F.col("row_ord").alias("id"), reading.alias("r")) \
+        .unionAll(bookings.select("SpotID", "StartTime", F.lit(1), "ReservationID", none)).withColumn("day", F.to_date("t"))
+    seq = running(seq, ["SpotID"], ["t", "kind", "id"], "r", "day", "last", "latest")
+    return seq.where((F.col("kind") == 1) & (F.col("latest.status") == "Occupied") & (F.col("latest.reading_time") >= F.col("t") - F.lit(lead))) \
+        .select(F.col("id").alias("ReservationID"), "SpotID", F.col("t").alias("StartTime"), "latest.reading_time", "latest.row_ord")
+
+
+def stream_blocked_bookings(spark: SparkSession, source: "str | Tables", out_dir: str | None = None,
+                            feed_path: str | None = None, max_files_per_trigger: int | None = None,
+                            lead_minutes: int = 60, lateness_minutes: int = 60, active_status: str = "Active",
+                            trigger_seconds: float | None = None, run_seconds: float | None = None) -> DataFrame:
+    """Active bookings whose spot was still occupied by its last reading in the ``lead_minutes`` up to their start.
+
+    A booking falls due when the greatest time seen, less the lateness limit, passes its start: no
+    on-time row can then change its last reading, and its warning is written, once. State
+    is the readings that bookings not yet due may need. Bookings must be stored before they fall due. Returns
+    the warnings written, and those that the readings so far give for the bookings not yet due.
+    """
+    lateness, lead = dt.timedelta(minutes=lateness_minutes), dt.timedelta(minutes=lead_minutes)
+
+    def live() -> DataFrame:
+        r = open_tables(spark, source).reservation
+        return r.where((F.col("Status") == active_status) & F.col("SpotID").isNotNull() & (F.col("EndTime") > F.col("StartTime")))
+
+    def handle(folders: BatchFolders, batch: DataFrame, batch_id: int) -> None:
+        before = greatest_time_before(folders, batch_id)
+        marked, new_max = with_lateness(folders, batch, batch_id, lateness_minutes * 60)
+        fresh = marked.where(~F.col("late")).select(feed_spot_id("Parking_Spot_ID").alias("SpotID"), "reading_time", "row_ord",
+                                                    F.col("Occupancy_Status").alias("status")).dropna()
+        recent = folders.latest("recent", _RECENT_SCHEMA, before=batch_id).unionByName(fresh)
+        if new_max is not None:
+            due = live().where(F.col("StartTime") < _ts(new_max - lateness))
+            if before is not None:
+                due = due.where(F.col("StartTime") >= _ts(before - lateness))
+            folders.write("warnings", batch_id, _blocked(due, recent, lead))
+            recent = recent.where(F.col("reading_time") >= _ts(new_max - lateness - lead))
+        folders.write_state("recent", batch_id, recent)
+
+    folders = run_feed_stream(spark, source, out_dir, "blocked_bookings", handle, feed_path, max_files_per_trigger,
+                              trigger_seconds, run_seconds)
+    greatest = greatest_time_before(folders, None)
+    waiting = live() if greatest is None else live().where(F.col("StartTime") >= _ts(greatest - lateness))
+    return folders.union("warnings", _BLOCKED_SCHEMA).unionByName(_blocked(waiting, folders.latest("recent", _RECENT_SCHEMA), lead))
