@@ -27,14 +27,16 @@ def not_in(left: DataFrame, key: str, right: DataFrame, right_key: str | None =
     return kept.where((nulls == 0) & (F.col(key).isNotNull() | (rows == 0)))
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
+def bounded_broadcast(df: DataFrame, max_rows: int, counted: DataFrame | None = None) -> DataFrame:
     """Broadcast ``df`` only when it has at most ``max_rows`` rows.
 
+    ``counted`` is counted in its place: a table with at least as many rows that is cheaper to read.
+
     Use for small dimensions whose size is bounded but not promised; the
     count is one cheap job. Larger inputs are returned unhinted and joined by
     shuffle (or broadcast later by adaptive execution if they turn out small).
     """
-    if df.count() <= max_rows:
+    if (df if counted is None else counted).count() <= max_rows:
         return F.broadcast(df)
     return df
 

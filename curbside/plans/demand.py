@@ -316,6 +316,7 @@ def fee_outliers(spark: SparkSession, source: "str | Tables", z_limit: float = 3
     eligible = closed_stays(t, with_lot=True).where((secs > 0) & F.col("FeeCharged").isNotNull()) \
         .withColumn("rate", F.col("FeeCharged").cast("double") / (secs / 3600.0))
     stats = eligible.groupBy("LotID").agg(F.avg("rate").alias("mu"), F.stddev_pop("rate").alias("sd"))
+    stats = bounded_broadcast(stats, MAX_SMALL_DIM, counted=t.parking_spot.select("LotID").distinct())
     z = (F.col("rate") - F.col("mu")) / F.col("sd")
     return eligible.join(stats, "LotID").where((F.col("sd") > 0) & (F.abs(z) > z_limit)) \
         .select("EventID", "LotID", "rate", z.alias("z"))

@@ -11,12 +11,13 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from curbside.functions.time import hour_start, iso_weekday, seconds_between, ts_lit
 from curbside.operators.intervals import flag_stabbed
-from curbside.operators.joins import attach_lot
+from curbside.operators.joins import MAX_BROADCAST_SPOTS, attach_lot, bounded_broadcast
+from curbside.operators.keys import MAX_BROADCAST_DIM
 from curbside.plans.readings import counted, runs_of
 from curbside.session import fresh_path
 from curbside.sources.tables import Tables, open_tables
@@ -78,37 +79,68 @@ def _py_logit(p: float) -> float:
     return math.log(p / (1 - p))
 
 
+_DURATION_FEATURES = ["LotID", "SpotType", "DriverID", "hour", "weekday"]
+
+
+def _per_feature(rows: DataFrame, names: list[str]) -> DataFrame:
+    """One row per row and feature, with the feature's ``name`` and ``value``; a missing value is a value of its own."""
+    pairs = [F.struct(F.lit(n).alias("name"), F.coalesce(F.concat(F.lit("="), F.col(n).cast("string")), F.lit("missing")).alias("value")) for n in names]
+    return rows.select("EventID", "y", "held", F.inline(F.array(*pairs)).alias("name", "value"))
+
+
+def _median_effects(rows: DataFrame, names: list[str]) -> DataFrame:
+    return _per_feature(rows, names).groupBy("name", "value").agg(F.percentile_approx("y", 0.5, 10_000).alias("effect"))
+
+
+def _less_effect(rows: DataFrame, effects: DataFrame, name: str) -> DataFrame:
+    """``rows`` with the effect of one feature taken off ``y``; values without an effect change nothing."""
+    one = bounded_broadcast(effects.where(F.col("name") == name).select("value", "effect"), MAX_BROADCAST_DIM)
+    value = F.coalesce(F.concat(F.lit("="), F.col(name).cast("string")), F.lit("missing"))
+    return rows.join(one, value == one["value"], "left").withColumn("y", F.col("y") - F.coalesce("effect", F.lit(0.0))).drop("value", "effect")
+
+
 def stay_duration_model(spark: SparkSession, source: "str | Tables", split: str = "2025-11-01 00:00:00",
-                        min_support: int = 200, model_dir: str | None = None) -> DataFrame:
-    """Predicted stay minutes for stays arriving from ``split`` on, from a back-off median model.
-
-    The target is ln(minutes). Medians (approximate, one pass) are fitted
-    for cells of (DriverID, entry hour), (DriverID), (LotID) and overall;
-    a stay takes the finest cell with at least ``min_support`` training
-    stays. Median cells minimize absolute error on the log scale. The cell
-    tables are stored under ``model_dir``.
+                        min_gain: float = 0.002, model_dir: str | None = None) -> DataFrame:
+    """Predicted stay minutes for stays arriving from ``split`` on, from the medians of the features that matter.
+
+    The model is a sum on the scale of ln(minutes): the overall median, and effects of lot, spot type,
+    category, hour and weekday. Features join one by one. Each time the one whose median remainders lower the
+    absolute error most joins, judged on a fifth of the training stays that no median is taken
+    from, until none lowers it by ``min_gain``. The effects, taken from all training stays, are stored under ``model_dir``.
+    Returns (EventID, predicted_minutes); values not seen in training have no effect.
     """
     t = open_tables(spark, source)
     out = _model_dir(spark, model_dir, "stay_duration")
-    stays = attach_lot(t.parking_event.where(F.col("EntryTime").isNotNull() & F.col("ExitTime").isNotNull()
-                                             & (F.col("ExitTime") > F.col("EntryTime"))), t.parking_spot)
-    stays = stays.select("EventID", "LotID", "DriverID", "EntryTime",
-                         F.hour("EntryTime").cast("int").alias("hour"),
-                         F.log(seconds_between("EntryTime", "ExitTime") / 60.0).alias("y"))
-    train = stays.where(F.col("EntryTime") < ts_lit(split))
-    levels = [("driver_hour", ["DriverID", "hour"]), ("driver", ["DriverID"]), ("lot", ["LotID"])]
-    med = F.percentile_approx("y", 0.5, 10_000)
-    for name, cols in levels:
-        train.groupBy(*cols).agg(med.alias(f"m_{name}"), F.count(F.lit(1)).alias("n")) \
-            .where(F.col("n") >= min_support).drop("n").write.parquet(f"{out}/{name}")
-    train.agg(med.alias("m_all")).write.parquet(f"{out}/overall")
-    test = stays.where(F.col("EntryTime") >= ts_lit(split))
-    pred = test
-    for name, cols in levels:
-        pred = pred.join(spark.read.parquet(f"{out}/{name}"), cols, "left")
-    overall = spark.read.parquet(f"{out}/overall").first()["m_all"]
-    y_hat = F.coalesce("m_driver_hour", "m_driver", "m_lot", F.lit(overall))
-    return pred.select("EventID", F.exp(y_hat).alias("predicted_minutes"))
+    closed = t.parking_event.where(F.col("EntryTime").isNotNull() & F.col("ExitTime").isNotNull() & (F.col("ExitTime") > F.col("EntryTime")))
+    stays = attach_lot(closed, t.parking_spot, extra=("SpotType",)).select(
+        "EventID", "LotID", "SpotType", "DriverID", "EntryTime", F.hour("EntryTime").alias("hour"), iso_weekday("EntryTime").alias("weekday"),
+        F.log(seconds_between("EntryTime", "ExitTime") / 60.0).alias("y"), (F.pmod(F.xxhash64("EventID"), F.lit(5)) == 0).alias("held"))
+    stays.where(F.col("EntryTime") < ts_lit(split)).drop("EntryTime").write.parquet(f"{out}/training")
+    training = spark.read.parquet(f"{out}/training")
+    overall = training.agg(F.percentile_approx("y", 0.5, 10_000)).first()[0] or 0.0
+    training = training.withColumn("y", F.col("y") - F.lit(overall))
+
+    left, chosen, rest = list(_DURATION_FEATURES), [], training
+    error = rest.where("held").agg(F.avg(F.abs("y"))).first()[0] or 0.0
+    while left:
+        effects = _median_effects(rest.where(~F.col("held")), left)
+        judged = _per_feature(rest.where("held"), left).join(effects, ["name", "value"], "left")
+        errors = judged.groupBy("name").agg(F.avg(F.abs(F.col("y") - F.coalesce("effect", F.lit(0.0)))).alias("error")).collect()
+        best = min(errors, key=lambda r: (r.error, r.name), default=None)
+        if best is None or best.error >= error * (1 - min_gain):
+            break
+        error = best.error
+        left.remove(best.name)
+        chosen.append(best.name)
+        _median_effects(rest, [best.name]).write.parquet(f"{out}/effects/step={len(chosen)}")
+        rest = _less_effect(rest, spark.read.parquet(f"{out}/effects/step={len(chosen)}"), best.name)
+    spark.createDataFrame([(overall, ",".join(chosen))], "overall double, features string").write.parquet(f"{out}/model")
+
+    # Taking all effects off zero leaves minus their sum.
+    test = stays.where(F.col("EntryTime") >= ts_lit(split)).withColumn("y", F.lit(-overall))
+    for k, name in enumerate(chosen, 1):
+        test = _less_effect(test, spark.read.parquet(f"{out}/effects/step={k}"), name)
+    return test.select("EventID", F.exp(-F.col("y")).alias("predicted_minutes"))
 
 
 def lot_demand_forecast(spark: SparkSession, source: "str | Tables", train_end: str = "2025-12-01 00:00:00",
@@ -194,42 +226,66 @@ def spot_usage_clusters(spark: SparkSession, source: "str | Tables", k: int = 4,
     return model.transform(feats).select("SpotID", F.col("prediction").cast("int").alias("cluster"))
 
 
-def reading_anomalies(spark: SparkSession, source: "str | Tables", stuck_hours: float = 72.0,
-                      fee_z: float = 4.0) -> DataFrame:
-    """Anomaly scores for readings and stays, one row per finding.
+def _rarity(hits: Column, rows: Column, own_hits: Column, own_rows: Column, total: Row) -> Column:
+    """How rare hits are among a spot's other rows, in powers of ten.
+
+    ``own_hits`` and ``own_rows`` are those of the finding itself and are left out. All other rows of the table
+    (``total.hits``, ``total.rows``) count as two rows more, for spots that have few.
+    """
+    elsewhere = (F.lit(float(total.hits or 0)) - own_hits + 0.5) / (F.lit(float(total.rows or 0)) - own_rows + 1.0)
+    share = (hits - own_hits + 2 * elsewhere) / (rows - own_rows + 2)
+    return -F.log10(F.least(share, F.lit(1.0)))
+
+
+def reading_anomalies(spark: SparkSession, source: "str | Tables", rare_run: float = 4.0, rare_reading: float = 2.0,
+                      fee_z: float = 4.0, min_score: float = 1.0) -> DataFrame:
+    """Anomaly scores for readings and stays, one row per finding with a score of ``min_score`` or more.
 
-    * ``stuck_sensor``: a run of unchanged status lasting ``stuck_hours`` or
-      more; score = run hours / ``stuck_hours``.
-    * ``phantom_occupancy``: an 'Occupied' reading not covered by any stay of
-      the spot (entry <= reading <= exit, or still open); score 1.
+    * ``stuck_sensor``: a run of readings with one status that is too long for how often the spot's
+      status stays the same from one of its other readings to the next; score 1 for a chance of 1 in
+      10 ** ``rare_run``. The number of readings counts, not the time between them.
+    * ``phantom_occupancy``: an 'Occupied' reading outside every stay of the spot (entry <= reading <=
+      exit, or still open), at a spot where that is rare; score 1 for a share of 1 in 10 ** ``rare_reading``.
     * ``unusual_fee``: a stay whose fee lies more than ``fee_z`` standard
       deviations from its lot's mean fee; score = |z| / ``fee_z``.
 
     Columns: kind, SpotID, EventID (stays only), at, score, detail.
     """
     t = open_tables(spark, source)
-    runs = runs_of(t.availability_record)
-    hours = seconds_between("run_start", "run_end") / 3600.0
-    stuck = runs.where(hours >= F.lit(stuck_hours)).select(
-        F.lit("stuck_sensor").alias("kind"), "SpotID", F.lit(None).cast("bigint").alias("EventID"),
-        F.col("run_start").alias("at"), (hours / F.lit(stuck_hours)).alias("score"),
-        F.concat(F.lit("status "), F.coalesce("status", F.lit("?")), F.lit(" for "),
-                 F.format_number(hours, 1), F.lit(" h")).alias("detail"))
-    occ = t.availability_record.where(F.col("AvailabilityStatus") == "Occupied") \
-        .select("SpotID", "RecordTimestamp")
-    flagged = flag_stabbed(occ, "SpotID", "RecordTimestamp", "RecordTimestamp",
-                           t.parking_event, "SpotID", "EntryTime", "ExitTime", out="covered")
-    phantom = flagged.where(~F.col("covered")).select(
-        F.lit("phantom_occupancy").alias("kind"), "SpotID", F.lit(None).cast("bigint").alias("EventID"),
-        F.col("RecordTimestamp").alias("at"), F.lit(1.0).alias("score"),
+    out = fresh_path(spark, "anomalies")
+
+    def with_rates(rows: DataFrame, hits: Column, n: Column) -> tuple[DataFrame, Row]:
+        per_spot = rows.groupBy("SpotID").agg(F.sum(hits).alias("hits"), F.sum(n).alias("rows"))
+        total = per_spot.agg(F.sum("hits").alias("hits"), F.sum("rows").alias("rows")).first()
+        return rows.join(bounded_broadcast(per_spot, MAX_BROADCAST_SPOTS, counted=t.parking_spot), "SpotID"), total
+
+    runs_of(t.availability_record).write.parquet(f"{out}/runs")
+    # The steps of a run without a change, out of all steps from one reading to the next; the last reading's counts as half.
+    steps = F.col("readings") - 1
+    runs, total = with_rates(spark.read.parquet(f"{out}/runs"), steps, F.col("readings") - 0.5)
+    stuck = runs.select(
+        F.lit("stuck_sensor").alias("kind"), "SpotID", F.lit(None).cast("bigint").alias("EventID"), F.col("run_start").alias("at"),
+        (steps * _rarity(F.col("hits"), F.col("rows"), steps, steps, total) / F.lit(rare_run)).alias("score"),
+        F.concat(F.lit("status "), "status", F.lit(" in "), F.col("readings").cast("string"), F.lit(" readings on end")).alias("detail"))
+
+    occupied = t.availability_record.where(F.col("AvailabilityStatus") == "Occupied").select("SpotID", "RecordTimestamp")
+    flag_stabbed(occupied, "SpotID", "RecordTimestamp", "RecordTimestamp",
+                 t.parking_event, "SpotID", "EntryTime", "ExitTime", out="covered").write.parquet(f"{out}/occupied")
+    one = F.lit(1)
+    readings, total = with_rates(spark.read.parquet(f"{out}/occupied"), (~F.col("covered")).cast("int"), one)
+    phantom = readings.where(~F.col("covered")).select(
+        F.lit("phantom_occupancy").alias("kind"), "SpotID", F.lit(None).cast("bigint").alias("EventID"), F.col("RecordTimestamp").alias("at"),
+        (_rarity(F.col("hits"), F.col("rows"), one, one, total) / F.lit(rare_reading)).alias("score"),
         F.lit("occupied reading outside any recorded stay").alias("detail"))
+
     paid = attach_lot(t.parking_event.where(F.col("FeeCharged").isNotNull()), t.parking_spot) \
         .withColumn("fee", F.col("FeeCharged").cast("double"))
     stats = paid.groupBy("LotID").agg(F.avg("fee").alias("mu"), F.stddev_pop("fee").alias("sd"))
+    stats = bounded_broadcast(stats, MAX_BROADCAST_DIM, counted=t.parking_spot.select("LotID").distinct())
     z = (F.col("fee") - F.col("mu")) / F.col("sd")
     fees = paid.join(stats, "LotID").where((F.col("sd") > 0) & (F.abs(z) > F.lit(fee_z))).select(
         F.lit("unusual_fee").alias("kind"), "SpotID", "EventID", F.col("EntryTime").alias("at"),
         (F.abs(z) / F.lit(fee_z)).alias("score"),
         F.concat(F.lit("fee "), F.col("FeeCharged").cast("string"), F.lit(" vs lot mean "),
                  F.format_number("mu", 2)).alias("detail"))
-    return stuck.unionByName(phantom).unionByName(fees)
+    return stuck.unionByName(phantom).unionByName(fees).where((F.col("score") > 0) & (F.col("score") >= min_score))

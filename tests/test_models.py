@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
+import tempfile
 
 import duckdb
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from curbside.plans import models
+from curbside.sources.tables import STORED_TABLES, Tables
 
 
 @pytest.fixture(scope="module")
@@ -112,10 +116,59 @@ def test_reading_anomalies_find_planted_cases(spark):
                                                    "FeeCharged decimal(10,2), DriverID bigint, SpotID bigint"),
         parking_spot=spark.createDataFrame([(1, "Standard", None, 1), (2, "Standard", None, 1), (3, "Standard", None, 1)],
                                            "SpotID bigint, SpotType string, Status string, LotID bigint"))
-    got = models.reading_anomalies(spark, t).collect()
+    assert {(r.kind, r.SpotID) for r in models.reading_anomalies(spark, t).collect()} == {("stuck_sensor", 1), ("unusual_fee", 3)}
+    got = models.reading_anomalies(spark, t, min_score=0).collect()
     stuck = [(r.SpotID, r.at) for r in got if r.kind == "stuck_sensor"]
     phantom = sorted(r.at.hour for r in got if r.kind == "phantom_occupancy" and r.SpotID == 2)
     fees = [r.EventID for r in got if r.kind == "unusual_fee"]
     assert stuck == [(1, t0)]
     assert phantom == [7, 9, 11]
     assert fees == [999]
+
+
+def test_ordinary_readings_are_rarely_flagged_and_planted_ones_come_first(spark, mid):
+    """The given readings, and made-up ones: a sensor that stopped changing, and a spot whose stays explain all readings but one."""
+    t = Tables.at(spark, mid)
+    top = t.availability_record.agg(F.max("SpotID")).first()[0]
+    stuck, seen = top + 1, top + 2
+    t0 = dt.datetime(2025, 5, 1)
+    reads = [(stuck, t0 + dt.timedelta(hours=i), "Vacant" if i % 3 and i < 60 else "Occupied") for i in range(110)]
+    reads += [(seen, t0 + dt.timedelta(hours=i), "Occupied" if i % 2 else "Vacant") for i in range(600)]
+    stays = [(10**9 + i, t0 + dt.timedelta(hours=i - 0.5), t0 + dt.timedelta(hours=i + 0.5), None, 1, seen) for i in range(600) if i % 2 and i != 301]
+    stays.append((10**9 + 601, t0, t0 + dt.timedelta(hours=110), None, 1, stuck))
+    planted = Tables.of(spark, parking_spot=t.parking_spot,
+                        availability_record=t.availability_record.unionAll(spark.createDataFrame(reads, STORED_TABLES["availability_record"].schema)),
+                        parking_event=t.parking_event.unionAll(spark.createDataFrame(stays, STORED_TABLES["parking_event"].schema)))
+    got = models.reading_anomalies(spark, planted).collect()
+    first = {kind: max((r for r in got if r.kind == kind), key=lambda r: r.score) for kind in ("stuck_sensor", "phantom_occupancy")}
+    assert (first["stuck_sensor"].SpotID, first["stuck_sensor"].at) == (stuck, t0 + dt.timedelta(hours=60))
+    assert (first["phantom_occupancy"].SpotID, first["phantom_occupancy"].at) == (seen, t0 + dt.timedelta(hours=301))
+    ordinary = [r for r in got if r.SpotID not in (stuck, seen) and r.kind != "unusual_fee"]
+    assert len(ordinary) <= 0.001 * t.availability_record.count()
+
+
+DURATION_ERRORS = """
+  WITH e AS (SELECT EventID, LotID, SpotType, DriverID, hour(EntryTime) AS hr, isodow(EntryTime) AS wd, EntryTime < TIMESTAMP '2025-11-01' AS tr,
+                    ln(date_diff('microsecond', EntryTime, ExitTime) / 6e7) AS y FROM events JOIN parking_spot USING (SpotID) WHERE ExitTime > EntryTime),
+  p AS (SELECT e.*, median(y) FILTER (tr) OVER () AS m0, median(y) FILTER (tr) OVER (PARTITION BY LotID) AS m1,
+               median(y) FILTER (tr) OVER (PARTITION BY SpotType) AS m2, median(y) FILTER (tr) OVER (PARTITION BY DriverID) AS m3,
+               median(y) FILTER (tr) OVER (PARTITION BY hr) AS m4, median(y) FILTER (tr) OVER (PARTITION BY wd) AS m5 FROM e)
+  SELECT avg(abs(ln(predicted_minutes) - y)),
+         least(avg(abs(y - m0)), avg(abs(y - coalesce(m1, m0))), avg(abs(y - coalesce(m2, m0))), avg(abs(y - coalesce(m3, m0))), avg(abs(y - coalesce(m4, m0))), avg(abs(y - coalesce(m5, m0))))
+  FROM p JOIN got USING (EventID) WHERE NOT tr"""
+
+
+@pytest.mark.parametrize("feature", ["nothing", "SpotType", "weekday"])
+def test_stay_duration_model_follows_each_feature(spark, mid, duck, feature):
+    """As good as the best median by one feature, on the given stays and on stays whose length is made to follow one."""
+    length = {"nothing": "ExitTime", "SpotType": "EntryTime + to_minutes(20 * (1 + length(coalesce(SpotType, ''))))",
+              "weekday": "EntryTime + to_minutes(30 * isodow(EntryTime))"}[feature]
+    duck.execute(f"""CREATE OR REPLACE TABLE events AS SELECT EventID, EntryTime, {length} AS ExitTime, FeeCharged, DriverID, e.SpotID
+                     FROM parking_event e JOIN parking_spot s USING (SpotID) WHERE EntryTime IS NOT NULL AND ExitTime > EntryTime""")
+    folder = tempfile.mkdtemp(prefix="curbside-case-")
+    duck.execute(f"COPY events TO '{folder}/events.parquet'")
+    events = spark.read.schema(STORED_TABLES["parking_event"].schema).parquet(f"{folder}/events.parquet")
+    source = Tables.of(spark, parking_event=events, parking_spot=Tables.at(spark, mid).parking_spot)
+    duck.register("got", models.stay_duration_model(spark, source).toPandas())
+    error, best = duck.execute(DURATION_ERRORS).fetchall()[0]
+    assert error <= 1.02 * best + 1e-9
