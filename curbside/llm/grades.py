@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbside.llm.scratch import stored
+from curbside.llm.scratch import Scratch, stored
 from curbside.llm.text_arrays import TextBlock, owners, run_bounds, span_codes, text_blocks, word_bounds
 
 BUCKETS = 1 << 18
@@ -53,6 +53,11 @@ def _features(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return texts, keys % BUCKETS, weights / norms[texts] if len(texts) else weights
 
 
+def least_texts(fitted: int) -> float:
+    """How many of the fitted texts a bucket must be met in to carry weight."""
+    return min(LEAST_TEXTS, fitted / 10)
+
+
 class OrdinalModel:
     """Shared weights and ordered thresholds, fitted by stochastic gradient descent with adaptive steps."""
 
@@ -68,7 +73,7 @@ class OrdinalModel:
     def fit(self, rows: list[tuple[np.ndarray, np.ndarray]], grades: np.ndarray, seed: int = 1) -> "OrdinalModel":
         random = np.random.RandomState(seed)
         steps = np.full(BUCKETS, 1e-3)
-        known = np.bincount(np.concatenate([at for at, _ in rows]), minlength=BUCKETS) >= min(LEAST_TEXTS, len(rows) / 10)
+        known = np.bincount(np.concatenate([at for at, _ in rows]), minlength=BUCKETS) >= least_texts(len(rows))
         rows = [(at[known[at]], x[known[at]]) for at, x in rows]
         for epoch in range(EPOCHS):
             for i in random.permutation(len(rows)):
@@ -106,21 +111,42 @@ def fit_grades(rated: DataFrame) -> OrdinalModel | None:
         for batch in batches:
             for block in text_blocks(batch.column(0)):
                 texts, buckets, weights = _features(block)
-                cuts = np.searchsorted(texts, np.arange(1, block.rows.stop - block.rows.start))
                 part = batch.column(1).slice(block.rows.start, block.rows.stop - block.rows.start)
-                yield pa.RecordBatch.from_arrays(
-                    [part, pa.array(np.split(buckets, cuts), pa.list_(pa.int64())), pa.array(np.split(weights, cuts), pa.list_(pa.float64()))],
-                    ["grade", "buckets", "weights"])
-
-    chosen = (rated.where(F.col("text").isNotNull() & F.col("grade").isNotNull())
-              .select("text", F.col("grade").cast("int")).withColumn("order", F.xxhash64("text", "grade")))
-    described = chosen.select("text", "grade", "order")
-    described = described.orderBy("order").limit(FITTED_TEXTS).select("text", "grade")
-    found = described.mapInArrow(describe, "grade int, buckets array<long>, weights array<double>").toPandas()
-    if found["grade"].nunique() < 2:
+                yield _rated(part, np.searchsorted(texts, np.arange(len(part) + 1)), buckets, weights)
+
+    chosen = rated.where(F.col("text").isNotNull() & F.col("grade").isNotNull()).select("text", F.col("grade").cast("int"))
+    chosen = chosen.orderBy(F.xxhash64("text", "grade")).limit(FITTED_TEXTS)
+    with Scratch(rated.sparkSession) as scratch:
+        described = scratch.keep(chosen.mapInArrow(describe, _RATED))
+        # Most buckets are met in few texts and will carry no weight; they stay behind.
+        counts = described.select(F.explode("buckets").alias("bucket")).groupBy("bucket").count()
+        known = np.zeros(BUCKETS, bool)
+        known[[r.bucket for r in counts.where(F.col("count") >= least_texts(described.count())).select("bucket").toLocalIterator()]] = True
+        shared = rated.sparkSession.sparkContext.broadcast(known)
+
+        def keep_known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                buckets = np.asarray(batch.column(1).flatten())
+                kept = shared.value[buckets]
+                bounds = np.concatenate(([0], np.cumsum(batch.column(1).value_lengths())))
+                yield _rated(batch.column(0), np.concatenate(([0], np.cumsum(kept)))[bounds], buckets[kept], np.asarray(batch.column(2).flatten())[kept])
+
+        found = described.mapInArrow(keep_known, _RATED).toArrow().combine_chunks()
+    grades = found["grade"].to_numpy()
+    if len(np.unique(grades)) < 2:
         return None
-    rows = list(zip(found["buckets"].map(np.asarray), found["weights"].map(np.asarray)))
-    return OrdinalModel(int(found["grade"].max()) + 1).fit(rows, found["grade"].to_numpy())
+    bounds = np.cumsum(found["buckets"].combine_chunks().value_lengths())[:-1]
+    rows = list(zip(*(np.split(found[c].combine_chunks().flatten().to_numpy(), bounds) for c in ("buckets", "weights"))))
+    return OrdinalModel(int(grades.max()) + 1).fit(rows, grades)
+
+
+_RATED = "grade int, buckets array<int>, weights array<float>"
+
+
+def _rated(grades: pa.Array, bounds: np.ndarray, buckets: np.ndarray, weights: np.ndarray) -> pa.RecordBatch:
+    offsets = pa.array(bounds, pa.int32())
+    lists = [pa.ListArray.from_arrays(offsets, pa.array(x, kind)) for x, kind in ((buckets, pa.int32()), (weights.astype(np.float32), pa.float32()))]
+    return pa.RecordBatch.from_arrays([grades, *lists], ["grade", "buckets", "weights"])
 
 
 def graded(docs: DataFrame, rated: DataFrame) -> DataFrame:
