@@ -175,6 +175,15 @@ def graded(docs: DataFrame, rated: DataFrame) -> DataFrame:
     return stored(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(judge, GRADES), "grades")
 
 
+def rated_texts(docs: DataFrame, grades: DataFrame) -> DataFrame:
+    """(text, grade) of ``FITTED_TEXTS`` graded documents at most, chosen by a hash of their id.
+
+    Only the chosen ids and grades travel to the documents, so no other text is moved.
+    """
+    chosen = grades.select("doc_id", "grade").orderBy(F.xxhash64("doc_id"), "doc_id").limit(FITTED_TEXTS)
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "grade")
+
+
 def document_grades(labels: DataFrame) -> DataFrame:
     """(doc_id, grade) from ``quality`` and ``toxic``: 0 toxic, 1 neither toxic nor good, 2 good.
 

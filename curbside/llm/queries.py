@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from curbside.llm.fingerprints import compared_with_edits
 from curbside.llm.fuzzy_lines import repeated_lines
-from curbside.llm.grades import document_grades, graded
+from curbside.llm.grades import document_grades, graded, rated_texts
 from curbside.llm.jaccard import similar_documents
 from curbside.llm.lexical import ranked_documents
 from curbside.llm.nearest import nearest_neighbours
@@ -57,8 +57,7 @@ def ngram_jaccard_join(spark: SparkSession, folder: str) -> DataFrame:
 def quality_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Expected grade of every document, learned from the rated ones."""
     docs = _table(spark, folder, "documents")
-    grades = document_grades(_table(spark, folder, "labels"))
-    return graded(docs, docs.select("doc_id", "text").join(grades, "doc_id"))
+    return graded(docs, rated_texts(docs, document_grades(_table(spark, folder, "labels"))))
 
 
 def personal_data_scan(spark: SparkSession, folder: str) -> DataFrame:

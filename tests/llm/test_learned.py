@@ -5,7 +5,7 @@ import math
 import numpy as np
 from pyspark.sql import functions as F
 
-from curbside.llm.grades import document_grades, graded
+from curbside.llm.grades import document_grades, graded, rated_texts
 from curbside.llm.nearest import nearest_neighbours
 from tests.llm.samples import odd_documents, prose, table
 
@@ -67,7 +67,8 @@ def test_grades_of_odd_rows(spark):
     labels = spark.createDataFrame([(8, 1, 0), (8, 1, 1), (9, 0, 0), (18, 1, 0), (None, 1, 1), (10, None, 0)], "doc_id long, quality int, toxic int")
     grades = document_grades(labels)
     assert {tuple(r) for r in grades.collect()} == {(8, 0), (9, 1), (18, 2)}
-    rated = docs.select("doc_id", "text").join(grades, "doc_id")
+    rated = rated_texts(docs, grades)
+    assert rated.count() == docs.join(grades, "doc_id").count()
     assert graded(docs, rated).count() == docs.count()
     unknown = graded(docs, rated.limit(0)).collect()
     assert len(unknown) == docs.count() and all(r.expected_grade is None and r.kept for r in unknown)
