@@ -199,6 +199,11 @@ def spot_profiles(t: Tables) -> DataFrame:
     return per.select("SpotID", *[F.coalesce(F.col(str(h)), F.col("overall")).alias(f"h{h:02d}") for h in range(24)])
 
 
+# Centres that move less than this have settled: sums that arrive in another order differ by less,
+# and a spot that changes its cluster moves them by more.
+SETTLED = 1e-10
+
+
 def spot_usage_clusters(spark: SparkSession, source: "str | Tables", k: int = 4, restarts: int = 10,
                         seed: int = 17, model_dir: str | None = None) -> DataFrame:
     """Spots grouped into ``k`` usage patterns by k-means on their hourly vacancy profiles.
@@ -216,7 +221,7 @@ def spot_usage_clusters(spark: SparkSession, source: "str | Tables", k: int = 4,
     best = None
     for i in range(restarts):
         most = 200
-        while (model := KMeans(k=k, seed=seed + i, maxIter=most, tol=0.0, initMode="k-means||").fit(feats)).summary.numIter >= most:
+        while (model := KMeans(k=k, seed=seed + i, maxIter=most, tol=SETTLED, initMode="k-means||").fit(feats)).summary.numIter >= most:
             most *= 4
         cost = model.summary.trainingCost
         if best is None or cost < best[0]:

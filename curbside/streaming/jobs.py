@@ -11,14 +11,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbside.functions.feed_text import amount, feed_spot_id, feed_time
 from curbside.functions.time import hour_start, seconds_between, ts_lit, window_start
 from curbside.operators.joins import spot_keys
 from curbside.operators.keys import keep_first
-from curbside.operators.sequences import running
+from curbside.operators.sequences import previous_values, running
 from curbside.sources.tables import FEED_COLUMNS, Tables, open_tables
 from curbside.streaming.feed import BatchFolders, greatest_time_before, run_feed_stream, with_lateness
 
@@ -235,10 +235,9 @@ _SILENCE_SCHEMA = "SpotID bigint, silent_from timestamp_ntz, silent_until timest
 
 
 def _gaps(times: DataFrame, gap_seconds: int) -> DataFrame:
-    w = Window.partitionBy("SpotID").orderBy("t")
-    g = times.withColumn("prev", F.lag("t").over(w))
-    return g.where(seconds_between("prev", "t") > F.lit(gap_seconds)) \
-        .select("SpotID", F.col("prev").alias("silent_from"), F.col("t").alias("silent_until"))
+    g = previous_values(times.withColumn("day", F.to_date("t")), ["SpotID"], ["t"], ["t"], "day")
+    return g.where(seconds_between("prev_t", "t") > F.lit(gap_seconds)) \
+        .select("SpotID", F.col("prev_t").alias("silent_from"), F.col("t").alias("silent_until"))
 
 
 def stream_silent_spots(spark: SparkSession, source: "str | Tables", out_dir: str | None = None,
