@@ -4,7 +4,7 @@ clusters, and anomaly scores.
 Models are small tables of effects fitted with grouped aggregations (or
 Spark ML's distributed k-means), stored as Parquet below ``model_dir`` (a
 new folder below the work folder when not given), and applied with joins.
-Nothing is collected to the driver except k-means centres.
+Only k-means centres and a few totals are collected to the driver.
 """
 
 from __future__ import annotations
