@@ -5,6 +5,7 @@ import math
 import numpy as np
 from pyspark.sql import functions as F
 
+from curbside.llm import nearest
 from curbside.llm.grades import document_grades, graded, rated_texts
 from curbside.llm.nearest import nearest_neighbours
 from tests.llm.samples import odd_documents, prose, table
@@ -34,6 +35,27 @@ def test_recall_against_all_vectors(spark, data_root):
     assert hits >= 0.9 * total
 
 
+def test_leaves_grow_with_the_table(spark, monkeypatch):
+    """Full leaves are split again, and leaves too large for a part are searched in several."""
+    pick = np.random.RandomState(3)
+    centres = pick.normal(size=(40, 8))
+    vectors = centres[pick.randint(0, 40, 4000)] + 0.1 * pick.normal(size=(4000, 8))
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    for name, value in (("FITTED_VECTORS", 300), ("LEAF_ROWS", 20), ("PART_VECTORS", 30), ("PART_QUERIES", 16)):
+        monkeypatch.setattr(nearest, name, value)
+    tree = nearest._fitted_tree(df, 4000)
+    sizes = np.bincount(tree.file(vectors), minlength=tree.leaves)
+    assert tree.leaves > 100 and sizes.max() <= 80
+    first, blocks = nearest._parts(sizes)
+    assert blocks.max() > 1 and (np.diff(first) >= 0).all()
+    hits = 0
+    for q, near in search(df).items():
+        scores = vectors @ vectors[q]
+        scores[q] = -np.inf
+        hits += len(set(np.argsort(-scores)[:20]) & {i for i, _, _ in near})
+    assert hits >= 0.9 * 20 * 200
+
+
 def test_odd_vectors(spark):
     rows = [(0, [1.0, 0.0]), (1, [0.5, 0.5]), (2, [0.5, -0.5]), (3, None), (4, [0.0, 0.0]), (5, [float("nan"), 1.0]), (6, [float("inf"), 1.0]),
             (7, [None, 1.0]), (8, []), (None, [1.0, 1.0]), (1, [0.5, 0.5]), (20, [0.0, 1.0]), (40, None)]
