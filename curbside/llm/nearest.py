@@ -203,10 +203,11 @@ def _fitted_tree(vectors: DataFrame, rows: int) -> Tree:
     tree = Tree(_matrix(sample.column("embedding")), max(LEAF_VECTORS, leaf_rows * len(sample) // rows))
     while rows > FITTED_VECTORS:
         filed = _filed(vectors, tree)
-        full = filed.groupBy("leaf").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 4 * leaf_rows)
-        full = vectors.sparkSession.createDataFrame(full.toArrow().to_pandas(), "leaf long, n long")
-        drawn = F.pmod(F.xxhash64("vec_id", F.lit(2)), F.lit(1 << 30)) * F.col("n") < F.lit(FITTED_VECTORS) * (1 << 30)
-        found = filed.join(F.broadcast(full), "leaf").where(drawn).groupBy("leaf").applyInArrow(subtree, "leaf long, tree binary")
+        full = filed.groupBy("leaf").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 4 * leaf_rows).toArrow()
+        if not len(full):
+            break
+        drawn = F.pmod(F.xxhash64("vec_id", F.lit(2)), F.lit(1 << 30)) / (1 << 30) * F.col("n") < FITTED_VECTORS
+        found = filed.join(F.broadcast(vectors.sparkSession.createDataFrame(full)), "leaf").where(drawn).groupBy("leaf").applyInArrow(subtree, "leaf long, tree binary")
         split = {r.leaf: t for r in found.toLocalIterator() if (t := pickle.loads(r.tree)).leaves > 1}
         if not split:
             break
