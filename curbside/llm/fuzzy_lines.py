@@ -135,13 +135,15 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` without the lines that ``repeated_lines`` finds; documents left without any word are dropped.
 
-    All columns stay, and ``n_chars`` follows the text if it exists.
+    All columns stay, whatever their names, and ``n_chars`` follows the text if it exists. Rows without a repeated
+    line stay as they are, null and empty texts among them; an empty table stays empty.
     """
-    gone = repeated_lines(docs).groupBy(F.col("doc_id").alias("of_doc")).agg(F.collect_set("line_no").alias("gone_lines"))
-    joined = docs.join(gone, docs["doc_id"].cast("long") == gone["of_doc"], "left")
-    kept = F.array_join(F.filter(F.split("text", "\n", -1), lambda line, i: ~F.array_contains("gone_lines", i)), "\n")
-    changed = F.col("gone_lines").isNotNull()
+    gone = repeated_lines(docs).groupBy(F.col("doc_id").alias("of_doc")).agg(F.collect_set("line_no").alias("gone"))
+    joined = docs.select(F.col("doc_id").cast("long").alias("doc"), "text", F.struct("*").alias("row")).join(gone, F.col("doc") == F.col("of_doc"), "left")
+    kept = F.array_join(F.filter(F.split("text", "\n", -1), lambda line, i: ~F.array_contains("gone", i)), "\n")
+    changed = F.col("gone").isNotNull()
     out = joined.withColumn("text", F.when(changed, kept).otherwise(F.col("text"))).where(~changed | F.col("text").rlike("\\S"))
+    new = {"text": F.col("text")}
     if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.when(changed, F.length("text")).otherwise(F.col("n_chars")).cast("long"))
-    return out.select(docs.columns)
+        new["n_chars"] = F.when(changed, F.length("text")).otherwise(F.col("row.n_chars")).cast("long")
+    return out.select(*(new.get(c, F.col("row")[c]).alias(c) for c in docs.columns))

@@ -35,10 +35,11 @@ _CANDIDATE = f"(?<![{_TOKEN}])(?=[A-Za-z+/_=-]*+[0-9])(?=[0-9+/_=-]*+[A-Za-z])[{
 _PART = f"(?<![A-Za-z0-9])(?=[A-Za-z]*+[0-9])(?=[0-9]*+[A-Za-z])[A-Za-z0-9]{{{WINDOW},}}+"
 
 # Strings that look random but are no secrets: UUIDs, documented sample keys, alphabets, dates with words.
+# A sample word or alphabet counts only where it touches other letters or digits, not as a folder or name beside a key.
 ALLOWED = (
     "^[0-9A-Fa-f]{8}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{12}$",
-    "EXAMPLE",
-    "(?i)abcdefghij|0123456789|1234567890",
+    "[A-Za-z0-9]EXAMPLE|EXAMPLE[A-Za-z0-9]",
+    "(?i)[a-z0-9](?:abcdefghij|0123456789|1234567890)|(?:abcdefghij|0123456789|1234567890)[a-z0-9]",
     "^[0-9]{4}[-/][0-9]{2}[-/][0-9]{2}[A-Za-z/_-]*$",
 )
 
@@ -84,7 +85,14 @@ def random_strings(text: Column, allowed: tuple[str, ...] = ALLOWED) -> Column:
 
     A string has at least one letter and one digit. Each long part without signs
     is judged by its own class, so a prefix such as ``key-`` does not hide a key.
+    Allowed patterns, too, are matched with the part that is judged.
     """
+    def permitted(judged: Column) -> Column:
+        found = F.lit(False)
+        for pattern in allowed:
+            found = found | judged.rlike(pattern)
+        return found
+
     def random_part(part: Column) -> Column:
         one_case = part.rlike("^(?:[0-9a-z]+|[0-9A-Z]+)$")
         return F.when(part.rlike("^[0-9a-fA-F]+$"), highest_entropy(F.lower(part), _HEX_SET) >= HEX_BITS).otherwise(
@@ -96,11 +104,8 @@ def random_strings(text: Column, allowed: tuple[str, ...] = ALLOWED) -> Column:
         return found.rlike("[+/_=-]") & (highest_entropy(found, _MIXED_SET) >= F.when(base64, BASE64_BITS).otherwise(MIXED_BITS))
 
     def suspicious(s: Column) -> Column:
-        permitted = F.lit(False)
-        for pattern in allowed:
-            permitted = permitted | s["found"].rlike(pattern)
         parts = F.regexp_extract_all(s["found"], F.lit(_PART), F.lit(0))
-        return ~permitted & (F.exists(parts, random_part) | random_whole(s["found"]))
+        return F.exists(parts, lambda p: ~permitted(p) & random_part(p)) | (~permitted(s["found"]) & random_whole(s["found"]))
 
     return F.filter(spans(text, _CANDIDATE, "entropy", 3), suspicious)
 
@@ -126,8 +131,14 @@ def secret_report(docs: DataFrame) -> DataFrame:
 
 
 def without_secrets(docs: DataFrame) -> DataFrame:
-    """``docs`` with every secret in ``text`` replaced by its kind in brackets; ``n_chars`` follows if it exists."""
-    clean = secret_spans(docs.select(*docs.columns)).withColumn("text", blanked(F.col("text"), F.col("secrets")))
+    """``docs`` with every secret in ``text`` replaced by its kind in brackets; ``n_chars`` follows if it exists.
+
+    Every row stays, repeated ones too, with all its columns whatever their names. Null and empty texts
+    stay as they are, and an empty table stays empty.
+    """
+    found = secret_spans(docs.select("text", F.struct("*").alias("row")))
+    found = found.select("row", F.size("secrets").alias("n"), blanked(F.col("text"), F.col("secrets")).alias("text"))
+    new = {"text": F.col("text")}
     if "n_chars" in docs.columns:
-        clean = clean.withColumn("n_chars", F.when(F.size("secrets") > 0, F.length("text")).otherwise(F.col("n_chars")).cast("long"))
-    return clean.select(docs.columns)
+        new["n_chars"] = F.when(F.col("n") > 0, F.length("text")).otherwise(F.col("row.n_chars")).cast("long")
+    return found.select(*(new.get(c, F.col("row")[c]).alias(c) for c in docs.columns))

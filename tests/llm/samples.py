@@ -36,6 +36,7 @@ def odd_documents(spark: SparkSession) -> DataFrame:
     rows = [(i, t, None if i % 7 == 0 else "en", None, None) for i, t in enumerate(ODD_TEXTS)]
     rows += [rows[8], rows[8], (8, prose(5, 40), "fr", "made", 1), (None, prose(1, 60), "en", "made", 2), (None, None, None, None, None)]
     df = spark.createDataFrame(rows, DOCUMENTS)
-    for name in ("n", "id", "node", "group", "kept", "start", "row", "line", "hash", "component", "known", "n_words", "score", "first"):
+    for name in ("n", "id", "node", "group", "kept", "start", "row", "line", "hash", "component", "known", "n_words", "score", "first",
+                 "gone", "gone_lines", "of_doc", "doc", "secrets", "known_secrets"):
         df = df.selectExpr("*", f"'other' AS `{name}`")
     return df

@@ -1,12 +1,13 @@
 """Repeated passages and repeated lines: plain comparisons and planted cases."""
 
+import itertools
 import re
 
 import xxhash
 
 from curbside.llm.fuzzy_lines import repeated_lines, without_repeated_lines
 from curbside.llm.repeated_passages import repeated_passages
-from tests.llm.samples import odd_documents, prose, table
+from tests.llm.samples import ODD_TEXTS, odd_documents, prose, table
 
 
 def test_shared_passage_is_found_at_its_place(spark):
@@ -24,6 +25,43 @@ def test_short_shared_phrases_stay(spark):
     assert repeated_passages(table(spark, texts)).isEmpty()
 
 
+def plain_passages(texts):
+    units = []
+    for doc, text in enumerate(texts):
+        words, here = [(m.start(), m.end(), m[0]) for m in re.finditer(r"[^\x20\x09-\x0D]+", text or "")], []
+        for k, (start, end, word) in enumerate(words):
+            if not k or "\n" in text[words[k - 1][1]:start] or words[k - 1][2][-1] in ".!?":
+                here.append([start, end, []])
+            here[-1][1] = end
+            here[-1][2].append(re.sub("[A-Z]", lambda m: m[0].lower(), word))
+        units.append(here)
+    first, out = {}, set()
+    for doc, here in enumerate(units):
+        kept = [first.setdefault(tuple(words), (doc, k)) for k, (_, _, words) in enumerate(here)]
+        run = []
+        for k in range(len(here) + 1):
+            if k < len(here) and kept[k] != (doc, k):
+                run.append(k)
+                continue
+            if sum(len(here[i][2]) for i in run) >= 25:
+                for source, same in itertools.groupby(run, lambda i: kept[i][0]):
+                    same = list(same)
+                    out.add((doc, here[same[0]][0], here[same[-1]][1], sum(len(here[i][2]) for i in same), source))
+            run = []
+    return out
+
+
+def test_passages_equal_a_plain_search(spark, small):
+    """New words between repeated ones stay, and each passage names the document that has it first."""
+    one, two = " ".join(prose(1, 30, 30).split()), " ".join(prose(2, 30, 30).split())
+    texts = [one, two, f"{one} Pay 900. {one}", f"{one} {two}\nOk. {two}", f"New. {one.upper()}", "Ok. Ok. Ok.", None, "", *ODD_TEXTS]
+    stored = [r.text for r in spark.read.parquet(f"{small}/documents.parquet").orderBy("doc_id").select("text").collect()]
+    for some in (texts, stored):
+        docs = table(spark, some)
+        found = {tuple(r) for r in repeated_passages(docs).select("doc_id", "start", "end", "n_words", "kept_doc_id").collect()}
+        assert found == plain_passages(some) and found
+
+
 def normal(line):
     return re.sub(r"[\W\d_]+", " ", line.lower()).strip()
 
