@@ -140,7 +140,8 @@ def normalize_feed(spark: SparkSession, source: "str | Tables", staging_dir: str
     return spark.createDataFrame(counts, schema)
 
 
-def _hour_repair_columns(feed: DataFrame) -> tuple:
+def hour_repair_columns() -> tuple:
+    """Of a raw feed row: the reading time, the hour of a bare-hour entry, and the full entry and exit times made from both."""
     parsed = F.when(F.col("Timestamp").rlike(DATETIME_PATTERN), F.col("Timestamp").try_cast("timestamp_ntz"))
     day = F.to_date(parsed).cast("timestamp_ntz")
     entry_h, exit_h = bare_hour("Entry_Time"), bare_hour("Exit_Time")
@@ -158,14 +159,14 @@ def repair_feed_hours(spark: SparkSession, source: "str | Tables") -> DataFrame:
     not a bare hour get a NULL exit. Returns (row_ord, repaired_entry, repaired_exit).
     """
     feed = open_tables(spark, source).parking_feed
-    parsed, entry_h, entry, exit_ = _hour_repair_columns(feed)
+    parsed, entry_h, entry, exit_ = hour_repair_columns()
     return feed.where(entry_h.isNotNull() & parsed.isNotNull()).select(
         "row_ord", entry.alias("repaired_entry"), exit_.alias("repaired_exit"))
 
 
 def apply_hour_repair(feed: DataFrame) -> DataFrame:
     """Replace bare-hour Entry_Time / Exit_Time text with repaired date-time text."""
-    parsed, entry_h, entry, exit_ = _hour_repair_columns(feed)
+    parsed, entry_h, entry, exit_ = hour_repair_columns()
     fmt = "yyyy-MM-dd HH:mm:ss"
     fixable = entry_h.isNotNull() & parsed.isNotNull()
     exit_fixable = fixable & bare_hour("Exit_Time").isNotNull()
