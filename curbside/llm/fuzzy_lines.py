@@ -6,17 +6,23 @@ bits agree in two of five blocks of bits, so lines are joined on every pair of
 blocks and then compared by edit distance. Lines connected this way are one
 group, of which the earliest occurrence stays.
 
-Only DataFrame functions run. Equal lines are counted once, before any join. In
-a large bucket every line is first compared with the bucket's smallest; only
-lines that are then still in different groups are compared with each other.
+Equal lines are counted once, before any join. In a large bucket every line is
+first compared with the bucket's smallest; only lines that are then still in
+different groups are compared with each other. Long lines of one language have
+similar hashes whatever they say, so only pairs whose lengths allow the edit
+distance leave the buckets.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from curbside.llm.components import connected_components
 from curbside.llm.scratch import Scratch, stored
@@ -28,6 +34,8 @@ EDITS_PERCENT = 10
 MAX_BROADCAST_IDS = 1_000_000
 
 _ENOUGH_WORDS = f"^[^ ]++(?: [^ ]++){{{MIN_WORDS - 1}}}"
+_HASHES_AT_ONCE = 1 << 15
+_COUNTERS = np.uint64(0x0001000100010001)
 _BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))
 
 
@@ -40,22 +48,42 @@ def letters_only(text: Column) -> Column:
 def with_simhash(lines: DataFrame, words: str) -> DataFrame:
     """``lines`` with ``sim`` in place of the array ``words``: 64 bits, each set if more than half of the words' hashes have it set.
 
-    Every word becomes a row, and the rows of a line are summed again before they
-    leave the task. A sum holds two counters, one in each half of a long integer.
+    Every line has at least one word.
     """
-    ones = F.lit((1 << 32) + 1)
-    counts = {f"ones_{k}": F.sum(F.shiftrightunsigned("word_hash", k).bitwiseAND(ones)) for k in range(32)}
     kept = [c for c in lines.columns if c != words]
-    by_word = (lines.withColumn("line_id", F.monotonically_increasing_id()).select("line_id", *kept, F.explode(words).alias("word"))
-               .select("line_id", *kept, F.xxhash64("word").alias("word_hash")))
-    summed = by_word.groupBy("line_id", *kept).agg(F.count(F.lit(1)).alias("words"), *(c.alias(n) for n, c in counts.items()))
-    # Added to both counters at once, this sets bit 30 of those over half of the words.
-    summed = summed.withColumn("rest", ((1 << 30) - 1 - F.shiftright("words", 1)) * ones)
-    sim = F.lit(0).cast("long")
-    for k, name in enumerate(counts):
-        over = (F.col(name) + F.col("rest")).bitwiseAND(ones * (1 << 30))
-        sim = sim.bitwiseOR(F.shiftrightunsigned(over, 30 - k) if k <= 30 else F.shiftleft(over, k - 30))
-    return summed.select(*kept, sim.alias("sim"))
+    schema = T.StructType([*(lines.schema[c] for c in kept), T.StructField("sim", T.LongType())])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes = batch.column(len(kept))
+            ends = np.cumsum(hashes.value_lengths().to_numpy())
+            sims = _majorities(hashes.flatten().to_numpy(), ends)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:len(kept)], pa.array(sims)], schema.names)
+
+    return lines.select(*kept, F.transform(words, lambda word: F.xxhash64(word)).alias(words)).mapInArrow(add, schema)
+
+
+def _majorities(hashes: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The bits that more than half of each run of ``hashes`` have set; runs end before ``ends``.
+
+    A sum holds four counters of 16 bits, so runs too long for these are counted bit by bit.
+    """
+    hashes, out, first, begin = hashes.view(np.uint64), np.zeros(len(ends), np.uint64), 0, 0
+    while first < len(ends):
+        last = max(first + 1, int(np.searchsorted(ends, begin + _HASHES_AT_ONCE, "right")))
+        some = hashes[begin:ends[last - 1]]
+        if last == first + 1 and len(some) >= 1 << 16:
+            over = [2 * np.count_nonzero(some & np.uint64(1 << k)) > len(some) for k in range(64)]
+            out[first] = sum(1 << k for k in range(64) if over[k])
+        else:
+            starts = np.concatenate(([begin], ends[first:last - 1]))
+            # Added to all four counters, this sets the highest bit of those over half of the run.
+            rest = (np.uint64(0x7FFF) - ((ends[first:last] - starts) // 2).astype(np.uint64)) * _COUNTERS
+            for k in map(np.uint64, range(16)):
+                counts = np.add.reduceat((some >> k) & _COUNTERS, starts - begin)
+                out[first:last] |= (((counts + rest) >> np.uint64(15)) & _COUNTERS) << k
+        first, begin = last, ends[last - 1]
+    return out.view(np.int64)
 
 
 def _bucket_keys(sim: Column) -> Column:
@@ -66,6 +94,18 @@ def _bucket_keys(sim: Column) -> Column:
                      for k, (a, b) in enumerate(combinations(_BLOCKS, 2))))
 
 
+def _allowed(size_a: Column, size_b: Column) -> Column:
+    """Edits that two lines of these lengths may be apart."""
+    return F.floor(F.greatest(size_a, size_b) * EDITS_PERCENT / 100).cast("int")
+
+
+def _comparable(a: str, b: str) -> Column:
+    """True if the hashes of two lines are close enough and their lengths differ by no more than the allowed edits."""
+    size_a, size_b = F.col(f"{a}.size"), F.col(f"{b}.size")
+    close = F.bit_count(F.col(f"{a}.sim").bitwiseXOR(F.col(f"{b}.sim"))) <= BITS_APART
+    return close & (F.abs(size_a - size_b) <= _allowed(size_a, size_b))
+
+
 def _near(pairs: DataFrame, lines: DataFrame, docs: DataFrame, scratch: Scratch) -> DataFrame:
     """The pairs of line ids (``a``, ``b``) that are within the allowed edits; their texts are read again."""
     pairs = scratch.keep(pairs.select("a", "b").distinct())
@@ -77,11 +117,9 @@ def _near(pairs: DataFrame, lines: DataFrame, docs: DataFrame, scratch: Scratch)
     texts = scratch.keep(needed.join(texts, ["doc_id", "line_no"]).select("id", F.trim(letters_only(F.col("line"))).alias("line")))
     both = (pairs.join(texts.select(F.col("id").alias("a"), F.col("line").alias("line_a")), "a")
             .join(texts.select(F.col("id").alias("b"), F.col("line").alias("line_b")), "b"))
-    longer = F.greatest(F.length("line_a"), F.length("line_b"))
-    both = both.withColumn("allowed", F.floor(longer * EDITS_PERCENT / 100).cast("int"))
-    close = F.abs(F.length("line_a") - F.length("line_b")) <= F.col("allowed")
+    both = both.withColumn("allowed", _allowed(F.length("line_a"), F.length("line_b")))
     # Beyond the allowed edits the comparison stops and gives -1.
-    return scratch.keep(both.where(close & (F.expr("levenshtein(line_a, line_b, allowed)") >= 0)).select("a", "b"))
+    return scratch.keep(both.where(F.expr("levenshtein(line_a, line_b, allowed)") >= 0).select("a", "b"))
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -97,30 +135,31 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         split = docs.select(F.col("doc_id").cast("long"), F.posexplode(F.split(letters_only(F.col("text")), "\n", -1)).alias("line_no", "line"))
         split = split.select("doc_id", "line_no", F.trim("line").alias("line"))
         hashed = split.where(F.col("line").rlike(_ENOUGH_WORDS)).select(
-            "doc_id", "line_no", F.xxhash64("line").alias("hash"), F.xxhash64(F.lit(1), "line").alias("hash_2"), F.split("line", " ").alias("words"))
+            "doc_id", "line_no", F.xxhash64("line").alias("hash"), F.xxhash64(F.lit(1), "line").alias("hash_2"),
+            F.length("line").alias("size"), F.split("line", " ").alias("words"))
         occurrences = scratch.keep(with_simhash(hashed, "words"))
         same = ["hash", "hash_2"]
         lines = occurrences.groupBy(*same).agg(
-            F.min(F.struct("doc_id", "line_no")).alias("first"), F.max("sim").alias("sim"), F.count(F.lit(1)).alias("n"))
+            F.min(F.struct("doc_id", "line_no")).alias("first"), F.max("sim").alias("sim"), F.max("size").alias("size"), F.count(F.lit(1)).alias("n"))
         lines = scratch.keep(lines.withColumn("id", F.monotonically_increasing_id()))
 
-        keyed = lines.select("id", "sim", F.explode(_bucket_keys(F.col("sim"))).alias("key"))
-        shared = scratch.keep(keyed.groupBy("key").agg(F.min(F.struct("id", "sim")).alias("least"), F.count(F.lit(1)).alias("n"))
-                              .where(F.col("n") > 1).drop("n"))
-        keyed = scratch.keep(keyed.join(shared, "key"))
-        apart = lambda x, y: F.bit_count(F.col(x).bitwiseXOR(F.col(y))) <= BITS_APART
-        starred = keyed.where((F.col("id") != F.col("least.id")) & apart("sim", "least.sim"))
-        near = _near(starred.select(F.col("id").alias("a"), F.col("least.id").alias("b")), lines, docs, scratch)
+        in_bucket = Window.partitionBy("key")
+        keyed = lines.select(F.struct("id", "sim", "size").alias("line"), F.explode(_bucket_keys(F.col("sim"))).alias("key"))
+        keyed = keyed.withColumns({"least": F.min("line").over(in_bucket), "n": F.count(F.lit(1)).over(in_bucket)})
+        # Pairs with the smallest line are settled first, so buckets of two are done then.
+        keyed = scratch.keep(keyed.where((F.col("n") > 1) & (F.col("line.id") != F.col("least.id"))))
+        starred = keyed.where(_comparable("line", "least"))
+        near = _near(starred.select(F.col("line.id").alias("a"), F.col("least.id").alias("b")), lines, docs, scratch)
 
         groups = connected_components(near, scratch)
-        placed = keyed.select("key", "id", "sim", F.col("least.id").alias("least")).join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        # Pairs with the smallest line are settled, so buckets of two are done.
-        placed = scratch.keep(placed.where(F.col("id") != F.col("least")))
-        mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
-        open_lines = placed.join(mixed, "key")
-        other = open_lines.select("key", F.col("id").alias("b"), F.col("sim").alias("sim_b"), F.col("component").alias("component_b"))
-        across = open_lines.join(other, "key").where((F.col("component") < F.col("component_b")) & apart("sim", "sim_b"))
-        more = _near(across.select(F.col("id").alias("a"), "b"), lines, docs, scratch)
+        placed = (keyed.where("n > 2").select("key", "line", F.col("line.id").alias("id")).join(groups, "id", "left")
+                  .select("key", "line", F.coalesce("component", "id").alias("component")))
+        mixed = (placed.withColumns({"low": F.min("component").over(in_bucket), "high": F.max("component").over(in_bucket)})
+                 .where("low < high").select("key", "line", "component"))
+        other = mixed.select("key", F.col("line").alias("other"), F.col("component").alias("component_b"))
+        across = (mixed.join(other, "key").where((F.col("component") < F.col("component_b")) & _comparable("line", "other"))
+                  .select(F.col("line.id").alias("a"), F.col("other.id").alias("b")))
+        more = _near(across, lines, docs, scratch)
 
         groups = scratch.keep(connected_components(near.union(more), scratch))
         grouped = scratch.keep(lines.join(groups, "id", "left").where((F.col("n") > 1) | F.col("component").isNotNull())

@@ -3,8 +3,10 @@
 import itertools
 import re
 
+import numpy as np
 import xxhash
 
+from curbside.llm import fuzzy_lines
 from curbside.llm.fuzzy_lines import repeated_lines, without_repeated_lines
 from curbside.llm.repeated_passages import repeated_passages
 from tests.llm.samples import ODD_TEXTS, odd_documents, prose, table
@@ -103,6 +105,30 @@ def test_lines_equal_a_comparison_of_all_pairs(spark):
     assert found == plain_repeats(texts) and len(found) > 40
 
 
+def test_lines_of_other_lengths_are_not_paired(spark, monkeypatch):
+    """A frequent word gives many lines one hash; only those of similar length are compared by edits."""
+    compared = []
+
+    def near(pairs, *rest):
+        compared.extend(pairs.collect())
+        return compare(pairs, *rest)
+
+    compare = fuzzy_lines._near
+    monkeypatch.setattr(fuzzy_lines, "_near", near)
+    texts = [" ".join(["the"] * n + prose(n, 3).split()) for n in (10, 20, 40, 80, 160)]
+    texts.append(texts[4] + " the")
+    found = {tuple(r) for r in repeated_lines(table(spark, texts)).collect()}
+    assert found == plain_repeats(texts) == {(5, 0, 4, 0)}
+    assert len({frozenset(p) for p in compared}) == 1
+
+
+def test_majorities_of_short_and_very_long_runs():
+    hashes = np.random.RandomState(3).randint(-2**63, 2**63 - 1, 70_200, dtype=np.int64)
+    ends = np.array([1, 3, 100, 70_100, 70_200])
+    for sim, run in zip(fuzzy_lines._majorities(hashes, ends), np.split(hashes, ends[:-1])):
+        assert all((int(sim) >> k & 1) == (2 * np.count_nonzero(run >> k & 1) > len(run)) for k in range(64))
+
+
 def test_text_without_repeated_lines(spark):
     line = "this very line is in many texts of this table"
     docs = table(spark, [f"{prose(1, 24)}\n{line}", f"{line}\n{prose(2, 24)}", line, None, ""])
