@@ -1,5 +1,6 @@
 """Text statistics and perplexity bands against a plain count, and on planted nonsense."""
 
+import math
 import random
 import re
 from collections import Counter
@@ -89,3 +90,45 @@ def test_sequences_of_distinct_sentences_are_counted(spark, monkeypatch):
     with Scratch(spark) as scratch:
         found = {(r.lang, r.seq): r.n for r in quality.sequence_counts(table(spark, texts, langs), scratch).where("size = 5").collect()}
     assert found == expected
+
+
+def plain_probabilities(counts):
+    """Modified Kneser-Ney probabilities of one language's sequences, from {(size, seq): n}."""
+    taken = {}
+    for size in range(1, 6):
+        n = [sum(1 for (s, _), c in counts.items() if s == size and c == k) for k in range(5)]
+        y = n[1] / (n[1] + 2 * n[2]) if n[1] else 0
+        taken[size] = [min(max(k - (k + 1) * y * n[k + 1] / n[k], 0.05), k - 0.05) for k in (1, 2, 3)] if n[1] and n[2] and n[3] else [0.5] * 3
+    total, rest = Counter(), Counter()
+    for (size, seq), n in counts.items():
+        total[size, seq >> 12] += n
+        rest[size, seq >> 12] += taken[size][min(n, 3) - 1]
+
+    def probability(size, seq):
+        if size == 0:
+            return 1 / 4096
+        n, context = counts[size, seq], (size, seq >> 12)
+        shorter = probability(size - 1, seq & ((1 << 12 * (size - 1)) - 1))
+        return (n - taken[size][min(n, 3) - 1] + rest[context] * shorter) / total[context]
+    return probability
+
+
+def test_every_sequence_counts_whatever_is_held_in_memory(spark, monkeypatch):
+    """Rare sequences have their own probability too, in small languages as well."""
+    texts = [prose(s, 40) for s in range(60)] + [prose(99, 30).upper() + " Ünï çödé"] * 2 + ["", None]
+    langs = [("en", "fr")[i % 7 == 0] for i in range(60)] + [None, "", None, "en"]
+    docs = table(spark, texts, langs)
+    with Scratch(spark) as scratch:
+        counts = {}
+        for r in quality.sequence_counts(docs, scratch).collect():
+            counts.setdefault(r.lang, {})[r.size, r.seq] = r.n
+    models = {lang: plain_probabilities(c) for lang, c in counts.items()}
+    expected = {}
+    for i, (text, lang) in enumerate(zip(texts, langs)):
+        codes = [10] * 4 + [ord(c) for c in text or ""]
+        logs = [math.log(models[lang or ""](5, sum(c << 12 * (4 - k) for k, c in enumerate(codes[at:at + 5])))) for at in range(len(codes) - 4)]
+        expected[i] = math.exp(-sum(logs) / max(len(logs), 1))
+    for held in (1 << 22, 300, 1):
+        monkeypatch.setattr(quality, "MAX_HELD_SEQUENCES", held)
+        found = {r.doc_id: r.perplexity for r in quality_verdicts(docs).collect()}
+        assert found.keys() == expected.keys() and all(math.isclose(found[i], expected[i], rel_tol=1e-5) for i in found)
