@@ -132,3 +132,13 @@ def test_every_sequence_counts_whatever_is_held_in_memory(spark, monkeypatch):
         monkeypatch.setattr(quality, "MAX_HELD_SEQUENCES", held)
         found = {r.doc_id: r.perplexity for r in quality_verdicts(docs).collect()}
         assert found.keys() == expected.keys() and all(math.isclose(found[i], expected[i], rel_tol=1e-5) for i in found)
+
+
+def test_kept_documents_do_not_depend_on_the_held_sequences(spark, monkeypatch):
+    """Repeated rows and keys each get the likelihood of their own text."""
+    texts = [prose(s, 60 + s) for s in range(40)] + ["".join(random.Random(5).choices("qxzjkvwpy; ", k=900))]
+    docs = table(spark, texts)
+    docs = docs.union(docs.where("doc_id < 9")).union(docs.selectExpr("doc_id % 5", "text", "null", "source", "n_chars"))
+    kept = sorted(map(str, keep_good_documents(docs).collect()))
+    monkeypatch.setattr(quality, "MAX_HELD_SEQUENCES", 100)
+    assert 0 < len(kept) < docs.count() and sorted(map(str, keep_good_documents(docs).collect())) == kept
