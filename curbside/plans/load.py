@@ -88,6 +88,9 @@ class _Loader:
         """Number generated keys and write accepted and skipped rows at once, counting both."""
         spec = STORED_TABLES[table]
         ok = C.ok(checked)
+        # Only skipped rows keep their text as sent; the others leave it behind before they are shuffled to be numbered.
+        raw = [c for c in checked.columns if c.startswith("raw_")]
+        checked = checked.withColumns({c: F.when(~ok, F.col(c)) for c in raw})
         if spec.generated_key:
             greatest = 0 if self.stored is None else self.stored[table].agg(F.max(spec.generated_key)).first()[0] or 0
             checked = checked.withColumn("__range", F.floor(F.col(order) / F.lit(_RANGE_ROWS)))
@@ -96,7 +99,6 @@ class _Loader:
         counts = Observation(f"loaded_{table}")
         checked = checked.observe(counts, F.count_if(ok).alias("loaded"), F.count_if(F.col(C.REASON) == PRESENT).alias("present"),
                                   F.count(F.lit(1)).alias("rows"))
-        raw = [F.when(~ok, F.col(c)).alias(c) for c in checked.columns if c.startswith("raw_")]
         self.store.write(table, self.load, checked.where(ok | (F.col(C.REASON) != PRESENT)).select(
             *[F.col(f.name).cast(f.dataType) for f in spec.schema.fields], F.col(order).alias("feed_order"), C.REASON, *raw, (~ok).alias("rejected")))
         n = counts.get

@@ -5,12 +5,18 @@ line break lies inside a value when an odd number of quotes comes before it in i
 file. Spark reads a file by splits, so each split first counts its quotes and the
 records it would begin in either case; a running total over the splits, one row each,
 then tells every split which case holds and how many records come before it.
+
+A task reads the lines of a split in order, so it counts them as they pass. Only the
+lines of records that hold line breaks are shuffled.
 """
 
 from __future__ import annotations
 
 import csv
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -47,16 +53,43 @@ def _lines(spark: SparkSession, path: str) -> DataFrame:
         F.monotonically_increasing_id().alias("line"))
 
 
+def _counted_in_order(split: Column, quotes: Column, blank: Column) -> Column:
+    """For lines as a task reads them: if an odd number of quotes comes before the line in its split (``before``), and the
+    records begun so far in the split, if that begins outside (``begun0``) or inside (``begun1``) a value."""
+
+    def running(values: np.ndarray, starts: np.ndarray, carried: int) -> np.ndarray:
+        # Sums begin anew at each of ``starts``, the first of them with what the batch before left.
+        total = np.cumsum(values)
+        before = total[starts] - values[starts]
+        before[0] = -carried
+        return total - np.repeat(before, np.diff(starts, append=len(values)))
+
+    def count(columns: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        last, carried = None, (0, 0, 0)
+        for split, quotes, blank in columns:
+            split, quotes = split.to_numpy(), quotes.to_numpy().astype(np.int64)
+            filled = ~blank.to_numpy(zero_copy_only=False).astype(bool)
+            before, begun = quotes, [quotes, quotes]
+            if len(split):
+                starts = np.concatenate(([0], np.flatnonzero(split[1:] != split[:-1]) + 1))
+                if split[0] != last:
+                    carried = (0, 0, 0)
+                seen = running(quotes, starts, carried[0])
+                before = (seen - quotes) % 2
+                begun = [running((filled & (before == k)).astype(np.int64), starts, carried[1 + k]) for k in (0, 1)]
+                last, carried = split[-1], (seen[-1], begun[0][-1], begun[1][-1])
+            yield pa.StructArray.from_arrays([pa.array(before), *map(pa.array, begun)], ["before", "begun0", "begun1"])
+
+    # Not deterministic, so that no filter is moved before it.
+    return F.arrow_udf(count, "before long, begun0 long, begun1 long").asNondeterministic()(split, quotes, blank)
+
+
 def _records(lines: DataFrame) -> DataFrame:
     """One row per CSV record: ``file``, ``place`` (1..n over all files, headers left out) and ``text``."""
-    here = Window.partitionBy("file", "split").orderBy("line")
     quotes = F.length("value") - F.length(F.translate("value", '"', ""))
     blank = F.col("value").isin("", "\r")
-    before = F.coalesce(F.sum("quotes").over(here.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)) % 2
-    lines = lines.withColumn("quotes", quotes).withColumn("before", before)
-    # Records begun so far in the split, if it begins outside (0) or inside (1) a value.
-    for inside in (0, 1):
-        lines = lines.withColumn(f"begun{inside}", F.count_if(~blank & (F.col("before") == inside)).over(here))
+    lines = lines.withColumn("quotes", quotes).withColumn("counted", _counted_in_order(F.xxhash64("file", "split"), F.col("quotes"), blank))
+    lines = lines.select("file", "split", "line", "value", "quotes", "counted.*")
 
     splits = lines.groupBy("file", "split").agg(
         (F.sum("quotes") % 2).alias("odd"), F.max("begun0").alias("records0"), F.max("begun1").alias("records1"))
@@ -69,7 +102,11 @@ def _records(lines: DataFrame) -> DataFrame:
         "file", "split", "inside", "has_header", F.coalesce(F.sum("records").over(overall.rowsBetween(*earlier)), F.lit(0)).alias("offset"),
         F.count_if("has_header").over(overall).alias("headers"))
 
-    lines = lines.join(splits, ["file", "split"])
+    # One row per split, fewer bytes than the list of files and splits that Spark's driver holds for the scan.
+    lines = lines.join(F.broadcast(splits), ["file", "split"], "left")
+    # Small files are split by the number of cores, which may change between the two scans.
+    changed = F.raise_error(F.lit("files were split in another way while they were read; read them again")).cast("bigint")
+    lines = lines.withColumn("inside", F.coalesce("inside", changed))
     begun = F.when(F.col("inside") == 0, F.col("begun0")).otherwise(F.col("begun1"))
     opens_inside = (F.col("inside") + F.col("before")) % 2 == 1
     ends_inside = (F.col("inside") + F.col("before") + F.col("quotes")) % 2 == 1

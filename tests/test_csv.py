@@ -5,12 +5,14 @@ from __future__ import annotations
 import csv
 import os
 import random
+import re
 
 import pytest
 
 from curbside.functions.feed_text import MISSING_TOKENS
 from curbside.sources.files import csv_scan, csv_sink, feed_csv_scan
 from curbside.sources.tables import FEED_COLUMNS
+from tests.test_plans import plan
 
 ODD = [None, "", " ", "  two  ", "a,b", 'say "hi"', '"', '""', "\\", 'back\\"slash', "two\nlines", "\n", "x\n\n\ny", "carriage\r\nreturn", "tab\t", "#note", "NA", "nan",
        "naïve  ", "1e3", "'", ",", '",\n"', "\r"]
@@ -75,3 +77,11 @@ def test_header_without_rows(spark, scratch):
     with open(os.path.join(scratch, "a.csv"), "w") as f:
         f.write(",".join(FEED_COLUMNS) + "\n")
     assert feed_csv_scan(spark, scratch).collect() == []
+
+
+def test_lines_are_read_without_a_shuffle(spark, scratch):
+    path = os.path.join(scratch, "spots")
+    csv_sink(spark.createDataFrame([(1, "North"), (2, "two\nlines")], "LotID long, Zone string"), path)
+    text = plan(csv_scan(spark, path))
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", text)
+    assert shuffled and not any("value#" in columns for columns in shuffled)
