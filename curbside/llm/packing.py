@@ -29,6 +29,8 @@ WINDOW = 4096
 END_ID = 2
 GROUP_TOKENS = 1 << 23
 WORDS_HELD = 2_000_000
+# Text that is tokenized at once; the working arrays are many times as large.
+_BLOCK_BYTES = 1 << 20
 
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
           "sequence_id long, offset long, sequence_length long")
@@ -139,6 +141,8 @@ class WordTokens:
         self._inside = np.array([ids[c] for c in shown], np.int32)
         self._last = np.array([ids[c + ending] for c in shown], np.int32)
         self._known = WordStore()
+        # Two bytes an id, if the vocabulary allows it: a task holds the ids of a whole group.
+        self._id_type = np.min_scalar_type(max(END_ID, *self._tokenizer.get_vocab().values()))
 
     def _learn(self, data: np.ndarray, lengths: np.ndarray, codes: np.ndarray) -> None:
         """Tokenize new words, given as their bytes end to end."""
@@ -168,7 +172,7 @@ class WordTokens:
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """Ids of each text followed by the end id; null and empty texts have the end id alone."""
         out = []
-        for block in text_blocks(texts):
+        for block in text_blocks(texts, _BLOCK_BYTES):
             if len(self._known) > WORDS_HELD:
                 self._known = WordStore()
             starts, ends, first = word_bounds(block)
@@ -179,9 +183,9 @@ class WordTokens:
                 lengths = ends[at] - starts[at]
                 self._learn(gather(block.data, starts[at], lengths), lengths, codes[new])
             starts, lengths = (x[word] for x in self._known.spans(codes))
-            ids = self._known.symbols(starts, lengths).astype(np.uint32)
+            ids = self._known.symbols(starts, lengths).astype(self._id_type)
             stops = np.concatenate(([0], np.cumsum(lengths)))[first]
-            out += [np.append(ids[a:b], np.uint32(END_ID)) for a, b in zip(stops[:-1], stops[1:])]
+            out += [np.append(ids[a:b], self._id_type.type(END_ID)) for a, b in zip(stops[:-1], stops[1:])]
         return out
 
 
@@ -223,7 +227,7 @@ def _emit(doc_ids: list[int | None], tokens: list[np.ndarray], capacity: int, fi
     for k, pieces in enumerate(sequences):
         offset, length = 0, sum(x[2] for x in pieces)
         for doc, start, n in pieces:
-            rows.append((doc_ids[doc], start, n, zlib.crc32(tokens[doc][start:start + n]), len(tokens[doc]),
+            rows.append((doc_ids[doc], start, n, zlib.crc32(tokens[doc][start:start + n].astype("<u4")), len(tokens[doc]),
                          first_id + k, offset, length))
             offset += n
     names = [x.split()[0] for x in PIECES.split(", ")]

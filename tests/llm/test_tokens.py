@@ -5,8 +5,9 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 
-from curbside.llm.packing import best_fit, pack_documents
+from curbside.llm.packing import WordTokens, best_fit, pack_documents
 from curbside.llm.pieces import decode_pieces, encode_pieces
 from tests.llm.samples import ODD_TEXTS, odd_documents, table
 
@@ -65,3 +66,9 @@ def test_odd_rows(spark):
     assert encode_pieces(docs, PIECES).count() == docs.count()
     assert pack_documents(docs, WORDS).selectExpr("sum(if(start = 0, 1, 0))").first()[0] == docs.count()
     assert encode_pieces(docs.limit(0), PIECES).isEmpty() and pack_documents(docs.limit(0), WORDS).isEmpty()
+
+
+def test_token_ids_take_two_bytes_if_the_vocabulary_allows_it():
+    with open(WORDS, encoding="utf-8") as f:
+        ids = WordTokens(f.read()).encode(pa.array(["a short text", None]))
+    assert [x.itemsize for x in ids] == [2, 2] and ids[1].tolist() == [2]
