@@ -15,14 +15,11 @@ distance leave the buckets.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from curbside.llm.components import connected_components
 from curbside.llm.scratch import Scratch, stored
@@ -34,8 +31,9 @@ EDITS_PERCENT = 10
 MAX_BROADCAST_IDS = 1_000_000
 
 _ENOUGH_WORDS = f"^[^ ]++(?: [^ ]++){{{MIN_WORDS - 1}}}"
-_HASHES_AT_ONCE = 1 << 15
-_COUNTERS = np.uint64(0x0001000100010001)
+# Letters from which on a line may have too many words for counters of 16 bits.
+_LONG_LINE = (1 << 15) - 1
+_PIECE = 6
 _BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))
 
 
@@ -45,45 +43,35 @@ def letters_only(text: Column) -> Column:
     return F.regexp_replace(F.lower(text), "[^\\p{L}\\n]{2,}+|[^\\p{L}\\n\\x20]", " ")
 
 
-def with_simhash(lines: DataFrame, words: str) -> DataFrame:
-    """``lines`` with ``sim`` in place of the array ``words``: 64 bits, each set if more than half of the words' hashes have it set.
+def majorities(hashes: DataFrame, hash_name: str, counters: int) -> DataFrame:
+    """One row for each combination of the other columns, with ``sim``: the bits that more than half of its hashes have set.
 
-    Every line has at least one word.
+    A sum holds ``counters`` counters (4 or 2), enough for fewer than 2**14 or 2**30 hashes.
     """
-    kept = [c for c in lines.columns if c != words]
-    schema = T.StructType([*(lines.schema[c] for c in kept), T.StructField("sim", T.LongType())])
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            hashes = batch.column(len(kept))
-            ends = np.cumsum(hashes.value_lengths().to_numpy())
-            sims = _majorities(hashes.flatten().to_numpy(), ends)
-            yield pa.RecordBatch.from_arrays([*batch.columns[:len(kept)], pa.array(sims)], schema.names)
-
-    return lines.select(*kept, F.transform(words, lambda word: F.xxhash64(word)).alias(words)).mapInArrow(add, schema)
-
-
-def _majorities(hashes: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """The bits that more than half of each run of ``hashes`` have set; runs end before ``ends``.
+    width = 64 // counters
+    ones = F.lit(sum(1 << (width * k) for k in range(counters)))
+    sums = [F.sum(F.shiftrightunsigned(hash_name, k).bitwiseAND(ones)).alias(f"sum_{k}") for k in range(width)]
+    keys = [c for c in hashes.columns if c != hash_name]
+    # Added to all counters, this sets the last bit but one of those over half of the number.
+    rest = (F.lit((1 << (width - 2)) - 1) - F.shiftright("n_hashes", 1)) * ones
+    over = [F.shiftleft(F.shiftrightunsigned(F.col(f"sum_{k}") + rest, width - 2).bitwiseAND(ones), k) for k in range(width)]
+    return hashes.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_hashes"), *sums).select(*keys, reduce(Column.bitwiseOR, over).alias("sim"))
+
+
+def _hashed_lines(docs: DataFrame) -> DataFrame:
+    """Every line with enough words: its place, two hashes, length and SimHash."""
+    def hashed(some: DataFrame, fits: Column, counters: int) -> DataFrame:
+        # Whole texts are normalised before they are cut, as a filter on lines would otherwise do it again.
+        split = some.select("row", "doc_id", F.posexplode(F.split(letters_only(F.col("text")), "\n", -1)).alias("line_no", "line"))
+        lines = split.withColumn("line", F.trim("line")).where(F.col("line").rlike(_ENOUGH_WORDS) & fits)
+        words = lines.select("row", "doc_id", "line_no", F.xxhash64("line").alias("hash"), F.xxhash64(F.lit(1), "line").alias("hash_2"),
+                             F.length("line").alias("size"), F.explode(F.split("line", " ")).alias("word"))
+        return majorities(words.withColumn("word", F.xxhash64("word")), "word", counters).drop("row")
 
-    A sum holds four counters of 16 bits, so runs too long for these are counted bit by bit.
-    """
-    hashes, out, first, begin = hashes.view(np.uint64), np.zeros(len(ends), np.uint64), 0, 0
-    while first < len(ends):
-        last = max(first + 1, int(np.searchsorted(ends, begin + _HASHES_AT_ONCE, "right")))
-        some = hashes[begin:ends[last - 1]]
-        if last == first + 1 and len(some) >= 1 << 16:
-            over = [2 * np.count_nonzero(some & np.uint64(1 << k)) > len(some) for k in range(64)]
-            out[first] = sum(1 << k for k in range(64) if over[k])
-        else:
-            starts = np.concatenate(([begin], ends[first:last - 1]))
-            # Added to all four counters, this sets the highest bit of those over half of the run.
-            rest = (np.uint64(0x7FFF) - ((ends[first:last] - starts) // 2).astype(np.uint64)) * _COUNTERS
-            for k in map(np.uint64, range(16)):
-                counts = np.add.reduceat((some >> k) & _COUNTERS, starts - begin)
-                out[first:last] |= (((counts + rest) >> np.uint64(15)) & _COUNTERS) << k
-        first, begin = last, ends[last - 1]
-    return out.view(np.int64)
+    # Repeated rows are counted apart, so that no counter exceeds the words of a line.
+    texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text")
+    return hashed(texts, F.length("line") < _LONG_LINE, 4).union(
+        hashed(texts.where(F.length("text") >= _LONG_LINE), F.length("line") >= _LONG_LINE, 2))
 
 
 def _bucket_keys(sim: Column) -> Column:
@@ -114,12 +102,16 @@ def _near(pairs: DataFrame, lines: DataFrame, docs: DataFrame, scratch: Scratch)
     homes = scratch.keep(needed.select("doc_id").distinct())
     texts = (docs.select(F.col("doc_id").cast("long"), "text").join(bounded_broadcast(homes, MAX_BROADCAST_IDS), "doc_id", "left_semi")
              .select("doc_id", F.posexplode(F.split("text", "\n", -1)).alias("line_no", "line")))
-    texts = scratch.keep(needed.join(texts, ["doc_id", "line_no"]).select("id", F.trim(letters_only(F.col("line"))).alias("line")))
+    texts = texts.join(bounded_broadcast(needed, MAX_BROADCAST_IDS), ["doc_id", "line_no"])
+    texts = scratch.keep(texts.select("id", F.trim(letters_only(F.col("line"))).alias("line")))
     both = (pairs.join(texts.select(F.col("id").alias("a"), F.col("line").alias("line_a")), "a")
             .join(texts.select(F.col("id").alias("b"), F.col("line").alias("line_b")), "b"))
     both = both.withColumn("allowed", _allowed(F.length("line_a"), F.length("line_b")))
-    # Beyond the allowed edits the comparison stops and gives -1.
-    return scratch.keep(both.where(F.expr("levenshtein(line_a, line_b, allowed)") >= 0).select("a", "b"))
+    # An edit changes at most one piece of a line. Counting pieces that the other line lacks costs far less than comparing the two.
+    pieces = F.regexp_extract_all("line_a", F.lit(f".{{{_PIECE}}}"), F.lit(0))
+    lacking = F.size(F.filter(pieces, lambda piece: ~F.contains(F.col("line_b"), piece)))
+    near = F.when(lacking <= F.col("allowed"), F.expr("levenshtein(line_a, line_b, allowed)") >= 0)
+    return scratch.keep(both.where(near).select("a", "b"))
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -131,13 +123,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     texts have none. Rows that repeat both ``doc_id`` and text count as one.
     """
     with Scratch(docs.sparkSession) as scratch:
-        # Whole texts are normalised before they are cut, as a filter on lines would otherwise do it again.
-        split = docs.select(F.col("doc_id").cast("long"), F.posexplode(F.split(letters_only(F.col("text")), "\n", -1)).alias("line_no", "line"))
-        split = split.select("doc_id", "line_no", F.trim("line").alias("line"))
-        hashed = split.where(F.col("line").rlike(_ENOUGH_WORDS)).select(
-            "doc_id", "line_no", F.xxhash64("line").alias("hash"), F.xxhash64(F.lit(1), "line").alias("hash_2"),
-            F.length("line").alias("size"), F.split("line", " ").alias("words"))
-        occurrences = scratch.keep(with_simhash(hashed, "words"))
+        occurrences = scratch.keep(_hashed_lines(docs))
         same = ["hash", "hash_2"]
         lines = occurrences.groupBy(*same).agg(
             F.min(F.struct("doc_id", "line_no")).alias("first"), F.max("sim").alias("sim"), F.max("size").alias("size"), F.count(F.lit(1)).alias("n"))
@@ -145,13 +131,19 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
         in_bucket = Window.partitionBy("key")
         keyed = lines.select(F.struct("id", "sim", "size").alias("line"), F.explode(_bucket_keys(F.col("sim"))).alias("key"))
-        keyed = keyed.withColumns({"least": F.min("line").over(in_bucket), "n": F.count(F.lit(1)).over(in_bucket)})
+        # A line stays only if the next shorter or next longer one of its bucket has a similar length.
+        size, by_size = F.col("line.size"), in_bucket.orderBy("line.size")
+        shorter, longer = F.lag(size).over(by_size), F.lead(size).over(by_size)
+        keyed = keyed.withColumn("alone", ~F.coalesce(size - shorter <= _allowed(size, shorter), F.lit(False))
+                                 & ~F.coalesce(longer - size <= _allowed(size, longer), F.lit(False)))
+        keyed = keyed.withColumns({"least": F.min(F.when(~F.col("alone"), F.col("line"))).over(in_bucket),
+                                   "n": F.count_if(~F.col("alone")).over(in_bucket)}).where(~F.col("alone")).drop("alone")
         # Pairs with the smallest line are settled first, so buckets of two are done then.
         keyed = scratch.keep(keyed.where((F.col("n") > 1) & (F.col("line.id") != F.col("least.id"))))
         starred = keyed.where(_comparable("line", "least"))
         near = _near(starred.select(F.col("line.id").alias("a"), F.col("least.id").alias("b")), lines, docs, scratch)
 
-        groups = connected_components(near, scratch)
+        groups = bounded_broadcast(scratch.keep(connected_components(near, scratch)), MAX_BROADCAST_IDS)
         placed = (keyed.where("n > 2").select("key", "line", F.col("line.id").alias("id")).join(groups, "id", "left")
                   .select("key", "line", F.coalesce("component", "id").alias("component")))
         mixed = (placed.withColumns({"low": F.min("component").over(in_bucket), "high": F.max("component").over(in_bucket)})

@@ -5,6 +5,7 @@ import re
 
 import numpy as np
 import xxhash
+from pyspark.sql import functions as F
 
 from curbside.llm import fuzzy_lines
 from curbside.llm.fuzzy_lines import repeated_lines, without_repeated_lines
@@ -122,11 +123,25 @@ def test_lines_of_other_lengths_are_not_paired(spark, monkeypatch):
     assert len({frozenset(p) for p in compared}) == 1
 
 
-def test_majorities_of_short_and_very_long_runs():
+def test_majorities_of_short_and_very_long_runs(spark):
     hashes = np.random.RandomState(3).randint(-2**63, 2**63 - 1, 70_200, dtype=np.int64)
-    ends = np.array([1, 3, 100, 70_100, 70_200])
-    for sim, run in zip(fuzzy_lines._majorities(hashes, ends), np.split(hashes, ends[:-1])):
-        assert all((int(sim) >> k & 1) == (2 * np.count_nonzero(run >> k & 1) > len(run)) for k in range(64))
+    runs = np.split(hashes, [1, 3, 100, 70_100])
+    table = spark.createDataFrame([(i, run.tolist()) for i, run in enumerate(runs)], "run int, hashes array<long>")
+    for counters, longest in ((2, 70_000), (4, 100)):
+        some = table.where(F.size("hashes") <= longest).select("run", F.explode("hashes").alias("hash"))
+        sims = {r.run: r.sim for r in fuzzy_lines.majorities(some, "hash", counters).collect()}
+        assert set(sims) == {i for i, run in enumerate(runs) if len(run) <= longest}
+        for i, sim in sims.items():
+            assert all((sim >> k & 1) == (2 * np.count_nonzero(runs[i] >> k & 1) > len(runs[i])) for k in range(64))
+
+
+def test_lines_are_found_without_python_workers(spark):
+    """The hashes of lines are counted by Spark, those of very long lines too."""
+    long = " ".join(prose(7, 17_000, 17_000).split())
+    docs = table(spark, [long, "1. " + long, prose(1, 24)])
+    plan = fuzzy_lines._hashed_lines(docs)._jdf.queryExecution().toString()
+    assert "InArrow" not in plan and "Python" not in plan
+    assert {tuple(r) for r in repeated_lines(docs).collect()} == {(1, 0, 0, 0)}
 
 
 def test_text_without_repeated_lines(spark):
